@@ -1,0 +1,16 @@
+"""Join sizing: broadcast a side only after checking how big it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension side (universe, exclusion set) is broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave the join
+    to a shuffle (with adaptive skew handling).  Counts ``df``, so pass a small or
+    materialised table."""
+    return F.broadcast(df) if df.count() <= max_rows else df

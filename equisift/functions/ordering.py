@@ -28,9 +28,9 @@ def with_position(
     cuts = keyed.where(F.col("_key").isNotNull()).select(
         F.percentile_approx(F.col("_key"), probs, 10000).alias("cuts")
     ).scalar()
-    bucket = F.when(F.col("_key").isNull(), F.lit(buckets)).otherwise(
-        F.coalesce(F.size(F.filter(cuts, lambda c: c < F.col("_key"))), F.lit(0))
-    )
+    # Number of cuts strictly below the key: the key's first position once sorted among them.
+    below = F.array_position(F.sort_array(F.concat(cuts, F.array(F.col("_key")))), F.col("_key")) - 1
+    bucket = F.when(F.col("_key").isNull(), F.lit(buckets)).otherwise(F.coalesce(below, F.lit(0)))
     bucketed = keyed.withColumn("_bucket", bucket)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most `buckets + 1` rows: a bounded table, so the running sum and the broadcast are cheap.

@@ -4,7 +4,7 @@ per stock, and derive expected annual return and expected Sharpe ratio.
 The regression is a grouped aggregation, not a per-stock job: per ticker Spark computes the
 means and the sample covariance matrix of the factors and their covariances with the excess
 return (all mergeable, map-side-combined aggregates), then solves the normal equations by
-Gauss-Jordan elimination written as one ``select`` per pivot.  The system is symmetric
+Gauss-Jordan elimination written as a fold of array expressions.  The system is symmetric
 positive semi-definite, so no row exchanges are needed; a pivot that falls below a tiny
 fraction of its factor's variance marks the factors as collinear and the fit is null.
 """
@@ -49,6 +49,8 @@ def align_factors(returns: DataFrame, factors: DataFrame, risk_free: float = 0.0
 
 
 def _moments(obs: DataFrame, xs) -> DataFrame:
+    """Per ticker: n, mean and deviation of y, factor means, and the sample covariance
+    matrix of the factors augmented with their covariances with y."""
     p = len(xs)
     aggs = [F.count(F.lit(1)).alias("n_obs"), F.avg("y").alias("m_y"), F.stddev_samp("y").alias("sd_y")]
     aggs += [F.avg(x).alias(f"m_{i}") for i, x in enumerate(xs)]
@@ -57,35 +59,41 @@ def _moments(obs: DataFrame, xs) -> DataFrame:
             aggs.append(F.covar_samp(xs[i], xs[j]).alias(f"a_{i}_{j}"))
         aggs.append(F.covar_samp(xs[i], "y").alias(f"r_{i}"))
     m = obs.groupBy("ticker").agg(*aggs)
-    # Fill the lower triangle and remember each factor's variance for the collinearity test.
-    sym = [F.col(f"a_{j}_{i}").alias(f"a_{i}_{j}") for i in range(p) for j in range(i)]
-    var0 = [F.col(f"a_{i}_{i}").alias(f"v_{i}") for i in range(p)]
-    return m.select("*", *sym, *var0)
-
-
-def _eliminate(m: DataFrame, p: int) -> DataFrame:
-    """Gauss-Jordan elimination on the per-row system a · beta = r, one select per pivot."""
-    m = m.withColumn("_ok", F.lit(True))
-    for k in range(p):
-        piv = F.col(f"a_{k}_{k}")
-        ok = F.col("_ok") & (F.col(f"v_{k}") > 0) & (piv > COLLINEAR_TOLERANCE * F.col(f"v_{k}"))
-        keep = [c for c in m.columns if not (c.startswith("a_") or c.startswith("r_") or c == "_ok")]
-        new = []
-        # Pivot row scaled by the pivot.
-        row_k = {j: F.try_divide(F.col(f"a_{k}_{j}"), piv) for j in range(p)}
-        rhs_k = F.try_divide(F.col(f"r_{k}"), piv)
-        for i in range(p):
-            if i == k:
-                for j in range(p):
-                    new.append(row_k[j].alias(f"a_{i}_{j}"))
-                new.append(rhs_k.alias(f"r_{i}"))
-            else:
-                f = F.col(f"a_{i}_{k}")
-                for j in range(p):
-                    new.append((F.col(f"a_{i}_{j}") - f * row_k[j]).alias(f"a_{i}_{j}"))
-                new.append((F.col(f"r_{i}") - f * rhs_k).alias(f"r_{i}"))
-        m = m.select(*keep, *new, ok.alias("_ok"))
-    return m
+
+    def cov(i, j):
+        return F.col(f"a_{min(i, j)}_{max(i, j)}")
+
+    rows = [F.array(*[cov(i, j) for j in range(p)], F.col(f"r_{i}")) for i in range(p)]
+    return m.select(
+        "ticker", "n_obs", "m_y", "sd_y", *[f"m_{i}" for i in range(p)],
+        F.array(*rows).alias("_system"),
+        F.array(*[cov(i, i) for i in range(p)]).alias("_var"),
+    )
+
+
+def _solve(system, var, p: int):
+    """Gauss-Jordan elimination of the augmented rows ``system`` (p × (p + 1)).
+
+    Written as a fold over the pivots with ``transform``/``zip_with``, so the expression has
+    a fixed size whatever p is and the optimizer cannot inline it into an exponentially
+    large tree.  A pivot at or below ``COLLINEAR_TOLERANCE`` times its factor's variance
+    turns the pivot row, and with it every solution, into null.
+    """
+
+    def step(m, k):
+        piv = F.get(F.get(m, k), k)
+        v = F.get(var, k)
+        ok = (v > 0) & (piv > F.lit(COLLINEAR_TOLERANCE) * v)
+        prow = F.when(ok, F.transform(F.get(m, k), lambda x: F.try_divide(x, piv)))
+        return F.transform(
+            m,
+            lambda row, i: F.when(i == k, prow).otherwise(
+                F.zip_with(row, prow, lambda a, b: a - F.get(row, k) * b)
+            ),
+        )
+
+    solved = F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), system, step)
+    return F.transform(solved, lambda row: F.get(row, p))
 
 
 def factor_betas(obs: DataFrame, factor_cols=FACTORS) -> DataFrame:
@@ -96,14 +104,16 @@ def factor_betas(obs: DataFrame, factor_cols=FACTORS) -> DataFrame:
     """
     xs = list(factor_cols)
     p = len(xs)
-    solved = _eliminate(_moments(obs, xs), p)
-    ok = F.col("_ok") & (F.col("n_obs") > p + 1)
+    m = _moments(obs, xs)
+    solved = m.select("*", _solve(F.col("_system"), F.col("_var"), p).alias("_beta"))
+    ok = F.col("n_obs") > p + 1
     for i in range(p):
-        ok = ok & F.col(f"r_{i}").isNotNull() & ~F.isnan(F.col(f"r_{i}"))
-    beta = {x: F.when(ok, F.col(f"r_{i}")) for i, x in enumerate(xs)}
+        b = F.get(F.col("_beta"), i)
+        ok = ok & b.isNotNull() & ~F.isnan(b)
+    beta = {x: F.when(ok, F.get(F.col("_beta"), i)) for i, x in enumerate(xs)}
     alpha = F.col("m_y")
     for i in range(p):
-        alpha = alpha - F.col(f"r_{i}") * F.col(f"m_{i}")
+        alpha = alpha - F.get(F.col("_beta"), i) * F.col(f"m_{i}")
     cols = [
         "ticker",
         F.col("n_obs").cast("long").alias("n_obs"),

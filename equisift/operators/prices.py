@@ -126,7 +126,8 @@ def weekly_close(daily: DataFrame) -> DataFrame:
     )
 
 
-_BY_WEEK = Window.partitionBy("ticker").orderBy("week_end")
+def _by_week():
+    return Window.partitionBy("ticker").orderBy("week_end")
 
 
 def weekly_grid(weekly: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def weekly_grid(weekly: DataFrame) -> DataFrame:
     Each week expands to itself plus the empty Fridays before the ticker's next week, so
     the grid needs no join and no calendar table.
     """
-    nxt = F.lead("week_end").over(_BY_WEEK)
+    nxt = F.lead("week_end").over(_by_week())
     upto = F.coalesce(F.date_sub(nxt, 7), F.col("week_end"))
     return (
         weekly.select("ticker", "week_end", "close", upto.alias("_upto"))
@@ -163,11 +164,11 @@ def with_returns(grid: DataFrame, gaps: str = "pad") -> DataFrame:
     if gaps not in ("pad", "drop"):
         raise ValueError("gaps must be 'pad' or 'drop'")
     if gaps == "pad":
-        filled = F.last("close", ignorenulls=True).over(_BY_WEEK.rowsBetween(Window.unboundedPreceding, 0))
+        filled = F.last("close", ignorenulls=True).over(_by_week().rowsBetween(Window.unboundedPreceding, 0))
         g = grid.withColumn("_f", filled)
-        prev = F.lag("_f").over(_BY_WEEK)
+        prev = F.lag("_f").over(_by_week())
         return g.withColumn("ret", F.try_divide(F.col("_f"), prev) - 1).drop("_f")
-    prev = F.lag("close").over(_BY_WEEK)
+    prev = F.lag("close").over(_by_week())
     return grid.withColumn("ret", F.try_divide(F.col("close"), prev) - 1)
 
 

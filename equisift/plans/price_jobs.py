@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equisift.config import DEFAULT, ScreenConfig, as_date
 from equisift.functions.ordering import with_position
 from equisift.operators import prices as P
+from equisift.operators import universe as U
 from equisift.plans import inputs as I
 from equisift.sources.storage import work_path
 from equisift.streaming.bars import PriceBarStore
@@ -71,7 +72,7 @@ def weekly_return_series(spark: SparkSession, root: str, cfg: ScreenConfig = DEF
 def priced_universe(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     uni = I.universe(spark, root, cfg)
     series = I.series_from_weekly(I.weekly_table(I.universe_daily(spark, root, cfg, uni), cfg), cfg)
-    return uni.join(series.select("ticker").distinct(), "ticker", "left_semi")
+    return uni.join(series.select("ticker").distinct(), "ticker", "left_semi").select(*U.UNIVERSE_COLUMNS)
 
 
 def price_coverage(spark: SparkSession, root: str, size: int = 60, cfg: ScreenConfig = DEFAULT) -> DataFrame:

@@ -91,7 +91,7 @@ def daily_table(bars: DataFrame) -> DataFrame:
 
 def unusable_bars(bars: DataFrame) -> DataFrame:
     """Winning deliveries that cannot give a close, with the reason (quarantine)."""
-    wins = winning_deliveries(bars, ("close", "adj_close", "volume", "source"))
+    wins = winning_deliveries(bars, tuple(c for c in ("close", "adj_close", "volume", "source") if c in bars.columns))
     reason = F.when(F.col("close").isNull(), F.lit("null_close")).when(F.isnan("close"), F.lit("nan_close"))
     return wins.where(~usable_close("close")).withColumn("reason", reason)
 

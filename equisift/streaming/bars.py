@@ -43,8 +43,10 @@ class PriceBarStore:
         return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
 
     def _overwrite(self, df: DataFrame, name: str, part: str) -> None:
+        # Rebalance on the partition column: adaptive execution merges small months into
+        # one file each and splits a large month over several tasks and files.
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", F.col(part)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self._p(name))
@@ -53,7 +55,7 @@ class PriceBarStore:
     def ingest(self, bars: DataFrame) -> None:
         """Upsert a batch of deliveries."""
         staged = bars.select(*BAR_COLUMNS).withColumn("bar_month", _month(F.to_date("bar_time")))
-        staged.write.mode("append").partitionBy("bar_month").parquet(self._p("bars"))
+        staged.hint("rebalance", F.col("bar_month")).write.mode("append").partitionBy("bar_month").parquet(self._p("bars"))
         # The touched months form a short calendar list; it prunes the log read below.
         months = sorted(r[0] for r in staged.select("bar_month").distinct().collect())
         if not months:

@@ -71,7 +71,8 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
     daily = I.daily_closes(spark, root, cfg.with_(as_of=as_date(last) + dt.timedelta(days=1)).with_(
         lookback_days=(as_date(last) - as_date(first)).days + cfg.lookback_days + 1), uni.select("ticker"))
     keyed = expand_to_runs(daily, first, last, cfg.lookback_days)
-    weekly = I.weekly_table(keyed, cfg)
+    # The keyed weekly table feeds both the fits and the price performance: write it once.
+    weekly = run.stage(f"history_weekly_{first}_{last}", lambda: I.weekly_table(keyed, cfg))
     series = I.series_from_weekly(weekly, cfg)
     in_window = (F.col("week_end") < _run_date()) & (F.col("week_end") >= F.date_sub(_run_date(), cfg.lookback_days))
     factors = I.table(spark, root, "factor_returns").where(

@@ -55,6 +55,18 @@ def scan_listing(raw: DataFrame, exchange: str, column_map: dict | None = None)
     )
 
 
+def read_listing_csv(spark, path: str, exchange: str, headers: dict | None = None) -> DataFrame:
+    """Read a published listing file by header name, every field as text.
+
+    Columns are found by name, never by position, and the file order becomes ``line_no``
+    (monotonically increasing within and across the file's splits, assigned at the scan
+    before any shuffle).  A header missing from the file reads as ''.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    raw = raw.withColumn("line_no", F.monotonically_increasing_id())
+    return scan_listing(raw, exchange, headers or PUBLISHED_HEADERS[exchange])
+
+
 def listing_scan(nse_raw: DataFrame, bse_raw: DataFrame) -> DataFrame:
     """Both exchange lists as one raw listing table."""
     return scan_listing(nse_raw, "NSE").unionByName(scan_listing(bse_raw, "BSE"))

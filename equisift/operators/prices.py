@@ -44,7 +44,10 @@ def bar_window(bars: DataFrame, as_of=None, days: int | None = None) -> DataFram
         return bars
     end = dt.datetime.combine(as_date(as_of), dt.time())
     start = end - dt.timedelta(days=int(days))
-    return bars.where((F.col("bar_time") >= F.lit(start).cast("timestamp_ntz")) & (F.col("bar_time") < F.lit(end).cast("timestamp_ntz")))
+    # Literals from text: a naive bar time compares without any time-zone shift.
+    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    return bars.where((F.col("bar_time") >= lo) & (F.col("bar_time") < hi))
 
 
 def winning_deliveries(bars: DataFrame, columns=("close",)) -> DataFrame:

@@ -30,6 +30,11 @@ def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None)
     return s.daily()
 
 
+def quarantined_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Winning deliveries that cannot give a close, with the reason."""
+    return P.unusable_bars(_bars(spark, root)).select("ticker", "bar_time", "fetched_at", "reason")
+
+
 def daily_closes(spark: SparkSession, root: str) -> DataFrame:
     """(ticker, trade_date, close) over the whole history."""
     return I.daily_closes(spark, root, None)

@@ -172,6 +172,12 @@ RESOLVE_EXCHANGE_SQL = _with(_LISTING_CTES, _AVAILABLE, _RESOLVED) + "SELECT isi
 BUILD_UNIVERSE_SQL = _with(_UNIVERSE_CTES) + "SELECT isin, ticker, symbol, name, exchange, ord FROM universe"
 DEDUPE_ISIN_SQL = _with(_LISTING_CTES, _AVAILABLE, _RESOLVED, _UNIVERSE) + "SELECT isin, ticker, symbol, name, exchange, ord FROM deduped"
 LIMIT_UNIVERSE_SQL = BUILD_UNIVERSE_SQL + " ORDER BY ord LIMIT 10"
+LISTING_DROP_COUNTS_SQL = _with(_RAW_LISTINGS, _NORM_LISTINGS) + """SELECT exchange,
+       CASE WHEN (symbol IS NULL OR length(symbol) = 0) AND (isin IS NULL OR length(isin) = 0) THEN 'no_symbol_no_isin'
+            WHEN symbol IS NULL OR length(symbol) = 0 THEN 'no_symbol' ELSE 'no_isin' END AS reason,
+       CAST(count(*) AS BIGINT) AS n
+FROM norm WHERE symbol IS NULL OR length(symbol) = 0 OR isin IS NULL OR length(isin) = 0
+GROUP BY 1, 2"""
 LISTING_CONFLICTS_SQL = _with(_LISTING_CTES) + """SELECT isin, CAST(count(DISTINCT symbol) AS BIGINT) AS n_symbols,
        list_sort(list_distinct(list(symbol))) AS symbols, list_sort(list_distinct(list(exchange))) AS exchanges
 FROM listings GROUP BY isin HAVING count(DISTINCT symbol) >= 2"""
@@ -185,6 +191,10 @@ SELECT ticker, CAST(bar_time AS DATE) AS trade_date, arg_max(close, bar_time) AS
        CASE WHEN isnan(arg_max_null(adj_close, bar_time)) THEN NULL ELSE arg_max_null(adj_close, bar_time) END AS adj_close,
        CAST(sum(volume) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS n_bars, max(fetched_at) AS last_fetched_at
 FROM wins WHERE close IS NOT NULL AND NOT isnan(close) GROUP BY 1, 2"""
+QUARANTINED_BARS_SQL = """SELECT ticker, bar_time, max(fetched_at) AS fetched_at,
+       CASE WHEN arg_max_null(close, fetched_at) IS NULL THEN 'null_close' ELSE 'nan_close' END AS reason
+FROM price_bars GROUP BY ticker, bar_time
+HAVING arg_max_null(close, fetched_at) IS NULL OR isnan(arg_max_null(close, fetched_at))"""
 LOOKBACK_WINDOW_SQL = _with(_DAILY) + f"SELECT ticker, trade_date, close FROM daily WHERE {_LOOKBACK}"
 UNIVERSE_PRICE_SCAN_SQL = _with(_UNIVERSE_CTES, _DAILY, _UNIVERSE_DAILY) + "SELECT ticker, trade_date, close FROM udaily"
 MIN_HISTORY_SQL = _with(_UNIVERSE_CTES, _DAILY, _UNIVERSE_DAILY) + (

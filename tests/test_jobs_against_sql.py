@@ -20,6 +20,8 @@ CASES = {
     "build_universe": (universe_jobs.build_universe, sql.BUILD_UNIVERSE_SQL),
     "limit_universe": (universe_jobs.limit_universe, sql.LIMIT_UNIVERSE_SQL),
     "listing_conflicts": (universe_jobs.listing_conflicts, sql.LISTING_CONFLICTS_SQL),
+    "listing_drop_counts": (universe_jobs.listing_drop_counts, sql.LISTING_DROP_COUNTS_SQL),
+    "quarantined_bars": (price_jobs.quarantined_bars, sql.QUARANTINED_BARS_SQL),
     "select_close": (price_jobs.select_close, sql.SELECT_CLOSE_SQL),
     "ingest_price_bars": (price_jobs.ingest_price_bars, sql.INGEST_PRICE_BARS_SQL),
     "lookback_window": (price_jobs.lookback_window, sql.LOOKBACK_WINDOW_SQL),

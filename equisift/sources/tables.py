@@ -76,10 +76,29 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """Read stored table ``name`` under ``root`` with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, check: bool = True, fmt: str = "parquet",
+               options: dict | None = None) -> DataFrame:
+    """Read stored table ``name`` with its declared schema.
+
+    Parquet (the default) reads ``<root>/<name>.parquet``.  Any other Spark source is read
+    through ``spark.read.format(fmt)``: for ``jdbc`` ``root`` is the connection URL and the
+    table is ``name`` (driver and credentials go in ``options``); for file formats the path
+    is ``<root>/<name>.<fmt>``.  Non-Parquet sources must carry the declared column names;
+    their values are cast to the declared types.
+    """
     declared = SCHEMAS[name]
-    path = table_path(root, name)
-    if check:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    if fmt == "parquet":
+        path = table_path(root, name)
+        if check:
+            check_schema(spark.read.parquet(path).schema, declared, name)
+        return spark.read.schema(declared).parquet(path)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt == "jdbc":
+        raw = reader.option("url", root).option("dbtable", name).load()
+    else:
+        raw = reader.load(f"{root.rstrip('/')}/{name}.{fmt}")
+    have = {c.lower(): c for c in raw.columns}
+    missing = [f.name for f in declared.fields if f.name.lower() not in have]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing column(s) {', '.join(missing)}")
+    return raw.select([raw[have[f.name.lower()]].cast(f.dataType).alias(f.name) for f in declared.fields])

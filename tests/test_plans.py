@@ -61,3 +61,17 @@ def test_published_csv_is_read_by_header_name(spark, tmp_path):
     assert [(r.symbol, r.isin, r.name) for r in rows] == [("ABC", "INE1", "Alpha Ltd"), ("DEF", "INE2", "Beta Ltd")]
     missing = U.read_listing_csv(spark, str(path), "BSE").first()
     assert missing.symbol == "" and missing.name == ""
+
+
+def test_tables_from_other_sources_are_cast_to_the_declared_schema(spark, tmp_path):
+    from equisift.sources.tables import SCHEMAS, SchemaMismatch, read_table
+
+    rows = [(1, "abc", 1, "2026-01-02 03:04:05"), (2, "XYZ", 0, None)]
+    spark.createDataFrame(rows, "company_id int, ticker string, data_available int, last_refreshed string").write.json(
+        str(tmp_path / "companies.json")
+    )
+    df = read_table(spark, str(tmp_path), "companies", fmt="json")
+    assert df.schema == SCHEMAS["companies"] and df.count() == 2
+    spark.createDataFrame([(1,)], "company_id int").write.json(str(tmp_path / "key_metrics.json"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "key_metrics", fmt="json")

@@ -39,7 +39,11 @@ def factor_betas(spark: SparkSession, root: str, factors=FACTORS, cfg: ScreenCon
 
 
 def factor_model_fits(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return FX.factor_model_fits(align_factors(spark, root, cfg), cfg.factors, cfg.risk_free, cfg.periods_per_year)
+    """Fits of the screen's stage: written once per run, with the factor set recorded
+    (stored factors, or the fallback market factor when none exist)."""
+    from equisift.plans.screen import ScreenRun
+
+    return ScreenRun(spark, root, cfg).fits().select(*FX.FIT_COLUMNS, "expected_return", "expected_sharpe")
 
 
 def expected_return(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:

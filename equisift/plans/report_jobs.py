@@ -20,7 +20,7 @@ from equisift.plans.screen import ScreenRun
 from equisift.sources import snapshot as SN
 from equisift.sources.storage import work_path
 from equisift.streaming.bars import stream_price_bars
-from equisift.streaming.edits import stream_exclusion_edits
+from equisift.streaming.edits import ExclusionStore, stream_exclusion_edits
 
 # Time stamped on the published snapshot when the caller gives none: the run date.
 def _run_ts(cfg: ScreenConfig) -> dt.datetime:
@@ -68,9 +68,15 @@ def read_snapshot(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -
     return _snapshot_rows(spark, root, cfg)
 
 
-def exclusion_list_maintenance(spark: SparkSession, root: str, at=None) -> DataFrame:
-    """The exclusion set after every edit up to ``at`` (no limit by default)."""
-    return EX.exclusion_set(I.table(spark, root, "exclusion_edits"), at)
+def exclusion_list_maintenance(spark: SparkSession, root: str, at=None, store: str | None = None) -> DataFrame:
+    """Fold the edit log (edits up to ``at``, no limit by default) into the stored
+    exclusion set at ``store`` (a fresh folder by default) and return the set."""
+    edits = I.table(spark, root, "exclusion_edits")
+    if at is not None:
+        edits = edits.where(F.col("edited_at") <= F.lit(at).cast("timestamp"))
+    s = ExclusionStore(spark, store or work_path(spark, "exclusions", unique=True))
+    s.ingest(edits)
+    return s.exclusions()
 
 
 def default_split_time(edits: DataFrame):

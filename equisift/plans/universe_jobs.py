@@ -42,6 +42,7 @@ def ingest_listings(spark: SparkSession, root: str, target: str | None = None) -
     table at ``target`` (a fresh folder by default) and return it."""
     target = target or work_path(spark, "listings", unique=True)
     listings(spark, root).write.mode("overwrite").parquet(target)
+    listing_drop_counts(spark, root).write.mode("overwrite").parquet(f"{target}_dropped")
     return spark.read.parquet(target)
 
 

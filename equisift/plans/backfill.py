@@ -100,11 +100,13 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
 
 def backfill_monthly_screens(spark: SparkSession, root: str, first=None, last=None, cfg: ScreenConfig = DEFAULT,
                              target: str | None = None) -> DataFrame:
-    """Screen every month start from ``first`` to ``last`` (default: the twelve month
-    starts ending at ``cfg.as_of``) and write the history partitioned by run date."""
+    """Screen every month start from ``first`` to ``last`` and write the history
+    partitioned by run date.  By default the history runs from the first month start after
+    the earliest bar to ``cfg.as_of``."""
     last = as_date(last) if last is not None else as_date(cfg.as_of)
     if first is None:
-        first = month_starts(dt.date(last.year - 1, last.month, 1), last)[1]
+        earliest = I.table(spark, root, "price_bars").agg(F.min("bar_time")).first()[0]
+        first = month_starts(earliest, last)[1] if earliest is not None else last
     target = target or work_path(spark, "screen_history", unique=True)
     history = backfill_candidates(spark, root, first, last, cfg)
     history.write.mode("overwrite").partitionBy("run_date").parquet(target)

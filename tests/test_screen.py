@@ -38,3 +38,16 @@ def test_declared_schema_mismatch_fails(spark):
     with pytest.raises(SchemaMismatch):
         from equisift.sources.tables import check_schema, SCHEMAS
         check_schema(read_table(spark, data_dir("sf0.01"), "companies").schema, SCHEMAS["price_bars"], "price_bars")
+
+
+def test_resume_skips_finished_stages(spark):
+    import os
+
+    run_dir = work_path(spark, "test_resume", unique=True)
+    first = ScreenRun(spark, data_dir("sf0.01"), DEFAULT, run_dir)
+    first.fits()  # the run stops after the fits stage
+    done = {s: os.path.getmtime(f"{run_dir}/{s}/_SUCCESS") for s in ("universe", "daily", "weekly", "fits")}
+    second = ScreenRun(spark, data_dir("sf0.01"), DEFAULT, run_dir)
+    second.run("2027-01-01 00:00:00")
+    assert {s: os.path.getmtime(f"{run_dir}/{s}/_SUCCESS") for s in done} == done
+    assert os.path.exists(f"{run_dir}/candidates/_SUCCESS") and os.path.exists(f"{run_dir}/funnel/_SUCCESS")

@@ -54,10 +54,14 @@ class PriceBarStore:
 
     def ingest(self, bars: DataFrame) -> None:
         """Upsert a batch of deliveries."""
-        staged = bars.select(*BAR_COLUMNS).withColumn("bar_month", _month(F.to_date("bar_time")))
-        staged.hint("rebalance", F.col("bar_month")).write.mode("append").partitionBy("bar_month").parquet(self._p("bars"))
-        # The touched months form a short calendar list; it prunes the log read below.
-        months = sorted(r[0] for r in staged.select("bar_month").distinct().collect())
+        # The batch is read twice (log append, touched months): keep it for the upsert.
+        staged = bars.select(*BAR_COLUMNS).withColumn("bar_month", _month(F.to_date("bar_time"))).persist()
+        try:
+            staged.hint("rebalance", F.col("bar_month")).write.mode("append").partitionBy("bar_month").parquet(self._p("bars"))
+            # The touched months form a short calendar list; it prunes the log read below.
+            months = sorted(r[0] for r in staged.select("bar_month").distinct().collect())
+        finally:
+            staged.unpersist()
         if not months:
             return
         log = self.spark.read.parquet(self._p("bars")).where(F.col("bar_month").isin(months))

@@ -68,13 +68,21 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     return wins.groupBy("ticker", "trade_date").agg(F.max_by(F.col("close"), F.col("bar_time")).alias("close"))
 
 
+INGEST_COLUMNS = ("close", "adj_close", "volume")
+
+
 def daily_table(bars: DataFrame) -> DataFrame:
     """The full daily-close table of bar ingestion.
 
     close and adj_close (NaN as null) from the latest usable bar of the day, volume summed
     over the day's usable bars (null when all are null), n_bars and last_fetched_at.
     """
-    wins = winning_deliveries(bars, ("close", "adj_close", "volume")).where(usable_close("close"))
+    return daily_from_winners(winning_deliveries(bars, INGEST_COLUMNS))
+
+
+def daily_from_winners(wins: DataFrame) -> DataFrame:
+    """:func:`daily_table` from already reduced deliveries (one row per bar)."""
+    wins = wins.where(usable_close("close"))
     return wins.groupBy("ticker", "trade_date").agg(
         F.max_by(F.col("close"), F.col("bar_time")).alias("close"),
         F.max_by(F.col("adj_close"), F.col("bar_time")).alias("adj_close"),
@@ -94,7 +102,11 @@ def daily_table(bars: DataFrame) -> DataFrame:
 
 def unusable_bars(bars: DataFrame) -> DataFrame:
     """Winning deliveries that cannot give a close, with the reason (quarantine)."""
-    wins = winning_deliveries(bars, tuple(c for c in ("close", "adj_close", "volume", "source") if c in bars.columns))
+    return unusable_from_winners(winning_deliveries(bars, tuple(c for c in (*INGEST_COLUMNS, "source") if c in bars.columns)))
+
+
+def unusable_from_winners(wins: DataFrame) -> DataFrame:
+    """:func:`unusable_bars` from already reduced deliveries (one row per bar)."""
     reason = F.when(F.col("close").isNull(), F.lit("null_close")).when(F.isnan("close"), F.lit("nan_close"))
     return wins.where(~usable_close("close")).withColumn("reason", reason)
 

@@ -65,10 +65,15 @@ class PriceBarStore:
         if not months:
             return
         log = self.spark.read.parquet(self._p("bars")).where(F.col("bar_month").isin(months))
-        daily = P.daily_table(log).withColumn("trade_month", _month("trade_date"))
-        self._overwrite(daily, "daily", "trade_month")
-        quarantine = P.unusable_bars(log).withColumn("trade_month", _month("trade_date"))
-        self._overwrite(quarantine, "quarantine", "trade_month")
+        # One reduction of the touched months feeds both the daily table and the quarantine.
+        wins = P.winning_deliveries(log, (*P.INGEST_COLUMNS, "source")).persist()
+        try:
+            daily = P.daily_from_winners(wins).withColumn("trade_month", _month("trade_date"))
+            self._overwrite(daily, "daily", "trade_month")
+            quarantine = P.unusable_from_winners(wins).withColumn("trade_month", _month("trade_date"))
+            self._overwrite(quarantine, "quarantine", "trade_month")
+        finally:
+            wins.unpersist()
         self._refresh_weekly(months)
 
     def _refresh_weekly(self, months: list) -> None:

@@ -277,3 +277,93 @@ FROM valuation_inputs"""
 
 EXCLUSION_SET_SQL = _with(_EDITS) + """SELECT symbol, min(edited_at) AS excluded_at, CAST(count(*) AS BIGINT) AS n_deletes
 FROM kept GROUP BY symbol"""
+
+
+def _ols(obs: str, xs: list, name: str = "fits") -> str:
+    """CTEs solving per-ticker least squares of y on an intercept and ``xs`` from ``obs``:
+    sample covariances, then one materialised Gauss-Jordan step per pivot.  The last CTE,
+    ``name``, holds ticker, n_obs, alpha, b_<x>, sd_y and m_<x>; fits are null when
+    n_obs <= p + 1 or a pivot is at most 1e-10 of its factor's variance."""
+    p = len(xs)
+    mom = [f"count(*) AS n_obs", "avg(y) AS m_y", "stddev_samp(y) AS sd_y"]
+    mom += [f"avg({x}) AS m_{i}" for i, x in enumerate(xs)]
+    mom += [f"covar_samp({xs[i]}, {xs[j]}) AS a_{i}_{j}" for i in range(p) for j in range(p)]
+    mom += [f"covar_samp({x}, y) AS r_{i}" for i, x in enumerate(xs)]
+    keep = ["ticker", "n_obs", "m_y", "sd_y"] + [f"m_{i}" for i in range(p)] + [f"v_{i}" for i in range(p)]
+    ctes = [f"g0 AS MATERIALIZED (SELECT *, {', '.join(f'a_{i}_{i} AS v_{i}' for i in range(p))}, true AS ok "
+            f"FROM (SELECT ticker, {', '.join(mom)} FROM {obs} GROUP BY ticker))"]
+    for k in range(p):
+        piv = f"a_{k}_{k}"
+        ok = f"(ok AND v_{k} > 0 AND {piv} > 1e-10 * v_{k})"
+        cols = []
+        for i in range(p):
+            for j in range(p):
+                if i == k:
+                    cols.append(f"CASE WHEN {ok} THEN a_{k}_{j} / {piv} END AS a_{i}_{j}")
+                else:
+                    cols.append(f"CASE WHEN {ok} THEN a_{i}_{j} - a_{i}_{k} * a_{k}_{j} / {piv} END AS a_{i}_{j}")
+            if i == k:
+                cols.append(f"CASE WHEN {ok} THEN r_{k} / {piv} END AS r_{i}")
+            else:
+                cols.append(f"CASE WHEN {ok} THEN r_{i} - a_{i}_{k} * r_{k} / {piv} END AS r_{i}")
+        ctes.append(f"g{k + 1} AS MATERIALIZED (SELECT {', '.join(keep)}, {', '.join(cols)}, {ok} AS ok FROM g{k})")
+    good = f"(ok AND n_obs > {p + 1})"
+    alpha = "m_y" + "".join(f" - r_{i} * m_{i}" for i in range(p))
+    out = [f"CASE WHEN {good} THEN r_{i} END AS b_{x}" for i, x in enumerate(xs)]
+    out += [f"m_{i} AS m_{x}" for i, x in enumerate(xs)]
+    ctes.append(f"{name} AS (SELECT ticker, CAST(n_obs AS BIGINT) AS n_obs, CASE WHEN {good} THEN {alpha} END AS alpha, "
+                f"{', '.join(out)}, sd_y FROM g{p})")
+    return ",\n".join(ctes)
+
+
+_SIX = ["mkt_rf", "smb", "hml", "rmw", "cma", "wml"]
+
+_OBS = """obs AS (
+  SELECT s.ticker, s.week_end, s.ret - 0.065 / 52 AS y, f.mkt_rf, f.smb, f.hml, f.rmw, f.cma, f.wml
+  FROM series s JOIN fac f ON f.week_end = s.week_end)"""
+
+_ER = "0.065 + 52 * (" + " + ".join(f"b_{x} * m_{x}" for x in _SIX) + ")"
+
+_FITS_CTES = ",\n".join([_SERIES_CTES, _FACTORS, _OBS, _ols("obs", _SIX), f"""scored AS (
+  SELECT *, {_ER} AS expected_return,
+         CASE WHEN sqrt(52) * sd_y > 0 THEN ({_ER} - 0.065) / (sqrt(52) * sd_y) END AS expected_sharpe
+  FROM fits)"""])
+
+FACTOR_BETAS_SQL = _with(_FITS_CTES) + (
+    "SELECT ticker, n_obs, alpha, " + ", ".join(f"b_{x} AS beta_{x}" for x in _SIX) + " FROM scored"
+)
+FACTOR_MODEL_FITS_SQL = _with(_FITS_CTES) + (
+    "SELECT ticker, n_obs, alpha, " + ", ".join(f"b_{x} AS beta_{x}" for x in _SIX) + ", expected_return, expected_sharpe FROM scored"
+)
+EXPECTED_RETURN_SQL = _with(_FITS_CTES) + "SELECT ticker, expected_return FROM scored"
+EXPECTED_SHARPE_SQL = _with(_FITS_CTES) + "SELECT ticker, expected_sharpe FROM scored"
+SHARPE_FILTER_SQL = _with(_FITS_CTES) + """SELECT u.isin, u.ticker, u.symbol, u.name, u.exchange, u.ord, s.expected_sharpe, s.expected_return
+FROM universe u JOIN scored s ON s.ticker = u.ticker
+WHERE s.expected_sharpe IS NOT NULL AND NOT isnan(s.expected_sharpe) AND s.expected_sharpe > 1.0 AND s.expected_return IS NOT NULL"""
+SHARPE_THRESHOLD_SWEEP_SQL = _with(_FITS_CTES) + """SELECT t.threshold, CAST(count(s.ticker) FILTER (WHERE s.expected_sharpe > t.threshold) AS BIGINT) AS n_pass,
+       CAST(count(s.ticker) AS BIGINT) AS n_fitted
+FROM (SELECT CAST(i * 0.25 AS DOUBLE) AS threshold FROM range(13) r(i)) t
+LEFT JOIN (SELECT * FROM scored WHERE expected_sharpe IS NOT NULL AND NOT isnan(expected_sharpe)) s ON true
+GROUP BY t.threshold"""
+
+_MARKET = """market AS (SELECT week_end, avg(ret) - 0.065 / 52 AS mkt_rf FROM series GROUP BY week_end),
+obs1 AS (SELECT s.ticker, s.week_end, s.ret - 0.065 / 52 AS y, m.mkt_rf FROM series s JOIN market m ON m.week_end = s.week_end)"""
+
+FALLBACK_FACTOR_SCREEN_SQL = _with(_SERIES_CTES, _MARKET, _ols("obs1", ["mkt_rf"], "fits1")) + """SELECT ticker, n_obs, b_mkt_rf AS beta_mkt_rf,
+       0.065 + 52 * b_mkt_rf * m_mkt_rf AS expected_return,
+       (52 * b_mkt_rf * m_mkt_rf) / (sqrt(52) * sd_y) AS expected_sharpe
+FROM fits1
+WHERE sd_y > 0 AND b_mkt_rf IS NOT NULL AND (52 * b_mkt_rf * m_mkt_rf) / (sqrt(52) * sd_y) > 1.0"""
+
+_PERF = """pb AS (
+  SELECT ticker, max(week_end) AS hi, greatest(min(week_end), CAST(max(week_end) - 1085 AS DATE)) AS anchor FROM weekly GROUP BY ticker),
+perf AS (
+  SELECT pb.ticker, CASE WHEN a.close > 0 THEN 100 * (l.close / a.close - 1) END AS price_perf_3yr
+  FROM pb JOIN weekly l ON l.ticker = pb.ticker AND l.week_end = pb.hi
+  LEFT JOIN weekly a ON a.ticker = pb.ticker AND a.week_end = pb.anchor)"""
+
+ENRICH_CANDIDATES_SQL = _with(_FITS_CTES, _VALID_ANNUAL, _TRAILING, _MARKET_CAP, _PERF) + """SELECT u.isin, u.ticker, u.symbol, s.expected_sharpe, s.expected_return,
+       mc.market_cap_cr, t.revenue_cagr_3yr, t.npm_avg_3yr, p.price_perf_3yr
+FROM universe u JOIN scored s ON s.ticker = u.ticker
+LEFT JOIN mc ON mc.symbol = u.symbol LEFT JOIN tail3 t ON t.symbol = u.symbol LEFT JOIN perf p ON p.ticker = u.ticker
+WHERE s.expected_sharpe IS NOT NULL AND NOT isnan(s.expected_sharpe) AND s.expected_sharpe > 1.0 AND s.expected_return IS NOT NULL"""

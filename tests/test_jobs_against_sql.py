@@ -39,6 +39,14 @@ CASES = {
     "factor_scan": (factor_jobs.factor_scan, sql.FACTOR_SCAN_SQL),
     "align_factors": (factor_jobs.align_factors, sql.ALIGN_FACTORS_SQL),
     "fallback_factors": (factor_jobs.fallback_factors, sql.FALLBACK_FACTORS_SQL),
+    "factor_betas": (factor_jobs.factor_betas, sql.FACTOR_BETAS_SQL),
+    "factor_model_fits": (factor_jobs.factor_model_fits, sql.FACTOR_MODEL_FITS_SQL),
+    "expected_return": (factor_jobs.expected_return, sql.EXPECTED_RETURN_SQL),
+    "expected_sharpe": (factor_jobs.expected_sharpe, sql.EXPECTED_SHARPE_SQL),
+    "sharpe_filter": (factor_jobs.sharpe_filter, sql.SHARPE_FILTER_SQL),
+    "sharpe_threshold_sweep": (factor_jobs.sharpe_threshold_sweep, sql.SHARPE_THRESHOLD_SWEEP_SQL),
+    "fallback_factor_screen": (factor_jobs.fallback_factor_screen, sql.FALLBACK_FACTOR_SCREEN_SQL),
+    "enrich_candidates": (report_jobs.enrich_candidates, sql.ENRICH_CANDIDATES_SQL),
     "fundamentals_scan": (fundamental_jobs.fundamentals_scan, sql.FUNDAMENTALS_SCAN_SQL),
     "parse_fiscal_period": (fundamental_jobs.parse_fiscal_period, sql.PARSE_FISCAL_PERIOD_SQL),
     "valid_annual_rows": (fundamental_jobs.valid_annual_rows, sql.VALID_ANNUAL_ROWS_SQL),
@@ -56,7 +64,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, name, folder):
     job, query = CASES[name]

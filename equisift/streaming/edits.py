@@ -43,15 +43,18 @@ class ExclusionStore:
 
 
 def stream_exclusion_edits(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> ExclusionStore:
-    """Fold every edit file available under ``source`` into the store, then stop."""
+                           max_files_per_trigger: int = 1, processing_time: str | None = None):
+    """Fold edit files under ``source`` into the store: everything available now (returns
+    the store), or continuously with ``processing_time`` (returns ``(store, query)``)."""
     store = ExclusionStore(spark, store_path)
     stream = spark.readStream.schema(SCHEMAS["exclusion_edits"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda df, _batch_id: store.ingest(df))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True}))
         .start()
     )
+    if processing_time:
+        return store, query
     query.awaitTermination()
     return store

@@ -52,3 +52,18 @@ def test_exclusion_stream_equals_fold(spark):
     again = ExclusionStore(spark, f"{base}/store")
     again.ingest(edits.limit(5))  # a replayed batch changes nothing
     assert_same_rows(again.exclusions().collect(), EX.exclusion_set(edits).collect())
+
+
+def test_continuous_edit_stream_picks_up_new_files(spark):
+    edits = read_table(spark, data_dir("sf0.01"), "exclusion_edits")
+    base = work_path(spark, "test_edit_stream_live", unique=True)
+    _split_files(edits, f"{base}/all", 2, 3)
+    spark.read.parquet(f"{base}/all/part=000-x").write.parquet(f"{base}/in/a")
+    store, query = stream_exclusion_edits(spark, f"{base}/in/*", f"{base}/store", f"{base}/ckpt", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        spark.read.parquet(f"{base}/all/part=001-x").write.parquet(f"{base}/in/b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.exclusions().collect(), EX.exclusion_set(edits).collect())

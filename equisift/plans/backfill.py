@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, FACTORS, ScreenConfig, as_date
@@ -111,3 +111,37 @@ def backfill_monthly_screens(spark: SparkSession, root: str, first=None, last=No
     history = backfill_candidates(spark, root, first, last, cfg)
     history.write.mode("overwrite").partitionBy("run_date").parquet(target)
     return spark.read.schema(history.schema).parquet(target).select("run_date", *SCREEN_COLUMNS)
+
+
+def history_changes(history: DataFrame) -> DataFrame:
+    """Month-over-month churn of a screen history: per run date the candidates, and how many
+    entered, left or stayed since the previous run date of the history.
+
+    Run dates are few (one per month), so numbering them in one window is cheap; stocks are
+    matched across consecutive run dates with equi-joins on (run date, ISIN).
+    """
+    runs = history.select("run_date").distinct()
+    prev = runs.select("run_date", F.lag("run_date").over(Window.orderBy("run_date")).alias("prev_date"))
+    now = history.select("run_date", "isin").distinct().join(prev, "run_date")
+    before = history.select(F.col("run_date").alias("prev_date"), "isin").distinct()
+    stayed = now.join(before, ["prev_date", "isin"], "left_semi")
+    left = before.join(prev.where(F.col("prev_date").isNotNull()), "prev_date").join(
+        now.select("run_date", "isin"), ["run_date", "isin"], "left_anti"
+    )
+    counts = [
+        now.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_candidates")),
+        stayed.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_stayed")),
+        left.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_left")),
+    ]
+    out = prev.select("run_date", "prev_date")
+    for c in counts:
+        out = out.join(c, "run_date", "left")
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_candidates", "n_stayed", "n_left")]
+    return out.select("run_date", "prev_date", *filled).withColumn(
+        "n_entered", (F.col("n_candidates") - F.col("n_stayed")).cast("long")
+    ).select("run_date", "prev_date", "n_candidates", "n_entered", "n_left", "n_stayed")
+
+
+def screen_history_changes(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Churn of the backfilled monthly screens, every month start of the history."""
+    return history_changes(backfill_monthly_screens(spark, root, cfg=cfg))

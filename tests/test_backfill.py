@@ -23,3 +23,20 @@ def test_history_equals_one_screen_per_run_date(spark):
         got = [tuple(r)[1:] for r in history if r.run_date == run_date]
         assert want, "the lowered Sharpe bar should leave candidates"
         assert_same_rows(got, want, SCREEN_COLUMNS)
+
+
+def test_history_changes_against_brute_force(spark):
+    from equisift.plans.backfill import history_changes
+
+    d = [dt.date(2026, m, 1) for m in (1, 2, 3, 4)]
+    members = {d[0]: {"A", "B"}, d[1]: {"B", "C"}, d[2]: set(), d[3]: {"A", "C", "D"}}
+    rows = [(day, isin) for day, s in members.items() for isin in sorted(s)]
+    rows += [(d[1], "B")]  # a repeated row must not count twice
+    hist = spark.createDataFrame(rows, "run_date date, isin string")
+    got = {r.run_date: (r.n_candidates, r.n_entered, r.n_left, r.n_stayed) for r in history_changes(hist).collect()}
+    present = [day for day in d if members[day]]
+    want = {}
+    for i, day in enumerate(present):
+        cur, before = members[day], members[present[i - 1]] if i else set()
+        want[day] = (len(cur), len(cur - before), len(before - cur), len(cur & before))
+    assert got == want

@@ -22,21 +22,21 @@ from equisift.sources.storage import work_path
 from equisift.streaming.bars import stream_price_bars
 from equisift.streaming.edits import ExclusionStore, stream_exclusion_edits
 
-# Time stamped on the published snapshot when the caller gives none: the run date.
-def _run_ts(cfg: ScreenConfig) -> dt.datetime:
+def run_timestamp(cfg: ScreenConfig) -> dt.datetime:
+    """Time stamped on the published snapshot when the caller gives none: the run date."""
     return dt.datetime.combine(as_date(cfg.as_of), dt.time())
 
 
 def _screen(spark, root, cfg=DEFAULT) -> ScreenRun:
     run = ScreenRun(spark, root, cfg)
-    run.run(_run_ts(cfg))
+    run.run(run_timestamp(cfg))
     return run
 
 
 def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None) -> DataFrame:
     """Candidates of the screen at ``cfg.as_of``: 18 fields plus ord."""
     run = ScreenRun(spark, root, cfg, run_dir)
-    return run.run(_run_ts(cfg))
+    return run.run(run_timestamp(cfg))
 
 
 def funnel_counts(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
@@ -56,7 +56,7 @@ def write_snapshot(spark: SparkSession, root: str, run_ts=None, path: str | None
     """Publish the screen's candidates to ``path`` and return (last_updated, document)."""
     run = ScreenRun(spark, root, cfg)
     path = path or work_path(spark, "snapshot", unique=True)
-    SN.write_snapshot(run.candidates(), path, run_ts or _run_ts(cfg))
+    SN.write_snapshot(run.candidates(), path, run_ts or run_timestamp(cfg))
     return SN.read_document(spark, path)
 
 

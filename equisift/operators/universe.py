@@ -60,8 +60,14 @@ def read_listing_csv(spark, path: str, exchange: str, headers: dict | None = Non
 
     Columns are found by name, never by position, and the file order becomes ``line_no``
     (monotonically increasing within and across the file's splits, assigned at the scan
-    before any shuffle).  A header missing from the file reads as ''.
+    before any shuffle).  A header missing from the file reads as ''; a missing file gives
+    no rows.
     """
+    from equisift.sources.storage import path_exists
+
+    if not path_exists(spark, path):
+        empty = spark.createDataFrame([], "line_no bigint")
+        return scan_listing(empty, exchange, {"symbol": "", "isin": "", "name": ""})
     raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
     raw = raw.withColumn("line_no", F.monotonically_increasing_id())
     return scan_listing(raw, exchange, headers or PUBLISHED_HEADERS[exchange])

@@ -61,6 +61,7 @@ def test_published_csv_is_read_by_header_name(spark, tmp_path):
     assert [(r.symbol, r.isin, r.name) for r in rows] == [("ABC", "INE1", "Alpha Ltd"), ("DEF", "INE2", "Beta Ltd")]
     missing = U.read_listing_csv(spark, str(path), "BSE").first()
     assert missing.symbol == "" and missing.name == ""
+    assert U.read_listing_csv(spark, str(tmp_path / "absent.csv"), "NSE").count() == 0
 
 
 def test_tables_from_other_sources_are_cast_to_the_declared_schema(spark, tmp_path):

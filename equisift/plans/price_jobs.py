@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, ScreenConfig, as_date
 from equisift.functions.ordering import with_position

@@ -45,12 +45,16 @@ class ScreenRun:
     """One monthly screen over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None,
-                 companies: DataFrame | None = None):
+                 companies: DataFrame | None = None, listings: DataFrame | None = None):
+        """``companies`` and ``listings`` replace the stored tables when given; ``listings``
+        is the output of :func:`equisift.operators.universe.ingest_listings` (for example
+        over published CSV files read with ``read_listing_csv``)."""
         self.spark = spark
         self.root = root
         self.cfg = cfg
         self.run_dir = run_dir or default_run_dir(spark, root, cfg)
         self._companies = companies
+        self._listings = listings
 
     # -- plumbing -------------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -71,6 +75,8 @@ class ScreenRun:
 
     # -- stages ---------------------------------------------------------------------------
     def listings(self) -> DataFrame:
+        if self._listings is not None:
+            return self.stage("listings", lambda: self._listings)
         return self.stage("listings", lambda: I.listings(self.spark, self.root))
 
     def universe(self) -> DataFrame:

@@ -1,6 +1,5 @@
 """Listings and universe on small built rows, including the dirty cases."""
 
-from pyspark.sql import functions as F
 
 from equisift.operators import universe as U
 from equisift.functions.ordering import with_position

@@ -52,7 +52,9 @@ class ScreenRun:
         self.spark = spark
         self.root = root
         self.cfg = cfg
-        self.run_dir = run_dir or default_run_dir(spark, root, cfg)
+        overridden = companies is not None or listings is not None
+        # Replaced inputs never share the default folder of the stored tables.
+        self.run_dir = run_dir or (work_path(spark, "screen", unique=True) if overridden else default_run_dir(spark, root, cfg))
         self._companies = companies
         self._listings = listings
 

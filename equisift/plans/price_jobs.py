@@ -24,7 +24,7 @@ def select_close(spark: SparkSession, root: str) -> DataFrame:
 def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Upsert all deliveries into a daily-close store (fresh by default) and return the
     daily table; unusable bars land in the store's quarantine."""
-    s = PriceBarStore(spark, store or work_path(spark, "bars", unique=True))
+    s = PriceBarStore(spark, store or work_path(spark, "bars", unique=True), weekly=False)
     s.ingest(_bars(spark, root))
     return s.daily()
 

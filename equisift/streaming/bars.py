@@ -31,9 +31,11 @@ def _month(col):
 
 
 class PriceBarStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, weekly: bool = True):
+        """``weekly=False`` maintains only the log, the daily table and the quarantine."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep_weekly = weekly
 
     def _p(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -74,7 +76,8 @@ class PriceBarStore:
             self._overwrite(quarantine, "quarantine", "trade_month")
         finally:
             wins.unpersist()
-        self._refresh_weekly(months)
+        if self.keep_weekly:
+            self._refresh_weekly(months)
 
     def _refresh_weekly(self, months: list) -> None:
         """Rebuild the weeks whose Friday falls in a touched month or just after it."""

@@ -157,7 +157,9 @@ def snapshot_changes(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT
 def stream_daily_closes(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the stored price-bar deliveries into a daily-close store and return it."""
     base = work_path(spark, "bar_stream", unique=True)
-    s = stream_price_bars(spark, f"{root.rstrip('/')}/price_bars[.]parquet", store or f"{base}/store", checkpoint or f"{base}/checkpoint")
+    s = stream_price_bars(
+        spark, f"{root.rstrip('/')}/price_bars[.]parquet", store or f"{base}/store", checkpoint or f"{base}/checkpoint", weekly=False
+    )
     return s.daily()
 
 

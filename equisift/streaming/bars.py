@@ -121,14 +121,14 @@ class PriceBarStore:
 
 
 def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                      max_files_per_trigger: int = 1, processing_time: str | None = None):
+                      max_files_per_trigger: int = 1, processing_time: str | None = None, weekly: bool = True):
     """Fold delivery files under ``source`` (a folder or glob) into the store.
 
     By default every file available now is processed and the call returns the store; a
     rerun with the same checkpoint resumes after the last committed batch.  With
     ``processing_time`` (for example ``"1 minute"``) the stream keeps running and
     ``(store, query)`` is returned."""
-    store = PriceBarStore(spark, store_path)
+    store = PriceBarStore(spark, store_path, weekly=weekly)
     stream = spark.readStream.schema(SCHEMAS["price_bars"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     query = (
         stream.writeStream.foreachBatch(lambda df, _batch_id: store.ingest(df))

@@ -125,11 +125,15 @@ class ScreenRun:
         return FX.sharpe_filter(self.universe(), self.fits(), self.cfg.min_sharpe)
 
     def model(self) -> V.PEModel:
-        p = self.path("pe_model")
-        if not is_complete(self.spark, f"{p}/medians"):
-            model = V.train_pe_model(self.table("valuation_inputs"), self.cfg.pe_features, self.cfg.forest)
-            V.save_pe_model(model, p)
-        return V.load_pe_model(self.spark, p)
+        """The P/E model of this run: trained and saved once, loaded when resuming."""
+        if getattr(self, "_model", None) is None:
+            p = self.path("pe_model")
+            if is_complete(self.spark, f"{p}/medians"):
+                self._model = V.load_pe_model(self.spark, p)
+            else:
+                self._model = V.train_pe_model(self.table("valuation_inputs"), self.cfg.pe_features, self.cfg.forest)
+                V.save_pe_model(self._model, p)
+        return self._model
 
     def valuations(self) -> DataFrame:
         return self.stage("valuations", lambda: V.pe_valuation(self.model(), self.table("valuation_inputs")))

@@ -1,12 +1,13 @@
 """Price path: raw bar deliveries to daily closes, Friday weeks, returns and performance.
 
-Scale notes.  ``price_bars`` is by far the largest table and one heavily traded ticker can
-hold a large share of it (intraday bars).  The raw bars are therefore shuffled exactly once,
-hashed on ``(ticker, trade_date)`` so a hot ticker spreads over many tasks; picking the
-latest delivery of each bar and reducing a day's bars to one close both run inside that
-partitioning without another exchange.  Everything after the daily table works on at most
-one row per ticker and day (and later week), which is small enough for windows partitioned
-by ticker: a ticker has at most one row per calendar week.
+Scale notes.  ``price_bars`` is by far the largest table; one heavily traded ticker can hold
+a large share of it (intraday bars), and one bar may be delivered many times.  The latest
+delivery of each bar is picked by an aggregation keyed on ``(ticker, trade_date, bar_time)``
+whose partial step runs map-side, so copies collapse before the only shuffle of raw rows
+and a hot ticker spreads over all its bars.  The day's reduction then shuffles only partial
+rows (at most one per task and ticker-day).  Everything after the daily table works on at
+most one row per ticker and day (and later week), small enough for windows partitioned by
+ticker: a ticker has at most one row per calendar week.
 """
 
 from __future__ import annotations
@@ -53,10 +54,10 @@ def bar_window(bars: DataFrame, as_of=None, days: int | None = None) -> DataFram
 def winning_deliveries(bars: DataFrame, columns=("close",)) -> DataFrame:
     """Per (ticker, bar_time) the delivery with the latest ``fetched_at``; exact repeats
     count once.  Output: ticker, trade_date, bar_time, fetched_at and ``columns``."""
-    keyed = bars.select(
-        "ticker", "bar_time", "fetched_at", *columns, F.to_date("bar_time").alias("trade_date")
-    ).repartition("ticker", "trade_date")
+    keyed = bars.select("ticker", "bar_time", "fetched_at", *columns, F.to_date("bar_time").alias("trade_date"))
     # Deliveries sharing a fetched_at are copies, so per-column max_by picks one delivery.
+    # The partial aggregate runs before the exchange, so copies collapse map-side even
+    # when one bar's copies are a large share of all rows.
     latest = [F.max_by(F.col(c), F.col("fetched_at")).alias(c) for c in columns]
     return keyed.groupBy("ticker", "trade_date", "bar_time").agg(F.max("fetched_at").alias("fetched_at"), *latest)
 
@@ -251,16 +252,13 @@ def bar_instant_utc(col="bar_time") -> Column:
 def price_bar_quality(bars: DataFrame) -> DataFrame:
     """Per-ticker delivery report: repeats, revisions, unusable winning closes and lateness.
 
-    One shuffle on (ticker, bar_time) serves the per-delivery and per-bar levels; the
-    per-ticker totals then combine map-side.
+    One aggregation per bar: Spark plans the distinct count of delivery times with a
+    map-side step on (ticker, bar_time, fetched_at), so copies collapse before the single
+    shuffle of raw rows on (ticker, bar_time); the per-ticker totals then combine map-side.
     """
-    keyed = bars.select("ticker", "bar_time", "fetched_at", "close").repartition("ticker", "bar_time")
-    deliveries = keyed.groupBy("ticker", "bar_time", "fetched_at").agg(
-        F.count(F.lit(1)).alias("copies"), F.any_value("close").alias("close")
-    )
-    per_bar = deliveries.groupBy("ticker", "bar_time").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("deliveries"),
+    per_bar = bars.groupBy("ticker", "bar_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("fetched_at").alias("deliveries"),
         F.max_by(F.col("close"), F.col("fetched_at")).alias("close"),
         F.min("fetched_at").alias("first_fetch"),
     )

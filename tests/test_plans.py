@@ -32,11 +32,16 @@ def test_no_python_or_cartesian_operators(plans, name):
         assert bad not in plan, f"{bad} in the {name} plan"
 
 
-def test_raw_bars_shuffle_once_on_ticker_and_day(plans):
+def test_raw_bars_are_combined_map_side_before_every_shuffle(plans):
     plan = plans["daily"]
-    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "BroadcastExchange" not in line]
-    bar_shuffles = [line for line in shuffles if "trade_date" in line]
-    assert len(bar_shuffles) == 1
+    lines = plan.splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "BroadcastExchange" not in line]
+    bar_shuffles = [i for i in shuffles if "trade_date" in lines[i]]
+    assert len(bar_shuffles) == 2
+    # The first keeps every bar's key (ticker, day, bar); neither moves raw rows uncombined.
+    assert any("bar_time" in lines[i] for i in bar_shuffles)
+    for i in shuffles:  # every shuffle of the daily plan sits on a map-side partial aggregate
+        assert "HashAggregate" in lines[i + 1] and ("partial_" in lines[i + 1] or "functions=[]" in lines[i + 1]), lines[i + 1]
     assert "PushedFilters: [IsNotNull(bar_time), GreaterThanOrEqual(bar_time" in plan
 
 

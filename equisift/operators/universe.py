@@ -119,11 +119,12 @@ def listing_drop_counts(listings: DataFrame) -> DataFrame:
 
 def dedupe_symbol(valid: DataFrame) -> DataFrame:
     """One row per (exchange, symbol): the last line's values at the first line's position."""
-    last = F.max_by(F.struct("isin", "ticker", "name"), F.col("line_no"))
+    # line_no is unique within a list, so per-column max_by reads one row.
+    last = [F.max_by(F.col(c), F.col("line_no")).alias(c) for c in ("isin", "ticker", "name")]
     return (
         valid.groupBy("exchange", "symbol")
-        .agg(last.alias("r"), F.min("line_no").alias("ord"))
-        .select("exchange", "symbol", "r.isin", "r.ticker", "r.name", "ord")
+        .agg(*last, F.min("line_no").alias("ord"))
+        .select("exchange", "symbol", "isin", "ticker", "name", "ord")
     )
 
 
@@ -155,29 +156,32 @@ def resolve_exchange(available: DataFrame, listings: DataFrame) -> DataFrame:
     ``min_by`` over exchange priority, so the lookup side has one row per symbol and the
     join never multiplies companies.
     """
+    # A symbol has at most one listing per exchange, so priority is unique within it.
     best = (
         combine_listings(listings)
         .groupBy("symbol")
-        .agg(F.min_by(F.struct("isin", "ticker", "name", "exchange"), F.col("priority")).alias("l"))
+        .agg(*[F.min_by(F.col(c), F.col("priority")).alias(f"l_{c}") for c in ("isin", "ticker", "name", "exchange")])
     )
     sym = F.col("symbol")
+    matched = F.col("l_exchange").isNotNull()
     return available.join(best, "symbol", "left").select(
-        F.coalesce(F.col("l.isin"), sym).alias("isin"),
-        F.coalesce(F.col("l.ticker"), F.concat(sym, F.lit(EXCHANGES["NSE"]["suffix"]))).alias("ticker"),
+        F.coalesce(F.col("l_isin"), sym).alias("isin"),
+        F.coalesce(F.col("l_ticker"), F.concat(sym, F.lit(EXCHANGES["NSE"]["suffix"]))).alias("ticker"),
         sym.alias("symbol"),
-        F.when(F.col("l").isNull(), sym).otherwise(F.col("l.name")).alias("name"),
-        F.coalesce(F.col("l.exchange"), F.lit("NSE")).alias("exchange"),
+        F.when(matched, F.col("l_name")).otherwise(sym).alias("name"),
+        F.coalesce(F.col("l_exchange"), F.lit("NSE")).alias("exchange"),
         "ord",
     )
 
 
 def dedupe_isin(resolved: DataFrame) -> DataFrame:
     """One row per ISIN: values of the latest company, position of the earliest."""
-    last = F.max_by(F.struct("ticker", "symbol", "name", "exchange"), F.col("ord"))
+    # ord (the company id) is unique, so per-column max_by reads one company's row.
+    last = [F.max_by(F.col(c), F.col("ord")).alias(c) for c in ("ticker", "symbol", "name", "exchange")]
     return (
         resolved.groupBy("isin")
-        .agg(last.alias("r"), F.min("ord").alias("ord"))
-        .select("isin", "r.ticker", "r.symbol", "r.name", "r.exchange", "ord")
+        .agg(*last, F.min("ord").alias("_first"))
+        .select("isin", "ticker", "symbol", "name", "exchange", F.col("_first").alias("ord"))
     )
 
 

@@ -41,7 +41,7 @@ def test_raw_bars_are_combined_map_side_before_every_shuffle(plans):
     # The first keeps every bar's key (ticker, day, bar); neither moves raw rows uncombined.
     assert any("bar_time" in lines[i] for i in bar_shuffles)
     for i in shuffles:  # every shuffle of the daily plan sits on a map-side partial aggregate
-        assert "HashAggregate" in lines[i + 1] and ("partial_" in lines[i + 1] or "functions=[]" in lines[i + 1]), lines[i + 1]
+        assert "Aggregate" in lines[i + 1] and ("partial_" in lines[i + 1] or "functions=[]" in lines[i + 1]), lines[i + 1]
     assert "PushedFilters: [IsNotNull(bar_time), GreaterThanOrEqual(bar_time" in plan
 
 

@@ -51,3 +51,33 @@ def test_resume_skips_finished_stages(spark):
     second.run("2027-01-01 00:00:00")
     assert {s: os.path.getmtime(f"{run_dir}/{s}/_SUCCESS") for s in done} == done
     assert os.path.exists(f"{run_dir}/candidates/_SUCCESS") and os.path.exists(f"{run_dir}/funnel/_SUCCESS")
+
+
+def _copy_tables(spark, src, dst, replace=None):
+    from conftest import TABLES
+
+    for t in TABLES:
+        df = read_table(spark, src, t)
+        if replace and t in replace:
+            df = replace[t](df)
+        df.write.parquet(f"{dst}/{t}.parquet")
+
+
+def test_fallback_factors_when_none_are_stored(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    _copy_tables(spark, data_dir("sf0.01"), root, {"factor_returns": lambda df: df.limit(0)})
+    run = ScreenRun(spark, root, DEFAULT, work_path(spark, "test_fallback", unique=True))
+    fits = run.fits().collect()
+    assert fits and {r.factor_set for r in fits} == {"fallback"}
+    assert all(r.beta_smb is None for r in fits)
+    assert any(r.beta_mkt_rf is not None for r in fits)
+    assert run.factors().where("smb IS NOT NULL").count() == 0
+
+
+def test_changed_column_type_fails_the_read(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "tables")
+    _copy_tables(spark, data_dir("sf0.001"), root, {"key_metrics": lambda df: df.withColumn("market_cap", F.col("market_cap").cast("string"))})
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, root, "key_metrics")

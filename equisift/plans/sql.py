@@ -277,6 +277,8 @@ FROM valuation_inputs"""
 
 EXCLUSION_SET_SQL = _with(_EDITS) + """SELECT symbol, min(edited_at) AS excluded_at, CAST(count(*) AS BIGINT) AS n_deletes
 FROM kept GROUP BY symbol"""
+# Without a reset, a batch applied to the stored set equals the fold of the whole log.
+UPDATE_EXCLUSIONS_SQL = _with(_EDITS) + "SELECT DISTINCT symbol FROM kept"
 
 
 def _ols(obs: str, xs: list, name: str = "fits") -> str:

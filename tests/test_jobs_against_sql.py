@@ -59,6 +59,7 @@ CASES = {
     "resolve_classification": (valuation_jobs.resolve_classification, sql.RESOLVE_CLASSIFICATION_SQL),
     "exclusion_list_maintenance": (report_jobs.exclusion_list_maintenance, sql.EXCLUSION_SET_SQL),
     "stream_exclusions": (report_jobs.stream_exclusions, sql.EXCLUSION_SET_SQL),
+    "update_exclusions": (report_jobs.update_exclusions, sql.UPDATE_EXCLUSIONS_SQL),
     "stream_daily_closes": (report_jobs.stream_daily_closes, sql.INGEST_PRICE_BARS_SQL),
     "stream_weekly_close": (report_jobs.stream_weekly_close, sql.WEEKLY_CLOSE_SQL),
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from equisift.llm.exact import exact_duplicates
 from equisift.llm.simhash import simhash_groups
 from equisift.llm.store import read_documents
 
@@ -11,3 +12,8 @@ from equisift.llm.store import read_documents
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return simhash_groups(read_documents(spark, root))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the copy that stays."""
+    return exact_duplicates(read_documents(spark, root))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equisift.llm.exact import exact_duplicates
+from equisift.llm.mixing import mixing_plan
+from equisift.llm.packing import pack_documents
 from equisift.llm.simhash import simhash_groups
 from equisift.llm.store import read_documents
 
@@ -17,3 +19,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the copy that stays."""
     return exact_duplicates(read_documents(spark, root))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """What a mix of all sources at their target weights takes of each document."""
+    return mixing_plan(read_documents(spark, root))
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in the packed training sequences."""
+    return pack_documents(read_documents(spark, root))

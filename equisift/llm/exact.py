@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equisift.llm.selection import keep_best, text_hash
 from equisift.llm.store import materialize
 
 # The characters that do not count when texts are compared.
@@ -28,10 +29,10 @@ def _content_key(content: Column) -> Column:
     return F.concat(F.substring(content, 1, 24), F.hex(F.xxhash64(content)))
 
 
-def _splitters(keys: DataFrame, ranges: int) -> list[str]:
-    """Values that cut the column ``key`` into about ``ranges`` equal parts."""
-    fraction = min(1.0, ranges * SAMPLED_PER_RANGE / max(1, keys.count()))
-    sampled = keys.sample(fraction, seed=42).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+def _splitters(rows: DataFrame, key: Column, ranges: int) -> list[str]:
+    """Values that cut the order of ``key`` into about ``ranges`` equal parts."""
+    fraction = min(1.0, ranges * SAMPLED_PER_RANGE / max(1, rows.count()))
+    sampled = rows.sample(fraction, seed=42).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     every = F.greatest(F.lit(1), F.ceil(F.size("keys") / ranges)).cast("int")
     return sampled.select(F.array_distinct(F.filter("keys", lambda _, i: i % every == every - 1))).first()[0]
 
@@ -39,26 +40,36 @@ def _splitters(keys: DataFrame, ranges: int) -> list[str]:
 def _range_of(key: Column, splitters: Column, n: int) -> Column:
     """How many of the sorted splitters are at or below ``key``, by bisection."""
     steps = F.array(*[F.lit(2**i) for i in range(n.bit_length() - 1, -1, -1)])
-    step_up = lambda at, step: F.when(F.get(splitters, at + step - 1) <= key, at + step).otherwise(at)
-    return F.aggregate(steps, F.lit(0), step_up)
+    bisect = lambda k: F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(splitters, at + step - 1) <= k, at + step).otherwise(at))
+    # As an element of an array the key is worked out once, not at every step.
+    return F.transform(F.array(key), bisect)[0]
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_rows: bool = False) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find texts that are equal apart from white space, and the row of each that stays.
 
     The row with the longest original text stays, then the one with the smallest id; among
     fully repeated rows any one, and a null id comes last.  Null counts as an empty text.
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``
-    and ``text_sha256`` of the text without white space.  With ``keep_rows`` a struct
-    ``row`` holds the input row; otherwise its other columns are not read.
+    and ``text_sha256`` of the text without white space.  Other columns are not read.
     """
+    return _judged(docs, id_col, text_col).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
+    rows = _judged(docs, id_col, text_col).withColumnRenamed("text_sha256", "group")
+    return keep_best(docs, rows, id_col, text_col)
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
-    columns = [F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")]
-    rows = docs.select(*columns, *([F.struct(*docs.columns).alias("row")] if keep_rows else []))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # Keys hold no white space of their own, so it can separate their parts and the keys.
     key = F.concat(_content_key(normalised(F.col("text"))), F.lit("\t"), F.hex(F.xxhash64("doc_id")))
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _splitters(rows.select(key.alias("key")), ranges)
+    cuts = _splitters(rows, key, ranges)
     splitters = F.split(F.lit("\n".join(cuts)), "\n")
 
     placed = rows.withColumn("range", _range_of(key, splitters, len(cuts))).repartition("range")
@@ -74,6 +85,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .withColumn("n", F.count("*").over(equal))
         .withColumn("spread", at_splitter(F.col("range") - 1) | at_splitter(F.col("range")))
         .withColumn("text_sha256", F.sha2("content", 256))
+        .withColumn("text_hash", text_hash(F.col("text")))
         .drop("text", "content", "range")
     )
     found = materialize(found, "content_sort")
@@ -83,5 +95,4 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     best, size = F.coalesce("all_first", "first"), F.coalesce("all_n", "n")
     return found.join(F.broadcast(joined), "text_sha256", "left").select(
         "doc_id", best["doc_id"].alias("keep_id"), size.alias("group_size"),
-        ((F.col("place") == 1) & (F.col("order") == best)).alias("kept"), "text_sha256",
-        *(["row"] if keep_rows else []))
+        ((F.col("place") == 1) & (F.col("order") == best)).alias("kept"), "text_sha256", "text_hash", "order")

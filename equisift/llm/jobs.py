@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from equisift.llm.exact import exact_duplicates
 from equisift.llm.mixing import mixing_plan
 from equisift.llm.packing import pack_documents
+from equisift.llm.quality import quality_report
 from equisift.llm.simhash import simhash_groups
 from equisift.llm.store import read_documents
+from equisift.llm.toxicity import score_toxicity, train
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +31,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each document lies in the packed training sequences."""
     return pack_documents(read_documents(spark, root))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, from a model fitted on the labelled ones."""
+    docs = read_documents(spark, root)
+    return score_toxicity(docs, train(docs, read_documents(spark, root, "labels")))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and verdict for every document."""
+    return quality_report(read_documents(spark, root))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.llm.components import connected_components
+from equisift.llm.selection import keep_best, text_hash
 from equisift.llm.store import materialize
 
 SEED = 42
@@ -182,12 +183,26 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col:
     fingerprint zero and are linked like any other.  Rows with a null id take part; a group
     of nothing else has a null ``component_id``.  Other columns are not read.
     """
-    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle).alias("fp")),
-                         "fingerprints")
+    return _grouped(docs, shingle, max_bits, id_col, text_col).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """The row with the smallest id of each group that :func:`simhash_groups` finds, with all
+    its columns.  Null ids come last."""
+    grouped = _grouped(docs, shingle, max_bits, id_col, text_col)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    return keep_best(docs, grouped.withColumnRenamed("root", "group").withColumn("order", order), id_col, text_col)
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    text = F.col(text_col)
+    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), text_hash(text).alias("text_hash"),
+                                     fingerprint(text, shingle).alias("fp")), "fingerprints")
     least = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(close_fingerprints(prints, max_bits)).toDF("fp", "root")
+    links = materialize(close_fingerprints(prints, max_bits), "links")
+    roots = connected_components(links).toDF("fp", "root")
     rooted = least.join(roots, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    labelled = rooted.join(ids, "root").select("fp", "component_id")
-    return prints.join(labelled, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(rooted.join(ids, "root").select("fp", "root", "component_id"), "fp")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equisift.llm.expressions import let
 from equisift.llm.selection import keep_best, text_hash
 from equisift.llm.store import materialize
 
@@ -40,10 +41,8 @@ def _splitters(rows: DataFrame, key: Column, ranges: int) -> list[str]:
 def _range_of(key: Column, splitters: Column, n: int) -> Column:
     """How many of the sorted splitters are at or below ``key``, by bisection."""
     steps = F.array(*[F.lit(2**i) for i in range(n.bit_length() - 1, -1, -1)])
-    bisect = lambda k: F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(splitters, at + step - 1) <= k, at + step).otherwise(at))
-    # As an element of an array the key is worked out once, not at every step.
-    return F.transform(F.array(key), bisect)[0]
+    return let(key, lambda k: F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(splitters, at + step - 1) <= k, at + step).otherwise(at)))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equisift.llm.exact import exact_duplicates
+from equisift.llm.licenses import scan_licenses
 from equisift.llm.mixing import mixing_plan
 from equisift.llm.packing import pack_documents
 from equisift.llm.quality import quality_report
@@ -42,3 +43,8 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict for every document."""
     return quality_report(read_documents(spark, root))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return scan_licenses(read_documents(spark, root))

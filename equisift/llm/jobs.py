@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equisift.llm.exact import exact_duplicates
 from equisift.llm.licenses import scan_licenses
+from equisift.llm.lines import drop_repeated_lines
 from equisift.llm.mixing import mixing_plan
 from equisift.llm.packing import pack_documents
 from equisift.llm.quality import quality_report
@@ -48,3 +49,8 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return scan_licenses(read_documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that repeat from earlier ones."""
+    return drop_repeated_lines(read_documents(spark, root))

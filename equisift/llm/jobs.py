@@ -13,6 +13,8 @@ from equisift.llm.quality import quality_report
 from equisift.llm.simhash import simhash_groups
 from equisift.llm.store import read_documents
 from equisift.llm.toxicity import score_toxicity, train
+from equisift.llm.warc import archived_pages, capture_history, write_archives
+from equisift.sources.storage import work_path
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +56,10 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that repeat from earlier ones."""
     return drop_repeated_lines(read_documents(spark, root))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    path = work_path(spark, "text", "archives", unique=True)
+    write_archives(read_documents(spark, root, "pages"), path)
+    return archived_pages(capture_history(spark, path))

@@ -69,18 +69,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` finds.
 
-    Every row and column stays; only ``text`` changes, and ``lines_dropped`` counts what
-    went.  Lines are compared as they are.  Null texts stay null; blank lines count as no
+    Every row and column stays; only ``text`` changes, and a last column ``lines_dropped``
+    (in place of any of that name) counts what went.  Lines are compared as they are.  Null texts stay null; blank lines count as no
     words and stay; a text may end up empty.  Rows that repeat both id and text are treated
     alike.
     """
-    drop = materialize(repeated_lines(docs, id_col, text_col, least_words), "repeated_lines").select(
-        F.struct("doc_id", "text_hash", "lines").alias("repeated"))
-    text = docs[text_col]
+    found = materialize(repeated_lines(docs, id_col, text_col, least_words), "repeated_lines")
+    drop = found.select(F.struct("doc_id", "text_hash", "lines").alias("repeated"))
+    text, repeated = docs[text_col], drop["repeated"]
     rest = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated.lines")), lambda i: F.get(lines, i)), "\n"))
-    joined = docs.join(drop, docs[id_col].eqNullSafe(F.col("repeated.doc_id"))
-                       & (text_hash(text) == F.col("repeated.text_hash")), "left")
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated["lines"]), lambda i: F.get(lines, i)), "\n"))
+    joined = docs.join(drop, docs[id_col].eqNullSafe(repeated["doc_id"]) & (text_hash(text) == repeated["text_hash"]), "left")
     return joined.select(
-        *(F.when(F.col("repeated").isNull(), text).otherwise(rest).alias(c) if c == text_col else docs[c] for c in docs.columns),
-        F.coalesce(F.size("repeated.lines"), F.lit(0)).alias("lines_dropped"))
+        *(F.when(repeated.isNull(), text).otherwise(rest).alias(c) if c == text_col else docs[c]
+          for c in docs.columns if c != "lines_dropped"),
+        F.coalesce(F.size(repeated["lines"]), F.lit(0)).alias("lines_dropped"))

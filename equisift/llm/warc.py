@@ -70,7 +70,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """
     seconds = "captured_at" if "captured_at" in pages.columns else "page_id"
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"),
-                        F.col(seconds).cast("long").alias("seconds")).withColumn("digest", _base32_sha1(F.col("payload")))
+                        F.col(seconds).try_cast("long").alias("seconds")).withColumn("digest", _base32_sha1(F.col("payload")))
     sizes = rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"),
                                        F.max(F.octet_length("payload")).alias("bytes"))
     copied = materialize(sizes.where((F.col("n") > 1) & (F.col("bytes") >= least_bytes)).drop("n", "bytes"), "copied")

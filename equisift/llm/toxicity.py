@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equisift.llm.store import materialize
+
 SLOTS = 1 << 20
-STEM_BYTES = 5
+STEMS = (5, 7)
 # Labelled texts that the model learns from, at most.
 TRAINING_TEXTS = 20_000
 TOXIC_FROM = 0.3
@@ -27,10 +29,10 @@ TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range
 
 
 def term_slots(text: str | None) -> np.ndarray:
-    """Hashed terms of a text, each once.  The stem of a long word counts as a term too, so
-    that what is known of a word carries over to its inflected forms."""
+    """Hashed terms of a text, each once.  The first bytes of a long word count as terms too,
+    so that what is known of a word carries over to its inflected forms."""
     terms = set((text or "").encode("utf-8", "surrogatepass").translate(TERM_BYTES).split())
-    terms |= {t[:STEM_BYTES] + b"-" for t in terms if len(t) > STEM_BYTES}
+    terms |= {t[:n] + b"-" for n in STEMS for t in terms if len(t) > n}
     return np.unique(np.fromiter((crc32(t) % SLOTS for t in terms), np.int32, len(terms)))
 
 
@@ -54,21 +56,13 @@ class FactorizationMachine(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum(dtype=np.float64) + pairs, -30, 30))))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_texts: int = 5,
-        least_sigmas: float = 4.0, steps: int = 4000, rate: float = 0.1, decay: float = 1e-4, batch: int = 128,
-        seed: int = 42) -> FactorizationMachine:
-    """Learn from hashed texts and 0/1 labels by AdaGrad on the logistic loss.  Terms in
-    fewer than ``least_texts`` texts are left out, and so are those whose share of toxic
-    texts is within ``least_sigmas`` standard deviations of the usual one: thousands of
-    terms that tell nothing would drown the few that do.  Half of each step's texts are
-    toxic, as a toxic text that is missed costs more than the rare false alarm."""
+def fit(texts: list[np.ndarray], labels: np.ndarray, slots: np.ndarray, factors: int = 4, steps: int = 4000,
+        rate: float = 0.1, decay: float = 1e-4, batch: int = 128, seed: int = 42) -> FactorizationMachine:
+    """Learn the sorted ``slots`` from hashed texts and 0/1 labels, by AdaGrad on the logistic
+    loss.  Half of each step's texts are toxic, as a toxic text that is missed costs more
+    than the rare false alarm."""
     rng = np.random.default_rng(seed)
-    all_terms = np.concatenate(texts) if texts else np.zeros(0, np.int32)
-    slots, at, n = np.unique(all_terms, return_inverse=True, return_counts=True)
     share = np.clip(labels.mean() if labels.size else 0.5, 1e-3, 1 - 1e-3)
-    toxic = np.bincount(at, np.repeat(labels, [t.size for t in texts]), slots.size) if texts else n
-    tells = abs(toxic - share * n) >= least_sigmas * np.sqrt(share * (1 - share) * n)
-    slots = slots[tells & (n >= least_texts)]
     model = FactorizationMachine(slots, 0.0, np.zeros(slots.size), rng.normal(0, 0.01, (slots.size, factors)))
     rows = [model.known(t) for t in texts]
     w, v, bias = model.weights, model.vectors, float(np.log(share / (1 - share)))
@@ -100,10 +94,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def telling_terms(texts: DataFrame, least_texts: int = 5) -> np.ndarray:
+    """Sorted slots of the terms that tell toxic texts from others.
+
+    ``texts`` has ``terms`` and ``label``.  A term must occur in ``least_texts`` texts, and
+    its likelihood ratio must be higher than chance gives the best of as many terms.
+    Thousands of terms that tell nothing would drown the few that do.
+    """
+    share = min(max(texts.agg(F.avg("label")).first()[0] or 0.5, 1e-3), 1 - 1e-3)
+    counts = materialize(texts.select(F.explode("terms").alias("slot"), "label").groupBy("slot").agg(
+        F.count("*").alias("n"), F.sum("label").alias("toxic")), "term_counts")
+    part = lambda k, usual: F.when(k > 0, k * F.ln(k / F.col("n") / usual)).otherwise(0.0)
+    ratio = 2 * (part(F.col("toxic"), share) + part(F.col("n") - F.col("toxic"), 1 - share))
+    chance = 2 * np.log(max(1, counts.count()))
+    told = counts.where((F.col("n") >= least_texts) & (ratio >= float(chance)))
+    return np.array(sorted(r.slot for r in told.select("slot").collect()), np.int32)
+
+
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
     """Fit a model on at most ``most`` labelled texts, chosen by a hash of their id, leaving
-    out held-out ids and null labels.  Of an id with several labels, the highest counts."""
+    out held-out ids and null labels.  Of an id with several labels, the highest counts.
+    Only the terms that tell something leave the cluster."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = known.where(~held_out(F.col("id")) & F.col("id").isNotNull() & F.col("label").isNotNull()).groupBy("id").agg(
         F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(most)
@@ -114,8 +126,15 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, id_col
 
     # ``chosen`` has at most ``most`` narrow rows, so it may be broadcast.
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    found = rows.select("id", terms("text").alias("terms"), "label").toPandas().sort_values("id", kind="stable")
-    return fit([np.asarray(t, np.int32) for t in found["terms"]], found["label"].to_numpy(np.float64))
+    texts = materialize(rows.select("id", terms("text").alias("terms"), "label"), "labelled_terms")
+    slots = telling_terms(texts)
+
+    @F.pandas_udf("array<int>")
+    def telling(some: pd.Series) -> pd.Series:
+        return some.map(lambda t: np.intersect1d(t, slots))
+
+    found = texts.select("id", telling("terms").alias("terms"), "label").toPandas().sort_values("id", kind="stable")
+    return fit([np.asarray(t, np.int32) for t in found["terms"]], found["label"].to_numpy(np.float64), slots)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

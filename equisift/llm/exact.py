@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.llm.expressions import let
-from equisift.llm.selection import keep_best, text_hash
+from equisift.llm.selection import KEY, document_key, keep_best
 from equisift.llm.store import materialize
 
 # The characters that do not count when texts are compared.
@@ -84,7 +84,7 @@ def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .withColumn("n", F.count("*").over(equal))
         .withColumn("spread", at_splitter(F.col("range") - 1) | at_splitter(F.col("range")))
         .withColumn("text_sha256", F.sha2("content", 256))
-        .withColumn("text_hash", text_hash(F.col("text")))
+        .select("*", *document_key(F.col("doc_id"), F.col("text")))
         .drop("text", "content", "range")
     )
     found = materialize(found, "content_sort")
@@ -94,4 +94,4 @@ def _judged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     best, size = F.coalesce("all_first", "first"), F.coalesce("all_n", "n")
     return found.join(F.broadcast(joined), "text_sha256", "left").select(
         "doc_id", best["doc_id"].alias("keep_id"), size.alias("group_size"),
-        ((F.col("place") == 1) & (F.col("order") == best)).alias("kept"), "text_sha256", "text_hash", "order")
+        ((F.col("place") == 1) & (F.col("order") == best)).alias("kept"), "text_sha256", "order", *KEY)

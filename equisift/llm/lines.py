@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.llm.expressions import let
-from equisift.llm.selection import text_hash
+from equisift.llm.selection import KEY, document_key
 from equisift.llm.store import materialize
 from equisift.llm.words import count_words
 
@@ -29,13 +29,13 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> D
     """One row for each line at which a window starts: the document, ``at`` (words before
     it), the numbers of the window's ``lines``, its ``fingerprint``, where that stands
     (``print_at``), and a hash of its whole ``content``."""
-    doc = ["doc_id", "text_hash"]
-    lines = docs.select(F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)).alias("text_hash"),
+    doc = ["doc_id", *KEY]
+    lines = docs.select(F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)),
                         F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
     # A row delivered twice is one document.
     counted = lines.select(*doc, "line", F.xxhash64("text").alias("hash"), count_words(F.col("text")).alias("n")).where(
-        "n > 0").repartition(*doc).dropDuplicates([*doc, "line"])
-    by_doc = Window.partitionBy(*doc)
+        "n > 0").repartition(*KEY).dropDuplicates([*KEY, "line"])
+    by_doc = Window.partitionBy(*KEY)
     placed = counted.withColumn("at", F.sum("n").over(by_doc.orderBy("line")) - F.col("n")).withColumn(
         "words", F.sum("n").over(by_doc))
     # Lines that begin within the next ``least_words`` words hold at least as many together.
@@ -51,17 +51,16 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> D
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_words: int = LEAST_WORDS) -> DataFrame:
     """Lines that belong to a run of at least ``least_words`` words found earlier: one row
-    per document with such lines, as ``doc_id``, ``text_hash`` and their sorted numbers
-    ``lines``.  Earlier means a smaller id, or further up in the same text."""
+    per document with such lines, as its key and their sorted numbers ``lines``.  Earlier means a smaller id, or further up in the same text."""
     windows = materialize(_windows(docs, id_col, text_col, least_words), "windows")
     prints = windows.groupBy("fingerprint").agg(
-        F.min(F.struct("doc_id", "text_hash", "print_at")).alias("a"),
-        F.max(F.struct("doc_id", "text_hash", "print_at")).alias("b")).where("a != b").select("fingerprint")
-    place = F.struct("doc_id", "text_hash", "at")
+        F.min(F.struct("doc_id", *KEY, "print_at")).alias("a"),
+        F.max(F.struct("doc_id", *KEY, "print_at")).alias("b")).where("a != b").select("fingerprint")
+    place = F.struct("doc_id", *KEY, "at")
     met = windows.join(prints, "fingerprint", "left_semi").withColumn("place", place)
     first = met.groupBy("fingerprint", "content").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = met.join(first, ["fingerprint", "content"]).where("place > first")
-    return later.select("doc_id", "text_hash", F.explode("lines").alias("line")).groupBy("doc_id", "text_hash").agg(
+    return later.select(*KEY, F.explode("lines").alias("line")).groupBy(*KEY).agg(
         F.array_sort(F.collect_set("line")).alias("lines"))
 
 
@@ -75,12 +74,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     alike.
     """
     found = materialize(repeated_lines(docs, id_col, text_col, least_words), "repeated_lines")
-    drop = found.select(F.struct("doc_id", "text_hash", "lines").alias("repeated"))
-    text, repeated = docs[text_col], drop["repeated"]
+    whole = docs.select(F.struct(*docs.columns).alias("row"), *document_key(docs[id_col], docs[text_col]))
+    # Texts are joined by a shuffle whether few or many have repeats, so the plan is the
+    # same at every size.
+    joined = whole.join(found.hint("merge"), KEY, "left")
+    text = F.col("row")[text_col]
     rest = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeated["lines"]), lambda i: F.get(lines, i)), "\n"))
-    joined = docs.join(drop, docs[id_col].eqNullSafe(repeated["doc_id"]) & (text_hash(text) == repeated["text_hash"]), "left")
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines")), lambda i: F.get(lines, i)), "\n"))
     return joined.select(
-        *(F.when(repeated.isNull(), text).otherwise(rest).alias(c) if c == text_col else docs[c]
+        *(F.when(F.col("lines").isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col("row")[c].alias(c)
           for c in docs.columns if c != "lines_dropped"),
-        F.coalesce(F.size(repeated["lines"]), F.lit(0)).alias("lines_dropped"))
+        F.coalesce(F.size("lines"), F.lit(0)).alias("lines_dropped"))

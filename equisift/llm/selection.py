@@ -1,4 +1,4 @@
-"""Keeping one row of each group of documents, without moving texts more than once."""
+"""Telling rows of documents apart, and keeping one row of each group."""
 
 from __future__ import annotations
 
@@ -7,26 +7,28 @@ from pyspark.sql import functions as F
 
 from equisift.llm.store import materialize
 
+# What identifies a document: hashes of its id and its text, never null.
+KEY = ["id_hash", "text_hash"]
 
-def text_hash(text: Column) -> Column:
-    return F.xxhash64(text)
+
+def document_key(doc_id: Column, text: Column) -> list[Column]:
+    return [F.xxhash64(doc_id).alias("id_hash"), F.xxhash64(text).alias("text_hash")]
 
 
 def keep_best(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that come first in their group, with all their columns.
 
-    ``rows`` has ``doc_id``, ``text_hash`` and ``group`` for every row of ``docs``, and
-    ``order``, which sorts a group.  Rows that repeat both id and text are one document, of
-    which one row is kept.
+    ``rows`` has the document key, ``group``, and ``order``, which sorts a group, for every
+    row of ``docs``.  Rows that repeat both id and text are one document, of which one row
+    is kept.
     """
-    key = ["doc_id", "text_hash"]
-    first = rows.groupBy("group").agg(F.min(F.struct("order", *key)).alias("first"))
-    same = rows.groupBy("group", *key).agg(F.count("*").alias("n"))
-    judged = same.join(first, F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
-                       & (F.col("first.text_hash") == F.col("text_hash")) & first["group"].eqNullSafe(same["group"]), "left")
-    odd = materialize(judged.select(*key, F.col("first").isNotNull().alias("kept"), "n").where("n > 1 or not kept"), "choices")
-
-    is_in = lambda other: docs[id_col].eqNullSafe(other["doc_id"]) & (text_hash(docs[text_col]) == other["text_hash"])
-    repeated = odd.where("kept")
-    return docs.join(odd, is_in(odd), "left_anti").union(
-        docs.join(repeated, is_in(repeated), "left_semi").dropDuplicates([id_col, text_col]))
+    first = rows.groupBy("group").agg(F.min(F.struct("order", *KEY)).alias("first"))
+    same = rows.groupBy("group", *KEY).agg(F.count("*").alias("n"))
+    judged = same.join(first, "group").withColumn("kept", F.struct(*KEY) == F.struct(*[F.col("first")[k] for k in KEY]))
+    odd = materialize(judged.where("n > 1 or not kept").select(*KEY, "kept"), "choices")
+
+    # Texts move once: both joins read the same shuffle, however few rows are dropped.
+    whole = docs.select(F.struct(*docs.columns).alias("row"), *document_key(docs[id_col], docs[text_col]))
+    single = whole.join(odd.hint("merge"), KEY, "left_anti")
+    repeated = whole.join(odd.where("kept").hint("merge"), KEY, "left_semi").dropDuplicates(KEY)
+    return single.unionByName(repeated).select("row.*")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.llm.components import connected_components
-from equisift.llm.selection import keep_best, text_hash
+from equisift.llm.selection import document_key, keep_best
 from equisift.llm.store import materialize
 
 SEED = 42
@@ -197,9 +197,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, i
 
 
 def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
-    text = F.col(text_col)
-    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), text_hash(text).alias("text_hash"),
-                                     fingerprint(text, shingle).alias("fp")), "fingerprints")
+    doc_id, text = F.col(id_col), F.col(text_col)
+    prints = materialize(docs.select(doc_id.alias("doc_id"), *document_key(doc_id, text), fingerprint(text, shingle).alias("fp")),
+                         "fingerprints")
     least = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
     links = materialize(close_fingerprints(prints, max_bits), "links")
     roots = connected_components(links).toDF("fp", "root")

@@ -1,17 +1,15 @@
-"""Calendar helpers: Friday week labels, fiscal period labels and the look-back window."""
+"""Calendar helpers: Friday week labels, fiscal period labels and naive times as instants."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from equisift.config import as_date
-
 # English month abbreviations, January first, as accepted in fiscal period labels.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_MONTH_YEAR = r"(?U)^([A-Za-z]{3})\s+([0-9]{4})$"
-_YEAR_ONLY = r"^([0-9]{4})$"
+_MONTH_YEAR = r"(?U)^([A-Za-z]{3})\s+([0-9]{4})\z"
+_YEAR_ONLY = r"^([0-9]{4})\z"
 
 
 def friday_week_end(col) -> Column:
@@ -35,8 +33,9 @@ def parse_fiscal_period(col) -> Column:
     return F.coalesce(month_year, year_only)
 
 
-def in_lookback(col, as_of, days: int) -> Column:
-    """``as_of - days <= date < as_of``: the end is exclusive."""
-    c = F.col(col) if isinstance(col, str) else col
-    end = F.lit(as_date(as_of))
-    return (c >= F.date_sub(end, days)) & (c < end)
+def epoch_micros(naive) -> Column:
+    """Microseconds from 1970 to a naive timestamp read as UTC, whatever the session's time
+    zone and its daylight saving."""
+    c = F.col(naive) if isinstance(naive, str) else naive
+    seconds = F.unix_date(F.to_date(c)) * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds.cast("long") * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")

@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equisift.functions.text import non_empty, strip_all, to_symbol
+from equisift.functions.text import non_empty, to_symbol
 
 DELETE = "delete"
 RESTORE_ALL = "restore_all"
 
 
 def normalized_edits(edits: DataFrame, after=None, at=None) -> DataFrame:
-    """Edits with ``after < edited_at <= at``, action lower-cased, symbol normalised."""
+    """Edits with ``after < edited_at <= at``, symbol normalised."""
     e = edits.select(
         "edit_id",
         "edited_at",
-        F.lower(strip_all("action")).alias("action"),
+        "action",
         to_symbol("symbol").alias("symbol"),
     )
     if after is not None:
@@ -36,7 +36,8 @@ def _edit_key():
     return F.struct("edited_at", "edit_id")
 
 
-def _last_restore(e: DataFrame):
+def last_restore(e: DataFrame):
+    """The edit time and id of the latest restore, as one value; null without one."""
     return e.where(F.col("action") == RESTORE_ALL).select(F.max(_edit_key())).scalar()
 
 
@@ -49,7 +50,7 @@ def exclusion_set(edits: DataFrame, at=None) -> DataFrame:
     """(symbol, excluded_at, n_deletes) after applying every edit up to ``at``."""
     e = normalized_edits(edits, at=at)
     return (
-        _deletes_after(e, _last_restore(e))
+        _deletes_after(e, last_restore(e))
         .groupBy("symbol")
         .agg(F.min("edited_at").alias("excluded_at"), F.count(F.lit(1)).cast("long").alias("n_deletes"))
     )
@@ -64,7 +65,7 @@ def update_exclusions(edits: DataFrame, before, at, reset: bool = False, prior:
     if prior is None:
         prior = exclusion_set(edits, at=before)
     batch = normalized_edits(edits, after=before, at=at)
-    restore = _last_restore(batch)
+    restore = last_restore(batch)
     added = _deletes_after(batch, restore).select("symbol")
     kept = prior.select("symbol").where(F.lit(not reset) & restore.isNull())
     return kept.unionByName(added).distinct()

@@ -149,6 +149,11 @@ def factor_model_fits(obs: DataFrame, factor_cols=FACTORS, risk_free: float = 0.
     return fits.select(*FIT_COLUMNS, er.alias("expected_return"), sh.alias("expected_sharpe"))
 
 
+def with_unfitted(fits: DataFrame, tickers: DataFrame) -> DataFrame:
+    """``fits`` plus a row with ``n_obs`` 0 and nulls for each of the ``tickers`` without one."""
+    return tickers.select("ticker").distinct().join(fits, "ticker", "left").withColumn("n_obs", F.coalesce("n_obs", F.lit(0).cast("long")))
+
+
 def sharpe_filter(universe: DataFrame, fits: DataFrame, min_sharpe: float = 1.0) -> DataFrame:
     """Universe stocks whose expected Sharpe is non-null, not NaN and strictly above
     ``min_sharpe``, with a non-null expected return."""

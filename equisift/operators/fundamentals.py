@@ -29,10 +29,6 @@ def fundamentals_scan(annual: DataFrame) -> DataFrame:
     )
 
 
-def with_period(annual: DataFrame) -> DataFrame:
-    return annual.withColumn("period", parse_fiscal_period("year"))
-
-
 def valid_annual_rows(annual: DataFrame) -> DataFrame:
     """Rows usable for growth and margin: not TTM, a parseable label, non-null sales."""
     return (

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import as_date
-from equisift.functions.dates import friday_week_end
+from equisift.functions.dates import epoch_micros, friday_week_end
 from equisift.functions.numbers import clean_double
 
 # Bars delivered this many days after their bar time count as late.
@@ -83,39 +83,34 @@ def daily_table(bars: DataFrame) -> DataFrame:
 
 def daily_from_winners(wins: DataFrame) -> DataFrame:
     """:func:`daily_table` from already reduced deliveries (one row per bar)."""
-    wins = wins.where(usable_close("close"))
-    return wins.groupBy("ticker", "trade_date").agg(
-        F.max_by(F.col("close"), F.col("bar_time")).alias("close"),
-        F.max_by(F.col("adj_close"), F.col("bar_time")).alias("adj_close"),
-        F.sum("volume").alias("volume"),
-        F.count(F.lit(1)).alias("n_bars"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    ).select(
-        "ticker",
-        "trade_date",
-        "close",
-        clean_double(F.col("adj_close")).alias("adj_close"),
-        F.col("volume").cast("long").alias("volume"),
-        F.col("n_bars").cast("long").alias("n_bars"),
-        "last_fetched_at",
-    )
+    return days_from_winners(wins).where("n_bars > 0").drop("unusable")
 
 
-def unusable_bars(bars: DataFrame) -> DataFrame:
-    """Winning deliveries that cannot give a close, with the reason (quarantine)."""
-    return unusable_from_winners(winning_deliveries(bars, tuple(c for c in (*INGEST_COLUMNS, "source") if c in bars.columns)))
+def days_from_winners(wins: DataFrame) -> DataFrame:
+    """Every day with a bar: the columns of :func:`daily_table` (``n_bars`` 0 and nulls on a day
+    without a usable bar), and ``unusable``, the day's other bars with the reason."""
+    good = usable_close("close")
+    only_good = lambda c: F.when(good, F.col(c))
+    latest = lambda c: F.max_by(F.col(c), only_good("bar_time"))
+    bad = F.struct("bar_time", "fetched_at", _unusable_reason().alias("reason"))
+    return wins.groupBy("ticker", "trade_date").agg(
+        latest("close").alias("close"),
+        clean_double(latest("adj_close")).alias("adj_close"),
+        F.sum(only_good("volume")).cast("long").alias("volume"),
+        F.count_if(good).cast("long").alias("n_bars"),
+        F.max(only_good("fetched_at")).alias("last_fetched_at"),
+        F.collect_list(F.when(~good, bad)).alias("unusable"),
+    )
 
 
-def unusable_from_winners(wins: DataFrame) -> DataFrame:
-    """:func:`unusable_bars` from already reduced deliveries (one row per bar)."""
-    reason = F.when(F.col("close").isNull(), F.lit("null_close")).when(F.isnan("close"), F.lit("nan_close"))
-    return wins.where(~usable_close("close")).withColumn("reason", reason)
+def _unusable_reason() -> Column:
+    return F.when(F.col("close").isNull(), F.lit("null_close")).when(F.isnan("close"), F.lit("nan_close"))
 
 
-def lookback_window(daily: DataFrame, as_of, days: int = 3650) -> DataFrame:
-    """Keep daily rows with ``as_of - days <= trade_date < as_of``."""
-    end = F.lit(as_date(as_of))
-    return daily.where((F.col("trade_date") >= F.date_sub(end, int(days))) & (F.col("trade_date") < end))
+def unusable_bars(bars: DataFrame) -> DataFrame:
+    """Winning deliveries that cannot give a close, with the reason (quarantine)."""
+    wins = winning_deliveries(bars)
+    return wins.where(~usable_close("close")).select("ticker", "bar_time", "fetched_at", _unusable_reason().alias("reason"))
 
 
 def min_history(daily: DataFrame, more_than: int = 10) -> DataFrame:
@@ -193,16 +188,6 @@ def weekly_returns(grid: DataFrame, gaps: str = "pad") -> DataFrame:
     return with_returns(grid, gaps).where(F.col("ret").isNotNull()).select("ticker", "week_end", "ret")
 
 
-def return_series(daily: DataFrame, min_closes: int = 10, min_returns: int = 5) -> DataFrame:
-    """Daily closes to (ticker, week_end, close, ret) with the history gates applied:
-    more than ``min_closes`` daily closes and more than ``min_returns`` weekly returns.
-    ``close`` is the week's own close (null in an empty week); returns are padded."""
-    grid = weekly_grid(weekly_close(keep_min_history(daily, min_closes)))
-    rets = with_returns(grid, "pad").where(F.col("ret").isNotNull())
-    n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
-    return rets.withColumn("_n", n).where(F.col("_n") > int(min_returns)).select("ticker", "week_end", "close", "ret")
-
-
 def price_performance(weekly: DataFrame, rows: int = 156) -> DataFrame:
     """Three-year price change per ticker from the unfilled weekly closes.
 
@@ -243,18 +228,12 @@ def price_coverage(universe_positions: DataFrame, daily: DataFrame, size: int =
     )
 
 
-def bar_instant_utc(col="bar_time") -> Column:
-    """A naive bar time read as UTC, as an instant comparable with delivery times."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
-
-
 def price_bar_quality(bars: DataFrame) -> DataFrame:
     """Per-ticker delivery report: repeats, revisions, unusable winning closes and lateness.
 
-    One aggregation per bar: Spark plans the distinct count of delivery times with a
-    map-side step on (ticker, bar_time, fetched_at), so copies collapse before the single
-    shuffle of raw rows on (ticker, bar_time); the per-ticker totals then combine map-side.
+    Spark plans the distinct count of delivery times in two shuffles, by delivery and then
+    by bar.  Both follow a map-side step, so copies collapse before they move; the
+    per-ticker totals combine map-side too.
     """
     per_bar = bars.groupBy("ticker", "bar_time").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -262,7 +241,7 @@ def price_bar_quality(bars: DataFrame) -> DataFrame:
         F.max_by(F.col("close"), F.col("fetched_at")).alias("close"),
         F.min("fetched_at").alias("first_fetch"),
     )
-    late = F.col("first_fetch") > bar_instant_utc("bar_time") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    late = F.unix_micros("first_fetch") > epoch_micros("bar_time") + LATE_AFTER_DAYS * 86_400_000_000
     return per_bar.groupBy("ticker").agg(
         F.sum("rows").cast("long").alias("rows"),
         (F.sum("rows") - F.sum("deliveries")).cast("long").alias("repeats"),

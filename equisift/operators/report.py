@@ -58,10 +58,6 @@ def rank_by_upside(candidates: DataFrame, symbol_col: str = "symbol") -> DataFra
     return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
-def sort_by_upside(candidates: DataFrame, symbol_col: str = "symbol") -> DataFrame:
-    return candidates.orderBy(*_upside_order(symbol_col))
-
-
 def top_undervalued(candidates: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` highest upsides with their rank (a top-k, so at most ``k`` rows)."""
     top = candidates.orderBy(*_upside_order()).limit(int(k))

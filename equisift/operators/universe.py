@@ -38,7 +38,8 @@ class EmptyUniverse(RuntimeError):
 def scan_listing(raw: DataFrame, exchange: str, column_map: dict | None = None) -> DataFrame:
     """Project one raw listing to (exchange, line_no, symbol, isin, name) by column name.
 
-    A column missing from the file reads as ''.  Values are not cleaned here.
+    A column missing from the file reads as '' (a missing position as null), and columns
+    that are not used may be of any kind.  Values are not cleaned here.
     """
     cmap = column_map or STORED_COLUMNS[exchange]
 
@@ -48,7 +49,7 @@ def scan_listing(raw: DataFrame, exchange: str, column_map: dict | None = None)
 
     return raw.select(
         F.lit(exchange).alias("exchange"),
-        F.col("line_no").cast("long").alias("line_no"),
+        (F.col("line_no") if "line_no" in raw.columns else F.lit(None)).cast("long").alias("line_no"),
         pick("symbol").alias("symbol"),
         pick("isin").alias("isin"),
         pick("name").alias("name"),

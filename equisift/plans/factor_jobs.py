@@ -30,28 +30,31 @@ def factor_scan(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) ->
 
 def align_factors(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     factors = FX.factor_window(I.table(spark, root, "factor_returns"), cfg.as_of, cfg.lookback_days)
-    return FX.align_factors(_series(spark, root, cfg), factors, cfg.risk_free, cfg.periods_per_year, cfg.factors)
+    return FX.align_factors(_series(spark, root, cfg), factors, cfg.risk_free, cfg.periods_per_year)
 
 
 def factor_betas(spark: SparkSession, root: str, factors=FACTORS, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    obs = align_factors(spark, root, cfg.with_(factors=tuple(factors)))
-    return FX.factor_betas(obs, list(factors)).select(*FX.FIT_COLUMNS)
+    """Betas on the listed ``factors``, over the weeks in which all six are known."""
+    return FX.factor_betas(align_factors(spark, root, cfg), list(factors)).select(*FX.FIT_COLUMNS)
 
 
 def factor_model_fits(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Fits of the screen's stage: written once per run, with the factor set recorded
-    (stored factors, or the fallback market factor when none exist)."""
+    (stored factors, or the fallback market factor when none exist).  A ticker with returns
+    but no week of factors has ``n_obs`` 0."""
     from equisift.plans.screen import ScreenRun
 
     return ScreenRun(spark, root, cfg).fits().select(*FX.FIT_COLUMNS, "expected_return", "expected_sharpe")
 
 
 def expected_return(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return factor_model_fits(spark, root, cfg).select("ticker", "expected_return")
+    """One row per ticker with at least one week of factors."""
+    return factor_model_fits(spark, root, cfg).where("n_obs > 0").select("ticker", "expected_return")
 
 
 def expected_sharpe(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return factor_model_fits(spark, root, cfg).select("ticker", "expected_sharpe")
+    """One row per ticker with at least one week of factors."""
+    return factor_model_fits(spark, root, cfg).where("n_obs > 0").select("ticker", "expected_sharpe")
 
 
 def sharpe_filter(spark: SparkSession, root: str, min_sharpe: float = 1.0, cfg: ScreenConfig = DEFAULT) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, ScreenConfig
-from equisift.functions.sizing import broadcast_if_small
 from equisift.operators import prices as P
 from equisift.operators import universe as U
 from equisift.sources.tables import read_table
@@ -28,14 +27,14 @@ def universe(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, compan
 
 def daily_closes(spark: SparkSession, root: str, cfg: ScreenConfig | None = DEFAULT, tickers: DataFrame | None = None) -> DataFrame:
     """Daily closes, restricted to the look-back when ``cfg`` is given and to ``tickers``
-    (a one-column DataFrame) when given.  The ticker restriction is a semi join placed on
-    the raw bars, before the shuffle, with the ticker list broadcast after a size check."""
+    (with a column ``ticker``) when given.  The restriction is written on the daily closes:
+    raw bars are then never shuffled by ticker, where one may hold a tenth of them.  When
+    the list is small enough to broadcast, Spark itself moves it below the day's aggregate."""
     bars = table(spark, root, "price_bars")
     if cfg is not None:
         bars = P.bar_window(bars, cfg.as_of, cfg.lookback_days)
-    if tickers is not None:
-        bars = bars.join(broadcast_if_small(tickers.select("ticker").distinct()), "ticker", "left_semi")
-    return P.daily_closes(bars)
+    daily = P.daily_closes(bars)
+    return daily if tickers is None else daily.join(tickers.select("ticker"), "ticker", "left_semi")
 
 
 def universe_daily(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, uni: DataFrame | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None)
 
 def quarantined_bars(spark: SparkSession, root: str) -> DataFrame:
     """Winning deliveries that cannot give a close, with the reason."""
-    return P.unusable_bars(_bars(spark, root)).select("ticker", "bar_time", "fetched_at", "reason")
+    return P.unusable_bars(_bars(spark, root))
 
 
 def daily_closes(spark: SparkSession, root: str) -> DataFrame:

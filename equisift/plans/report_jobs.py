@@ -69,14 +69,12 @@ def read_snapshot(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -
 
 
 def exclusion_list_maintenance(spark: SparkSession, root: str, at=None, store: str | None = None) -> DataFrame:
-    """Fold the edit log (edits up to ``at``, no limit by default) into the stored
-    exclusion set at ``store`` (a fresh folder by default) and return the set."""
-    edits = I.table(spark, root, "exclusion_edits")
-    if at is not None:
-        edits = edits.where(F.col("edited_at") <= F.lit(at).cast("timestamp"))
+    """Apply the edit log to the exclusion store at ``store`` (a fresh folder by default) and
+    return the set, as of the edit time ``at`` if given.  Edits that the store has already
+    are passed over."""
     s = ExclusionStore(spark, store or work_path(spark, "exclusions", unique=True))
-    s.ingest(edits)
-    return s.exclusions()
+    s.ingest(I.table(spark, root, "exclusion_edits"))
+    return s.exclusions(at)
 
 
 def default_split_time(edits: DataFrame):

@@ -3,7 +3,8 @@
 Stages are written as Parquet under the run folder (inside the session's checkpoint folder
 by default).  Reading a finished stage back cuts the lineage, so a lost executor only
 recomputes the stage in flight, and a rerun with the same ``run_dir`` skips every stage
-whose ``_SUCCESS`` marker exists.
+whose ``_SUCCESS`` marker exists.  The folder belongs to one state of the input files and one
+set of parameters: when a table changes, the next screen starts afresh.
 
     universe ─┐
               ├─ daily closes (look-back, universe only) ─ weekly grid + returns ─ fits ─┐
@@ -28,17 +29,26 @@ from equisift.operators import universe as U
 from equisift.operators import valuation as V
 from equisift.plans import inputs as I
 from equisift.sources import snapshot as SN
-from equisift.sources.storage import is_complete, work_path
+from equisift.sources.storage import files_mark, is_complete, work_path
+from equisift.sources.tables import table_path
 
 FUNNEL_STAGES = ["nse_rows", "bse_rows", "available_companies", "universe", "priced", "high_sharpe", "undervalued"]
 SCREEN_COLUMNS = SN.CANDIDATE_COLUMNS + ["ord"]
 
 
-def default_run_dir(spark: SparkSession, root: str, cfg: ScreenConfig) -> str:
-    """A run folder keyed by the inputs, the parameters and the Spark application, so
-    repeated views in one application share one screen."""
-    key = hashlib.sha1(f"{root}|{cfg!r}|{spark.sparkContext.applicationId}".encode()).hexdigest()[:16]
-    return work_path(spark, "screen", key)
+INPUTS = ["nse_listings", "bse_listings", "companies", "price_bars", "factor_returns", "valuation_inputs", "key_metrics",
+          "annual_profit_loss"]
+
+
+class OtherInputs(RuntimeError):
+    """A run folder holds stages of other input files or parameters."""
+
+
+def run_key(spark: SparkSession, root: str, cfg: ScreenConfig) -> str:
+    """Names a screen by the state of its input files and its parameters, so that views of
+    one screen share it and a changed table or parameter gives another."""
+    mark = files_mark(spark, [table_path(root, name) for name in INPUTS])
+    return hashlib.sha1(f"{mark}|{cfg!r}".encode()).hexdigest()[:16]
 
 
 class ScreenRun:
@@ -53,8 +63,13 @@ class ScreenRun:
         self.root = root
         self.cfg = cfg
         overridden = companies is not None or listings is not None
+        key = run_key(spark, root, cfg)
         # Replaced inputs never share the default folder of the stored tables.
-        self.run_dir = run_dir or (work_path(spark, "screen", unique=True) if overridden else default_run_dir(spark, root, cfg))
+        self.run_dir = run_dir or (work_path(spark, "screen", unique=True) if overridden else work_path(spark, "screen", key))
+        if run_dir:
+            made_from = self.stage("inputs", lambda: spark.createDataFrame([(key,)], "key string")).first()[0]
+            if made_from != key:
+                raise OtherInputs(f"{run_dir} holds stages of other input files or parameters")
         self._companies = companies
         self._listings = listings
 
@@ -115,9 +130,10 @@ class ScreenRun:
     def fits(self) -> DataFrame:
         def build():
             used = list(self.cfg.factors) if self.factor_set() == "stored" else ["mkt_rf"]
-            obs = FX.align_factors(self.series(), self.factors(), self.cfg.risk_free, self.cfg.periods_per_year, used)
+            known = FACTORS if self.factor_set() == "stored" else used
+            obs = FX.align_factors(self.series(), self.factors(), self.cfg.risk_free, self.cfg.periods_per_year, known)
             fits = FX.factor_model_fits(obs, used, self.cfg.risk_free, self.cfg.periods_per_year)
-            return fits.withColumn("factor_set", F.lit(self.factor_set()))
+            return FX.with_unfitted(fits, self.series()).withColumn("factor_set", F.lit(self.factor_set()))
 
         return self.stage("fits", build)
 

@@ -335,7 +335,9 @@ FACTOR_BETAS_SQL = _with(_FITS_CTES) + (
     "SELECT ticker, n_obs, alpha, " + ", ".join(f"b_{x} AS beta_{x}" for x in _SIX) + " FROM scored"
 )
 FACTOR_MODEL_FITS_SQL = _with(_FITS_CTES) + (
-    "SELECT ticker, n_obs, alpha, " + ", ".join(f"b_{x} AS beta_{x}" for x in _SIX) + ", expected_return, expected_sharpe FROM scored"
+    "SELECT ticker, n_obs, alpha, " + ", ".join(f"b_{x} AS beta_{x}" for x in _SIX) + """, expected_return, expected_sharpe FROM scored
+UNION ALL
+SELECT DISTINCT ticker, 0, """ + ", ".join(["CAST(NULL AS DOUBLE)"] * 9) + """ FROM series WHERE ticker NOT IN (SELECT ticker FROM scored)"""
 )
 EXPECTED_RETURN_SQL = _with(_FITS_CTES) + "SELECT ticker, expected_return FROM scored"
 EXPECTED_SHARPE_SQL = _with(_FITS_CTES) + "SELECT ticker, expected_sharpe FROM scored"

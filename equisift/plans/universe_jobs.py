@@ -8,10 +8,12 @@ from equisift.config import DEFAULT, ScreenConfig
 from equisift.operators import universe as U
 from equisift.plans.inputs import listings, table
 from equisift.sources.storage import work_path
+from equisift.sources.tables import table_path
 
 
 def _raw(spark, root):
-    return U.listing_scan(table(spark, root, "nse_listings"), table(spark, root, "bse_listings"))
+    """Both lists as they are.  Exchanges add and drop columns, so no schema is demanded."""
+    return U.listing_scan(*(spark.read.parquet(table_path(root, name)) for name in ("nse_listings", "bse_listings")))
 
 
 def listing_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -1,21 +1,25 @@
-"""Price-bar deliveries to daily and weekly close tables, upserted per month partition.
+"""Price-bar deliveries to daily and weekly close tables, upserted in small parts.
 
-Layout under the store folder:
+A part holds one year of the tickers that fall into one of a fixed number of buckets.  Under
+the store folder:
 
-* ``bars``       append-only log of deliveries, partitioned by the bar's month;
-* ``daily``      daily closes, partitioned by ``trade_month``;
-* ``weekly``     Friday closes, partitioned by the month of ``week_end``;
-* ``quarantine`` winning deliveries without a usable close, with the reason.
+* ``bars``    the winning deliveries of every batch, one folder per batch, by part;
+* ``days``    each ticker's days, by part: the day's close and its unusable bars;
+* ``weekly``  Friday closes, by part.
 
-A batch is appended to the log, then only the months it touches are rebuilt from the log
-(partition pruning keeps that read to those months) and written with dynamic partition
-overwrite.  Repeated deliveries in the log are harmless because the reduction picks the
-latest delivery of each bar, so a replayed batch changes nothing.
+A batch is reduced to its winners and added to ``bars``.  Then only the parts it touches are
+rebuilt, so one late bar rewrites one bucket of one year.  ``bars`` is never rewritten, and a
+batch that runs again replaces its own folder, so a stopped or repeated batch neither loses
+nor repeats anything.  A day keeps its row when a correction leaves it without a close, and a
+week likewise, so rebuilt parts always replace what they held before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.functions.dates import friday_week_end
@@ -23,101 +27,76 @@ from equisift.operators import prices as P
 from equisift.sources.storage import path_exists
 from equisift.sources.tables import SCHEMAS
 
-BAR_COLUMNS = ["ticker", "bar_time", "close", "adj_close", "volume", "source", "fetched_at"]
-
-
-def _month(col):
-    return F.date_format(col, "yyyy-MM")
+BUCKETS = 8
+WINNERS = ("ticker string, trade_date date, bar_time timestamp_ntz, fetched_at timestamp, close double, adj_close double, "
+           "volume bigint, batch string, part string")
+DAILY_COLUMNS = ["ticker", "trade_date", "close", "adj_close", "volume", "n_bars", "last_fetched_at"]
 
 
 class PriceBarStore:
-    def __init__(self, spark: SparkSession, path: str, weekly: bool = True):
-        """``weekly=False`` maintains only the log, the daily table and the quarantine."""
+    def __init__(self, spark: SparkSession, path: str, weekly: bool = True, buckets: int = BUCKETS):
+        """``weekly=False`` keeps no weekly table.  ``buckets`` is fixed when a store is first
+        written: more of them make late bars cheaper and full loads dearer."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keep_weekly = weekly
+        self.buckets = buckets
 
     def _p(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _read(self, name: str) -> DataFrame | None:
-        p = self._p(name)
-        return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
-
-    def _overwrite(self, df: DataFrame, name: str, part: str) -> None:
-        # Rebalance on the partition column: adaptive execution merges small months into
-        # one file each and splits a large month over several tasks and files.
-        (
-            df.hint("rebalance", F.col(part)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self._p(name))
-        )
-
-    def ingest(self, bars: DataFrame) -> None:
-        """Upsert a batch of deliveries."""
-        # The batch is read twice (log append, touched months): keep it for the upsert.
-        staged = bars.select(*BAR_COLUMNS).withColumn("bar_month", _month(F.to_date("bar_time"))).persist()
-        try:
-            staged.hint("rebalance", F.col("bar_month")).write.mode("append").partitionBy("bar_month").parquet(self._p("bars"))
-            # The touched months form a short calendar list; it prunes the log read below.
-            months = sorted(r[0] for r in staged.select("bar_month").distinct().collect())
-        finally:
-            staged.unpersist()
-        if not months:
+    def _part(self, date) -> Column:
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(self.buckets))
+        return F.concat_ws("_", F.year(date), bucket).alias("part")
+
+    def _replace(self, df: DataFrame, name: str) -> None:
+        # Rebalancing merges small parts into one file each and splits large ones.
+        df.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "part").parquet(self._p(name))
+
+    def ingest(self, bars: DataFrame, batch: str | None = None) -> None:
+        """Upsert a batch of deliveries.  A batch that may run again needs a name of its own."""
+        added = f"{self._p('bars')}/batch={batch or uuid.uuid4().hex}"
+        winners = P.winning_deliveries(bars, P.INGEST_COLUMNS).select("*", self._part("trade_date"))
+        winners.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(added)
+        # At most the buckets times the years that the batch spans.
+        parts = sorted(r.part for r in self.spark.read.schema(WINNERS).parquet(added).select("part").distinct().collect())
+        if not parts:
             return
-        log = self.spark.read.parquet(self._p("bars")).where(F.col("bar_month").isin(months))
-        # One reduction of the touched months feeds both the daily table and the quarantine.
-        wins = P.winning_deliveries(log, (*P.INGEST_COLUMNS, "source")).persist()
-        try:
-            daily = P.daily_from_winners(wins).withColumn("trade_month", _month("trade_date"))
-            self._overwrite(daily, "daily", "trade_month")
-            quarantine = P.unusable_from_winners(wins).withColumn("trade_month", _month("trade_date"))
-            self._overwrite(quarantine, "quarantine", "trade_month")
-        finally:
-            wins.unpersist()
+        stored = self.spark.read.schema(WINNERS).parquet(self._p("bars")).where(F.col("part").isin(parts))
+        days = P.days_from_winners(P.winning_deliveries(stored, P.INGEST_COLUMNS))
+        self._replace(days.select("*", self._part("trade_date")), "days")
         if self.keep_weekly:
-            self._refresh_weekly(months)
-
-    def _refresh_weekly(self, months: list) -> None:
-        """Rebuild the weeks whose Friday falls in a touched month or just after it."""
-        daily = self._read("daily")
-        if daily is None:
-            return
-        touched = daily.where(F.col("trade_month").isin(months)).select(
-            _month(friday_week_end("trade_date")).alias("week_month")
-        )
-        week_months = sorted(r[0] for r in touched.distinct().collect())
-        if not week_months:
-            return
-        # A week ending in month m starts at most six days earlier, in m or the month before.
-        near = set(week_months)
-        for m in week_months:
-            y, mo = int(m[:4]), int(m[5:])
-            near.add(f"{y - 1 if mo == 1 else y:04d}-{12 if mo == 1 else mo - 1:02d}")
-        src = daily.where(F.col("trade_month").isin(sorted(near))).select("ticker", "trade_date", "close")
-        weekly = P.weekly_close(src).withColumn("week_month", _month("week_end"))
-        self._overwrite(weekly.where(F.col("week_month").isin(week_months)), "weekly", "week_month")
+            self._refresh_weekly(parts)
+
+    def _refresh_weekly(self, parts: list) -> None:
+        """Rebuild the weeks of the touched parts.  The days before New Year may belong to a
+        week that ends in the next year, so that year's part is rebuilt too."""
+        split = [(int(year), bucket) for year, bucket in (p.split("_") for p in parts)]
+        name = lambda years: sorted({f"{y + more}_{b}" for y, b in split for more in years})
+        days = self.spark.read.parquet(self._p("days")).where(F.col("part").isin(name((-1, 0, 1))))
+        weeks = days.groupBy("ticker", friday_week_end("trade_date").alias("week_end")).agg(
+            F.max_by(F.col("close"), F.when(F.col("n_bars") > 0, F.col("trade_date"))).alias("close"))
+        self._replace(weeks.select("*", self._part("week_end")).where(F.col("part").isin(name((0, 1)))), "weekly")
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        path = self._p(name)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def _days(self) -> DataFrame:
+        return self._read("days", "ticker string, trade_date date, close double, adj_close double, volume bigint, n_bars bigint, "
+                          "last_fetched_at timestamp, unusable array<struct<bar_time: timestamp_ntz, fetched_at: timestamp, reason: string>>")
 
     def daily(self) -> DataFrame:
-        d = self._read("daily")
-        if d is None:
-            return self.spark.createDataFrame(
-                [], "ticker string, trade_date date, close double, adj_close double, volume bigint, n_bars bigint, last_fetched_at timestamp"
-            )
-        return d.select("ticker", "trade_date", "close", "adj_close", "volume", "n_bars", "last_fetched_at")
+        return self._days().where("n_bars > 0").select(*DAILY_COLUMNS)
 
     def weekly(self) -> DataFrame:
-        w = self._read("weekly")
-        if w is None:
-            return self.spark.createDataFrame([], "ticker string, week_end date, close double")
-        return w.select("ticker", "week_end", "close")
+        weeks = self._read("weekly", "ticker string, week_end date, close double")
+        return weeks.where("close IS NOT NULL").select("ticker", "week_end", "close")
 
     def quarantine(self) -> DataFrame:
-        q = self._read("quarantine")
-        if q is None:
-            return self.spark.createDataFrame([], "ticker string, bar_time timestamp_ntz, reason string")
-        return q.drop("trade_month")
+        """Winning deliveries without a usable close: ticker, bar_time, fetched_at, reason."""
+        return self._days().select("ticker", F.inline("unusable"))
 
 
 def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str,
@@ -130,8 +109,10 @@ def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpo
     ``(store, query)`` is returned."""
     store = PriceBarStore(spark, store_path, weekly=weekly)
     stream = spark.readStream.schema(SCHEMAS["price_bars"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    # Batches count from zero in each checkpoint, so its name is part of theirs.
+    name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: store.ingest(df))
+        stream.writeStream.foreachBatch(lambda df, batch_id: store.ingest(df, f"{name}-{batch_id}"))
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True}))
         .start()

@@ -1,9 +1,12 @@
 """Report edits to the stored exclusion set.
 
-The edit log is append-only; the set is re-derived from it after every batch by
-:func:`equisift.operators.exclusions.exclusion_set`, which orders edits by edit time, so an
-edit logged late still lands in its place.  Edits are deduplicated by ``edit_id`` when the
-log is read, so a replayed batch is harmless.
+The set follows from the latest restore and the deletes after it, so only those are kept as
+the store's state, and a batch costs no more than itself and the state.  Edits are ordered by
+edit time, never by arrival, so an edit logged late still lands in its place, and they are
+told apart by ``edit_id``, so an edit that arrives again changes nothing.
+
+All edits are also kept in a log, by period of edit time, from which the set at any earlier
+time can be told.  Each edit is in it once.
 """
 
 from __future__ import annotations
@@ -11,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisift.operators.exclusions import exclusion_set
-from equisift.sources.storage import path_exists
+from equisift.operators.exclusions import exclusion_set, last_restore
+from equisift.sources.storage import completed_at, path_exists
 from equisift.sources.tables import SCHEMAS
 
 EDIT_COLUMNS = [f.name for f in SCHEMAS["exclusion_edits"].fields]
+PERIOD_SECONDS = 30 * 86_400
 
 
 class ExclusionStore:
@@ -24,22 +28,36 @@ class ExclusionStore:
         self.path = path.rstrip("/")
 
     def log(self) -> DataFrame:
-        p = f"{self.path}/edits"
-        if not path_exists(self.spark, p):
-            return self.spark.createDataFrame([], SCHEMAS["exclusion_edits"])
-        raw = self.spark.read.parquet(p)
-        # Copies of one edit share every field, so any one of them stands for the edit.
-        return raw.groupBy("edit_id").agg(*[F.any_value(c).alias(c) for c in EDIT_COLUMNS if c != "edit_id"])
+        """Every edit so far, once."""
+        return self._read(f"{self.path}/edits").select(*EDIT_COLUMNS)
+
+    def _read(self, path: str) -> DataFrame:
+        if path_exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], SCHEMAS["exclusion_edits"]).withColumn("period", F.lit(0).cast("long"))
+
+    def _slots(self) -> list[str]:
+        """The two folders that take turns in holding the state, the current one first."""
+        slots = [f"{self.path}/state/{s}" for s in ("a", "b")]
+        return sorted(slots, key=lambda p: completed_at(self.spark, p), reverse=True)
 
     def ingest(self, edits: DataFrame) -> None:
-        edits.select(*EDIT_COLUMNS).write.mode("append").parquet(f"{self.path}/edits")
-        exclusion_set(self.log()).write.mode("overwrite").parquet(f"{self.path}/exclusions")
-
-    def exclusions(self) -> DataFrame:
-        p = f"{self.path}/exclusions"
-        if not path_exists(self.spark, p):
-            return self.spark.createDataFrame([], "symbol string, excluded_at timestamp, n_deletes bigint")
-        return self.spark.read.parquet(p)
+        period = F.floor(F.unix_seconds("edited_at") / PERIOD_SECONDS).alias("period")
+        batch = edits.select(*EDIT_COLUMNS, period).dropDuplicates(["edit_id"])
+        # A few calendar periods; they limit how much of the log is looked up.
+        periods = [r.period for r in batch.select("period").distinct().collect()]
+        known = self._read(f"{self.path}/edits").where(F.col("period").isin(periods)).select("edit_id")
+        batch.join(known, "edit_id", "left_anti").write.mode("append").partitionBy("period").parquet(f"{self.path}/edits")
+
+        now, other = self._slots()
+        merged = self._read(now).select(*EDIT_COLUMNS).unionByName(batch.select(*EDIT_COLUMNS)).dropDuplicates(["edit_id"])
+        restore = last_restore(merged)
+        matters = merged.where(restore.isNull() | (F.struct("edited_at", "edit_id") >= restore))
+        matters.write.mode("overwrite").parquet(other)
+
+    def exclusions(self, at=None) -> DataFrame:
+        """The exclusion set now, or as of the edit time ``at``."""
+        return exclusion_set(self._read(self._slots()[0])) if at is None else exclusion_set(self.log(), at)
 
 
 def stream_exclusion_edits(spark: SparkSession, source: str, store_path: str, checkpoint: str,

@@ -1,12 +1,14 @@
 """Streams and upserts: several batches in any order, and restarts, equal one batch load."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from equisift.operators import exclusions as EX
 from equisift.operators import prices as P
 from equisift.sources.storage import work_path
-from equisift.sources.tables import read_table
+from equisift.sources.tables import SCHEMAS, read_table
 from equisift.streaming import ExclusionStore, PriceBarStore, stream_exclusion_edits, stream_price_bars
 
 
@@ -43,6 +45,60 @@ def test_bar_stream_restarts_without_loss_or_double_counting(spark):
     assert s.quarantine().count() == P.unusable_bars(bars).count()
 
 
+BAR = "ticker string, bar_time timestamp_ntz, close double, adj_close double, volume bigint, fetched_at timestamp"
+
+
+def _bar(day, fetched, close, ticker="A.NS"):
+    return (ticker, dt.datetime.fromisoformat(day), close, close, 1, dt.datetime(2030, 1, fetched))
+
+
+def test_corrections_that_empty_a_day_week_or_month(spark):
+    nan = float("nan")
+    first = [_bar("2020-12-31", 1, 5.0), _bar("2021-03-01", 1, 7.0), _bar("2021-03-02", 1, 8.0), _bar("2021-06-01", 1, nan),
+             _bar("2021-03-01", 1, 9.0, "B.NS")]
+    # The week around New Year, a day, and then its whole month lose their closes; one bar is repaired.
+    second = [_bar("2020-12-31", 2, None), _bar("2021-03-02", 2, nan), _bar("2021-06-01", 2, 6.0)]
+    third = [_bar("2021-03-01", 3, None)]
+    bars = lambda rows: spark.createDataFrame(rows, BAR)
+    store = PriceBarStore(spark, work_path(spark, "test_empty", unique=True))
+    for done, batch in ((first, first), (first + second, second), (first + second + third, third)):
+        store.ingest(bars(batch))
+        whole = bars(done)
+        assert_same_rows(store.daily().collect(), P.daily_table(whole).collect())
+        assert_same_rows(store.weekly().collect(), P.weekly_close(P.daily_closes(whole)).collect())
+        assert_same_rows(store.quarantine().collect(), P.unusable_bars(whole).collect())
+
+
+def test_a_late_bar_rewrites_only_its_part(spark):
+    store = PriceBarStore(spark, work_path(spark, "test_parts", unique=True))
+    rows = [_bar(f"{year}-05-04", 1, 5.0, f"T{i}.NS") for year in (2020, 2021) for i in range(40)]
+    store.ingest(spark.createDataFrame(rows, BAR))
+    files = lambda: {r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{store.path}/days").select("path").collect()}
+    before = files()
+    store.ingest(spark.createDataFrame([_bar("2021-05-05", 2, 6.0, "T3.NS")], BAR))
+    assert len({path.rsplit("/", 2)[1] for path in before - files()}) == 1
+
+
+def test_exclusion_store_applies_each_edit_once(spark):
+    at = lambda d: dt.datetime(2024, 1, d)
+    row = lambda i, action, symbol, d: (i, "s", action, symbol, at(d), at(d))
+    schema = SCHEMAS["exclusion_edits"]
+    edits = [row(1, "delete", " a ", 1), row(2, "restore_all", None, 3), row(3, "delete", "B", 5), row(4, "delete", "b", 6),
+             row(5, " Delete ", "C", 7), row(6, "delete", None, 8)]
+    store = ExclusionStore(spark, work_path(spark, "test_edits", unique=True))
+    named = lambda df: {(r.symbol, r.n_deletes) for r in df.collect()}
+    for _ in range(2):
+        store.ingest(spark.createDataFrame(edits, schema))
+        assert store.log().count() == 6
+        assert named(store.exclusions()) == {("B", 2)}
+    assert named(store.exclusions(at(2))) == {("A", 1)} and named(store.exclusions(at(5))) == {("B", 1)}
+    # Logged late: one before the restore, one after it, and then a restore between the deletes.
+    store.ingest(spark.createDataFrame([row(7, "delete", "OLD", 2), row(8, "delete", "D", 4)], schema))
+    assert named(store.exclusions()) == {("B", 2), ("D", 1)}
+    store.ingest(spark.createDataFrame([row(9, "restore_all", None, 5)], schema))
+    assert named(store.exclusions()) == {("B", 1)}
+
+
 def test_exclusion_stream_equals_fold(spark):
     edits = read_table(spark, data_dir("sf0.1"), "exclusion_edits")
     base = work_path(spark, "test_edit_stream", unique=True)

@@ -1,6 +1,7 @@
 """Command line: run the monthly screen, backfill its history or print the report.
 
     python -m equisift screen   --root /data/tables [--as-of 2027-01-01] [--run-dir DIR]
+                                [--nse-csv FILE --bse-csv FILE] [--database jdbc:... --database-option user=...]
     python -m equisift backfill --root /data/tables [--first 2020-01-01] [--last 2027-01-01] [--out DIR]
     python -m equisift report   --root /data/tables [--sector All]
 
@@ -28,6 +29,10 @@ def main(argv=None) -> int:
         p.add_argument("--min-sharpe", type=float, default=DEFAULT.min_sharpe)
         if name == "screen":
             p.add_argument("--run-dir", help="stage folder; reuse it to resume a stopped run")
+            p.add_argument("--nse-csv", help="the NSE list as published, in place of the stored one (with --bse-csv)")
+            p.add_argument("--bse-csv", help="the BSE list as published")
+            p.add_argument("--database", help="connection URL of the company database, in place of the stored company tables")
+            p.add_argument("--database-option", action="append", default=[], metavar="NAME=VALUE", help="driver, user, ...")
         if name == "backfill":
             p.add_argument("--first", help="first run date (default: first month with bars)")
             p.add_argument("--last", help="last run date (default: --as-of)")
@@ -40,10 +45,16 @@ def main(argv=None) -> int:
 
     if args.command == "screen":
         from equisift.plans.screen import ScreenRun
-        from equisift.plans.report_jobs import run_timestamp
+        from equisift.operators.universe import published_listings
+        from equisift.sources.tables import Database
 
-        run = ScreenRun(spark, args.root, cfg, args.run_dir)
-        run.run(run_timestamp(cfg))
+        if bool(args.nse_csv) != bool(args.bse_csv):
+            parser.error("--nse-csv and --bse-csv go together")
+        listings = published_listings(spark, args.nse_csv, args.bse_csv) if args.nse_csv else None
+        options = dict(option.split("=", 1) for option in args.database_option)
+        database = Database(args.database, options) if args.database else None
+        run = ScreenRun(spark, args.root, cfg, args.run_dir, listings=listings, database=database)
+        run.run()
         funnel = {r.stage: r.n for r in run.funnel().collect()}
         print(json.dumps({"run_dir": run.run_dir, "snapshot": run.snapshot(), "funnel": funnel}))
     elif args.command == "backfill":

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 
 def with_position(
-    df: DataFrame, key, name: str = "pos", order: list | None = None, buckets: int = 64
+    df: DataFrame, key, name: str = "pos", order: list | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
     ``key`` is a numeric column that never decreases along ``order`` (rows whose key is
     null come last); ``order`` defaults to ``key`` and must make the order total.
+    ``buckets`` defaults to the session's shuffle partitions, 64 at least.
     """
     k = F.col(key) if isinstance(key, str) else key
+    buckets = buckets or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order = order or [k]
     probs = [i / buckets for i in range(1, buckets)]
     keyed = df.withColumn("_key", k.cast("double"))

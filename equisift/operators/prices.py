@@ -266,6 +266,24 @@ def approx_active_tickers(bars: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
+def exchange_price_gaps(listings: DataFrame, daily: DataFrame, limit_pct: float = 5.0) -> DataFrame:
+    """How far the two exchanges' closes of one ISIN lie apart, in percent of the NSE close.
+
+    One row per NSE and BSE listing with the same ISIN and a day on which both have a
+    positive close.  A wrong ISIN shows as a large median, a faulty series as many
+    ``days_apart``, the days above ``limit_pct``.
+    """
+    of = lambda exchange, name: listings.where(F.col("exchange") == exchange).select("isin", F.col("ticker").alias(name))
+    pairs = of("NSE", "nse_ticker").join(of("BSE", "bse_ticker"), "isin")
+    closes = lambda name: daily.where("close > 0").select(F.col("ticker").alias(f"{name}_ticker"), "trade_date", F.col("close").alias(name))
+    days = closes("nse").join(pairs, "nse_ticker").join(closes("bse"), ["bse_ticker", "trade_date"])
+    gap = F.col("gap")
+    return days.withColumn("gap", 100 * F.abs(F.col("bse") / F.col("nse") - 1)).groupBy("isin", "nse_ticker", "bse_ticker").agg(
+        F.count("*").alias("common_days"), F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"),
+        # At most one gap per trading day of the pair.
+        F.median(gap).alias("median_gap_pct"), F.max(gap).alias("max_gap_pct"), F.count_if(gap > float(limit_pct)).alias("days_apart"))
+
+
 def unpivot_prices(wide: DataFrame, date_col: str = "trade_date") -> DataFrame:
     """A wide date-by-ticker close matrix back to long (ticker, trade_date, close) rows;
     null cells give no rows."""

@@ -59,21 +59,28 @@ def scan_listing(raw: DataFrame, exchange: str, column_map: dict | None = None)
 def read_listing_csv(spark, path: str, exchange: str, headers: dict | None = None) -> DataFrame:
     """Read a published listing file by header name, every field as text.
 
-    Columns are found by name, never by position, and the file order becomes ``line_no``
-    (monotonically increasing within and across the file's splits, assigned at the scan
-    before any shuffle).  A header missing from the file reads as ''; a missing file gives
-    no rows.
+    Columns are found by name, never by position.  ``line_no`` is the row's place in the
+    file, from 1.  Values may hold commas, quotes and line breaks, so a file is read by one
+    task; an exchange's list is small.  A header missing from the file reads as '' and a
+    missing file gives no rows.
     """
     from equisift.sources.storage import path_exists
 
     if not path_exists(spark, path):
-        empty = spark.createDataFrame([], "line_no bigint")
-        return scan_listing(empty, exchange, {"symbol": "", "isin": "", "name": ""})
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    raw = raw.withColumn("line_no", F.monotonically_increasing_id())
+        return scan_listing(spark.createDataFrame([], "line_no bigint"), exchange, {"symbol": "", "isin": "", "name": ""})
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, quote='"', escape='"', mode="PERMISSIVE").csv(path)
+    raw = raw.withColumn("line_no", F.monotonically_increasing_id() + 1)
     return scan_listing(raw, exchange, headers or PUBLISHED_HEADERS[exchange])
 
 
+def published_listings(spark, nse_path: str, bse_path: str) -> DataFrame:
+    """Current listings from the two files as the exchanges publish them, in the form of
+    :func:`ingest_listings`; ``ord`` is the place in the file and a blank name is null."""
+    raw = read_listing_csv(spark, nse_path, "NSE").unionByName(read_listing_csv(spark, bse_path, "BSE"))
+    found = dedupe_symbol(valid_listings(normalize_listings(raw))).withColumn("name", F.nullif("name", F.lit("")))
+    return found.select("exchange", "symbol", "isin", "ticker", "name", "ord")
+
+
 def listing_scan(nse_raw: DataFrame, bse_raw: DataFrame) -> DataFrame:
     """Both exchange lists as one raw listing table."""
     return scan_listing(nse_raw, "NSE").unionByName(scan_listing(bse_raw, "BSE"))

@@ -12,19 +12,24 @@ the same model.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equisift.config import PE_FEATURES
 from equisift.functions.numbers import clean_double
+from equisift.functions.ordering import with_position
 
 FOREST_DEFAULTS = {"numTrees": 100, "maxDepth": 6, "minInstancesPerNode": 5, "seed": 42}
+# Partitions in which the forest is trained.  MLlib samples rows by partition, so the model
+# depends on it; raise it with the number of training rows.
 TRAIN_PARTITIONS = 8
+MEDIAN_ACCURACY = 8000
 UNKNOWN = "Unknown"
 
 
@@ -52,14 +57,27 @@ def training_rows(inputs: DataFrame) -> DataFrame:
 
 
 def feature_medians(train: DataFrame, features=PE_FEATURES) -> dict:
-    """Lower-middle median of each feature over the training rows (nulls and NaN ignored)."""
-    aggs = [
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {f})").alias(f)
-        for f in features
-    ]
+    """Lower-middle median of each feature over the training rows (nulls and NaN ignored).
+
+    Approximate quantiles on either side of the middle bracket each median.  What lies below
+    the bracket is counted, and only the values inside it, a two-thousandth of all, are put
+    in order, so no task holds a feature's values.
+    """
     cleaned = train.select(*[clean_double(f).alias(f) for f in features])
-    row = cleaned.agg(*aggs).first()
-    return {f: (None if row[f] is None else float(row[f])) for f in features}
+    near = [0.5 - 2 / MEDIAN_ACCURACY, 0.5 + 2 / MEDIAN_ACCURACY]
+    ends = cleaned.agg(*[F.percentile_approx(f, near, MEDIAN_ACCURACY).alias(f) for f in features]).first()
+    known = [f for f in features if ends[f]]
+    if not known:
+        return dict.fromkeys(features)
+    counts = cleaned.agg(*[F.count(f).alias(f"n_{f}") for f in known],
+                         *[F.count_if(F.col(f) < ends[f][0]).alias(f"below_{f}") for f in known]).first()
+    pairs = cleaned.select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), F.lit(ends[f][0]).alias("low"),
+                                                       F.lit(ends[f][1]).alias("high")) for f in known])))
+    inside = pairs.where("value BETWEEN low AND high").groupBy("feature", "value").count()
+    upto = F.sum("count").over(Window.partitionBy("feature").orderBy("value"))
+    place = F.create_map(*[F.lit(v) for f in known for v in (f, (counts[f"n_{f}"] - 1) // 2 - counts[f"below_{f}"])])
+    middle = inside.withColumn("upto", upto).where(F.col("upto") > place[F.col("feature")]).groupBy("feature").agg(F.min("value"))
+    return dict.fromkeys(features) | {f: float(v) for f, v in middle.collect()}
 
 
 def impute(df: DataFrame, features, medians: dict) -> DataFrame:
@@ -76,8 +94,10 @@ def _forest(features, params: dict) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def train_pe_model(inputs: DataFrame, features=PE_FEATURES, params: dict | None = None) -> PEModel:
-    """Fit the forest on ``inputs`` (valuation_inputs rows; the label filter is applied)."""
+def train_pe_model(inputs: DataFrame, features=PE_FEATURES, params: dict | None = None,
+                   partitions: int = TRAIN_PARTITIONS) -> PEModel:
+    """Fit the forest on ``inputs`` (valuation_inputs rows; the label filter is applied).  The
+    same rows in any order, ``params`` and ``partitions`` give the same model."""
     features = list(features)
     opts = dict(FOREST_DEFAULTS, **(params or {}))
     train = training_rows(inputs)
@@ -85,8 +105,8 @@ def train_pe_model(inputs: DataFrame, features=PE_FEATURES, params: dict | None
     rows = (
         impute(train, features, medians)
         .withColumn("_label", clean_double("current_pe"))
-        .repartition(TRAIN_PARTITIONS, "ticker")
-        .sortWithinPartitions("ticker")
+        .repartition(partitions, "ticker")
+        .sortWithinPartitions("ticker", "_label", *[f"_x_{f}" for f in features])
     )
     pipeline = _forest(features, opts).fit(rows)
     return PEModel(pipeline, features, medians)
@@ -195,3 +215,44 @@ def pe_model_evaluation(inputs: DataFrame, test_fraction: float = 0.2, seed: int
         F.sqrt(F.avg(F.col("e_model") * F.col("e_model"))).alias("rmse_model"),
         F.sqrt(F.avg(F.col("e_mean") * F.col("e_mean"))).alias("rmse_mean"),
     ).select(n_train.cast("long").alias("n_train"), F.col("n_test").cast("long"), "rmse_model", "rmse_mean")
+
+
+# Settings to choose from: depth of the trees and rows that a leaf must hold.
+DEPTHS, LEAF_ROWS = (3, 6, 9), (1, 5, 20)
+FITS_AT_ONCE = 8
+
+
+def tune_pe_model(inputs: DataFrame, folds: int = 5, seed: int = 42, trees: int = 100) -> DataFrame:
+    """Cross-validated errors of the forest by ``max_depth`` and ``min_leaf_rows``.
+
+    A seeded draw deals the training rows into ``folds`` of equal size, give or take one.  Each
+    row is predicted once per setting, by trees and feature medians of the other folds.  The
+    smallest error is ``chosen``; ties go to the simpler forest.  With fewer than two training
+    rows there are no errors and nothing is chosen.
+    """
+    spark = inputs.sparkSession
+    draw = F.xxhash64(F.lit(int(seed)), "ticker")
+    rows = with_position(training_rows(inputs), draw, "_place", order=[draw, F.col("ticker")])
+    rows = rows.withColumn("_fold", F.col("_place") % folds).persist()
+    n = rows.count()
+    label = clean_double("current_pe")
+
+    def errors(job):
+        (depth, leaf), fold = job
+        train, test = rows.where(F.col("_fold") != fold), rows.where(F.col("_fold") == fold)
+        model = train_pe_model(train, params={"numTrees": trees, "maxDepth": depth, "minInstancesPerNode": leaf, "seed": seed})
+        mean = train.agg(F.avg(label)).first()[0]
+        squared = lambda guess: F.sum((guess - label) * (guess - label))
+        return (depth, leaf), predict_pe(model, test).agg(squared(F.col("predicted_pe")), squared(F.lit(mean))).first()
+
+    settings = [(depth, leaf) for depth in DEPTHS for leaf in LEAF_ROWS]
+    total = {s: [0.0, 0.0] for s in settings}
+    if n >= 2:
+        with ThreadPool(FITS_AT_ONCE) as pool:
+            for setting, found in pool.map(errors, [(s, f) for s in settings for f in range(min(folds, n))]):
+                total[setting] = [a + b for a, b in zip(total[setting], found)]
+    rows.unpersist()
+    best = min(settings, key=lambda s: (total[s][0], s[0], -s[1])) if n >= 2 else None
+    mean_error = (total[settings[0]][1] / n) ** 0.5 if n >= 2 else None
+    table = [(*s, n if best else 0, (total[s][0] / n) ** 0.5 if best else None, mean_error, s == best) for s in settings]
+    return spark.createDataFrame(table, "max_depth int, min_leaf_rows int, n_rows long, rmse double, rmse_mean double, chosen boolean")

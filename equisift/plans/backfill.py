@@ -1,12 +1,11 @@
 """History of monthly screens, computed for many run dates in one pass over the bars.
 
 Rerunning the screen once per month would scan the raw price bars once per month.  Here
-the bars are reduced to daily closes once; each daily row is then copied to every run date
-whose look-back covers it (an ``explode`` of the month starts in ``(trade_date,
-trade_date + lookback]``, not a join), and from there every operator runs unchanged on a
-series key ``"<run date>|<ticker>"``: history gates, Friday weeks, grid, padded returns,
-factor alignment and the per-series regression.  The P/E model, valuations and
-fundamentals describe the current state of the companies and are shared by all run dates.
+the bars are reduced to weekly closes once; each week is then copied to every run date whose
+look-back covers it, with a correction where the look-back cuts it.  From there every
+operator runs unchanged on a series key ``"<run date>|<ticker>"``: history gates, grid,
+padded returns, factor alignment and the per-series regression.  The P/E model, valuations
+and fundamentals describe the current state of the companies and are shared by all run dates.
 The result is written as a history table partitioned by run date.
 """
 
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, ScreenConfig, as_date
+from equisift.functions.dates import friday_week_end
 from equisift.operators import factors as FX
 from equisift.operators import prices as P
 from equisift.operators import valuation as V
@@ -46,16 +46,75 @@ def _ticker(key_col="ticker"):
     return F.substring_index(F.col(key_col), SEP, -1)
 
 
-def expand_to_runs(daily: DataFrame, first, last, lookback_days: int) -> DataFrame:
-    """Copy each daily close to every run date (month start in [first, last]) whose
-    look-back ``[run - lookback, run)`` contains it; the ticker becomes the series key."""
-    lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
-    start = F.greatest(F.add_months(F.trunc("trade_date", "month"), 1), lo)
-    stop = F.least(F.date_add("trade_date", int(lookback_days)), hi)
-    runs = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
-    return daily.select(F.explode(runs).alias("run_date"), "ticker", "trade_date", "close").select(
-        F.concat_ws(SEP, F.col("run_date").cast("string"), F.col("ticker")).alias("ticker"), "trade_date", "close"
-    )
+def weeks_by_run(daily: DataFrame, first, last, lookback_days: int) -> DataFrame:
+    """Weekly closes as every run date (month start in [first, last]) sees them: ``ticker`` (the
+    series key), ``week_end``, ``close`` and ``n``, the week's daily closes.
+
+    A look-back ``[run - lookback, run)`` cuts at most its first and its last week.  Each week
+    therefore also carries what is left of it before the month start inside it, and from the
+    day inside it on which some look-back begins.
+    """
+    if lookback_days < 7:
+        raise ValueError("the look-back must cover a week")
+    lo, hi, days = F.lit(as_date(first)), F.lit(as_date(last)), int(lookback_days)
+    week_end = friday_week_end("trade_date")
+    month_start, begins = F.trunc(week_end, "month"), F.date_sub(F.trunc(F.date_add(week_end, days), "month"), days)
+    dated = daily.select("ticker", "trade_date", "close", week_end.alias("week_end"),
+                         F.when(F.col("trade_date") < month_start, F.col("trade_date")).alias("before"),
+                         (F.col("trade_date") >= begins).alias("after"))
+    weeks = dated.groupBy("ticker", "week_end").agg(
+        F.max_by("close", "trade_date").alias("close"), F.count("*").alias("n"), F.max("trade_date").alias("last_day"),
+        F.max_by("close", "before").alias("close_before"), F.count("before").alias("n_before"), F.count_if("after").alias("n_after"))
+    start = F.greatest(F.add_months(F.trunc(F.date_sub("week_end", 6), "month"), 1), lo)
+    stop = F.least(F.trunc(F.date_add("week_end", days), "month"), hi)
+    runs = weeks.withColumn("run_date", F.explode(F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))))
+    run, from_day = F.col("run_date"), F.date_sub("run_date", days)
+    ends_inside, begins_inside = run <= F.col("week_end"), from_day > F.date_sub("week_end", 6)
+    return runs.select(
+        F.concat_ws(SEP, run.cast("string"), "ticker").alias("ticker"), "week_end",
+        F.when(ends_inside, F.col("close_before")).when(F.col("last_day") >= from_day, F.col("close")).alias("close"),
+        F.when(ends_inside, F.col("n_before")).when(begins_inside, F.col("n_after")).otherwise(F.col("n")).alias("n"),
+    ).where("n > 0")
+
+
+def run_weekly_table(weeks: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """:func:`equisift.plans.inputs.weekly_table` for the weeks of many run dates."""
+    total = F.sum("n").over(Window.partitionBy("ticker"))
+    kept = weeks.withColumn("_n", total).where(F.col("_n") > cfg.min_daily_closes).select("ticker", "week_end", "close")
+    return P.with_returns(P.weekly_grid(kept), "pad").select("ticker", "week_end", "close", "ret")
+
+
+def run_fits(weekly: DataFrame, factors: DataFrame, runs: list, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Factor fits of every run date from its own look-back: run_date, ticker, expected_return
+    and expected_sharpe.  A run date whose look-back holds no stored factors uses the
+    fallback market factor, as a single screen does."""
+    series = I.series_from_weekly(weekly, cfg)
+    # One row per week; the calendar bounds both lists.
+    weeks = [r.week_end for r in factors.select("week_end").collect()]
+    days = dt.timedelta(days=cfg.lookback_days)
+    stored = [d for d in runs if any(d - days <= w < d for w in weeks)]
+    known = series.where(_run_date().isin(stored) & (F.col("week_end") < _run_date())
+                         & (F.col("week_end") >= F.date_sub(_run_date(), cfg.lookback_days)))
+    fits = FX.factor_model_fits(FX.align_factors(known, factors, cfg.risk_free, cfg.periods_per_year), cfg.factors, cfg.risk_free,
+                                cfg.periods_per_year)
+    if len(stored) < len(runs):
+        rest = series.where(~_run_date().isin(stored)).withColumn("run_date", _run_date())
+        market = rest.groupBy("run_date", "week_end").agg((F.avg("ret") - cfg.weekly_rf).alias("mkt_rf"))
+        obs = rest.join(market, ["run_date", "week_end"]).withColumn("y", F.col("ret") - cfg.weekly_rf)
+        fits = fits.unionByName(FX.factor_model_fits(obs, ["mkt_rf"], cfg.risk_free, cfg.periods_per_year))
+    return fits.select(_run_date().alias("run_date"), _ticker().alias("ticker"), "expected_return", "expected_sharpe")
+
+
+def history_weeks(run: ScreenRun, runs: list) -> DataFrame:
+    """The written weekly table of all ``runs``, for the fits and the price performance."""
+    cfg, first, last = run.cfg, runs[0], runs[-1]
+
+    def build():
+        span = cfg.with_(as_of=last, lookback_days=(last - first).days + cfg.lookback_days)
+        daily = I.daily_closes(run.spark, run.root, span, run.universe())
+        return run_weekly_table(weeks_by_run(daily, first, last, cfg.lookback_days), cfg)
+
+    return run.stage(f"history_weekly_{first}_{last}", build)
 
 
 def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: ScreenConfig = DEFAULT,
@@ -66,31 +125,17 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
     runs = [d for d in month_starts(first, last) if d >= as_date(first)]
     if not runs:
         raise ValueError("no month start in the backfill range")
-    first, last = runs[0], runs[-1]
-    uni = run.universe()
-    daily = I.daily_closes(spark, root, cfg.with_(as_of=as_date(last) + dt.timedelta(days=1)).with_(
-        lookback_days=(as_date(last) - as_date(first)).days + cfg.lookback_days + 1), uni.select("ticker"))
-    keyed = expand_to_runs(daily, first, last, cfg.lookback_days)
-    # The keyed weekly table feeds both the fits and the price performance: write it once.
-    weekly = run.stage(f"history_weekly_{first}_{last}", lambda: I.weekly_table(keyed, cfg))
-    series = I.series_from_weekly(weekly, cfg)
-    in_window = (F.col("week_end") < _run_date()) & (F.col("week_end") >= F.date_sub(_run_date(), cfg.lookback_days))
-    factors = I.table(spark, root, "factor_returns").where(
-        (F.col("week_end") >= F.date_sub(F.lit(as_date(first)), cfg.lookback_days)) & (F.col("week_end") < F.lit(as_date(last)))
-    )
-    obs = FX.align_factors(series.where(in_window), factors, cfg.risk_free, cfg.periods_per_year, cfg.factors)
-    fits = FX.factor_model_fits(obs, cfg.factors, cfg.risk_free, cfg.periods_per_year)
+    weekly = history_weeks(run, runs)
+    fits = run_fits(weekly, I.table(spark, root, "factor_returns"), runs, cfg)
     sh = F.col("expected_sharpe")
-    passing = fits.where(sh.isNotNull() & ~F.isnan(sh) & (sh > cfg.min_sharpe) & F.col("expected_return").isNotNull()).select(
-        _run_date().alias("run_date"), _ticker().alias("ticker"), "expected_sharpe", "expected_return"
-    )
+    passing = fits.where(sh.isNotNull() & ~F.isnan(sh) & (sh > cfg.min_sharpe) & F.col("expected_return").isNotNull())
     valued = V.undervalued_filter(run.valuations(), cfg.min_upside).join(
         run.valuations().select("ticker", "sector", "industry"), "ticker"
     )
     perf = P.price_performance(weekly.where(F.col("close").isNotNull()).select("ticker", "week_end", "close"), cfg.perf_weeks).select(
         _run_date().alias("run_date"), _ticker().alias("ticker"), "price_perf_3yr"
     )
-    stocks = uni.join(passing, "ticker").join(valued, "ticker")
+    stocks = run.universe().join(passing, "ticker").join(valued, "ticker")
     return (
         stocks.join(run.fundamentals(), "symbol", "left")
         .join(perf, ["run_date", "ticker"], "left")
@@ -98,6 +143,50 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
     )
 
 
+def history_run_dates(spark: SparkSession, root: str, last) -> list:
+    """Month starts after the earliest bar's date, up to ``last``."""
+    earliest = I.table(spark, root, "price_bars").agg(F.min("bar_time")).first()[0]
+    return [] if earliest is None else [d for d in month_starts(earliest, last) if d > earliest.date()]
+
+
+def backtest(fits: DataFrame, universe: DataFrame, daily: DataFrame, runs: list, min_sharpe: float = 1.0) -> DataFrame:
+    """What the stocks picked at each run date returned until the next one, against the whole
+    universe.
+
+    A stock is held if it has a price in the month before the run date.  It is bought at the
+    last of these and sold at its last price before the next run date.  Only ``fits`` of the
+    run date itself choose the picks, so later prices cannot change them.
+    """
+    month = F.trunc("trade_date", "month")
+    closes = daily.where("close > 0").join(universe.select("ticker"), "ticker", "left_semi").groupBy("ticker", month.alias("month")).agg(
+        F.max_by("close", "trade_date").alias("entry"))
+    by_ticker = Window.partitionBy("ticker").orderBy("month")
+    next_close = F.when(F.lead("month").over(by_ticker) == F.add_months("month", 1), F.lead("entry").over(by_ticker))
+    held = closes.select("ticker", F.add_months("month", 1).alias("run_date"),
+                         (F.coalesce(next_close, "entry") / F.col("entry") - 1).alias("return")).where(F.col("run_date").isin(runs))
+    sh = F.col("expected_sharpe")
+    picked = F.coalesce(~F.isnan(sh) & (sh > float(min_sharpe)), F.lit(False))
+    monthly = held.join(fits.select("run_date", "ticker", "expected_sharpe"), ["run_date", "ticker"], "left").groupBy("run_date").agg(
+        F.count("*").alias("n_universe"), F.avg("return").alias("universe_return"),
+        F.count_if(picked).alias("n_picks"), F.avg(F.when(picked, F.col("return"))).alias("picks_return"))
+    # One row per month.
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    growth = lambda c: F.product(1 + F.coalesce(c, F.lit(0.0))).over(so_far)
+    return monthly.withColumn("universe_growth", growth("universe_return")).withColumn("picks_growth", growth("picks_return"))
+
+
+def backtest_sharpe_filter(spark: SparkSession, root: str, min_sharpe: float = 1.0, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Monthly returns of the stocks that pass the Sharpe filter and of the whole universe, for
+    every month start before ``cfg.as_of``."""
+    run = ScreenRun(spark, root, cfg)
+    runs = history_run_dates(spark, root, as_date(cfg.as_of) - dt.timedelta(days=1))
+    if not runs:
+        return spark.createDataFrame([], "run_date date, n_universe long, universe_return double, n_picks long, picks_return double, "
+                                     "universe_growth double, picks_growth double")
+    fits = run_fits(history_weeks(run, runs), I.table(spark, root, "factor_returns"), runs, cfg)
+    return backtest(fits, run.universe(), I.daily_closes(spark, root, None), runs, min_sharpe)
+
+
 def backfill_monthly_screens(spark: SparkSession, root: str, first=None, last=None, cfg: ScreenConfig = DEFAULT,
                              target: str | None = None) -> DataFrame:
     """Screen every month start from ``first`` to ``last`` and write the history
@@ -105,8 +194,7 @@ def backfill_monthly_screens(spark: SparkSession, root: str, first=None, last=No
     the earliest bar to ``cfg.as_of``."""
     last = as_date(last) if last is not None else as_date(cfg.as_of)
     if first is None:
-        earliest = I.table(spark, root, "price_bars").agg(F.min("bar_time")).first()[0]
-        first = month_starts(earliest, last)[1] if earliest is not None else last
+        first = next(iter(history_run_dates(spark, root, last)), last)
     target = target or work_path(spark, "screen_history", unique=True)
     history = backfill_candidates(spark, root, first, last, cfg)
     history.write.mode("overwrite").partitionBy("run_date").parquet(target)

@@ -100,6 +100,11 @@ def approx_active_tickers(spark: SparkSession, root: str) -> DataFrame:
     return P.approx_active_tickers(_bars(spark, root))
 
 
+def exchange_price_gaps(spark: SparkSession, root: str, limit_pct: float = 5.0) -> DataFrame:
+    """Gaps between both exchanges' closes of each dual-listed company, over all history."""
+    return P.exchange_price_gaps(I.listings(spark, root), I.daily_closes(spark, root, None), limit_pct)
+
+
 def unpivot_prices(wide: DataFrame) -> DataFrame:
     """A wide (trade_date, <ticker>...) close matrix back to long rows."""
     return P.unpivot_prices(wide)

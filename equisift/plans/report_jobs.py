@@ -17,26 +17,23 @@ from equisift.operators import exclusions as EX
 from equisift.operators import report as R
 from equisift.plans import inputs as I
 from equisift.plans.screen import ScreenRun
+from equisift.plans.valuation_jobs import pe_valuation
 from equisift.sources import snapshot as SN
 from equisift.sources.storage import work_path
+from equisift.streaming import watch
 from equisift.streaming.bars import stream_price_bars
 from equisift.streaming.edits import ExclusionStore, stream_exclusion_edits
 
-def run_timestamp(cfg: ScreenConfig) -> dt.datetime:
-    """Time stamped on the published snapshot when the caller gives none: the run date."""
-    return dt.datetime.combine(as_date(cfg.as_of), dt.time())
-
 
 def _screen(spark, root, cfg=DEFAULT) -> ScreenRun:
     run = ScreenRun(spark, root, cfg)
-    run.run(run_timestamp(cfg))
+    run.run()
     return run
 
 
 def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None) -> DataFrame:
     """Candidates of the screen at ``cfg.as_of``: 18 fields plus ord."""
-    run = ScreenRun(spark, root, cfg, run_dir)
-    return run.run(run_timestamp(cfg))
+    return ScreenRun(spark, root, cfg, run_dir).run()
 
 
 def funnel_counts(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
@@ -53,10 +50,11 @@ def enrich_candidates(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAUL
 
 
 def write_snapshot(spark: SparkSession, root: str, run_ts=None, path: str | None = None, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """Publish the screen's candidates to ``path`` and return (last_updated, document)."""
+    """Publish the screen's candidates to ``path``, stamped with ``run_ts`` (now by default), and
+    return (last_updated, document)."""
     run = ScreenRun(spark, root, cfg)
     path = path or work_path(spark, "snapshot", unique=True)
-    SN.write_snapshot(run.candidates(), path, run_ts or run_timestamp(cfg))
+    SN.write_snapshot(run.candidates(), path, run_ts or dt.datetime.now())
     return SN.read_document(spark, path)
 
 
@@ -167,6 +165,15 @@ def stream_weekly_close(spark: SparkSession, root: str, store: str | None = None
     return s.weekly()
 
 
+def stream_upside_watch(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Upside of every valued stock at its latest streamed close, and since when it has been
+    undervalued.  The fair prices are worked out once, before the stream starts."""
+    base = work_path(spark, "upside_watch", unique=True)
+    pe_valuation(spark, root).select("ticker", "fair_price").write.parquet(f"{base}/fair")
+    return watch.stream_upside_watch(spark, f"{root.rstrip('/')}/price_bars[.]parquet", spark.read.parquet(f"{base}/fair"),
+                                     store or f"{base}/store", checkpoint or f"{base}/checkpoint")
+
+
 def stream_exclusions(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
     base = work_path(spark, "edit_stream", unique=True)
     s = stream_exclusion_edits(

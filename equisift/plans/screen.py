@@ -18,10 +18,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, FACTORS, ScreenConfig
+from equisift.functions.text import to_symbol
 from equisift.operators import factors as FX
 from equisift.operators import fundamentals as FU
 from equisift.operators import prices as P
@@ -30,7 +31,7 @@ from equisift.operators import valuation as V
 from equisift.plans import inputs as I
 from equisift.sources import snapshot as SN
 from equisift.sources.storage import files_mark, is_complete, work_path
-from equisift.sources.tables import table_path
+from equisift.sources.tables import COMPANY_TABLES, Database, read_table, table_path
 
 FUNNEL_STAGES = ["nse_rows", "bse_rows", "available_companies", "universe", "priced", "high_sharpe", "undervalued"]
 SCREEN_COLUMNS = SN.CANDIDATE_COLUMNS + ["ord"]
@@ -44,10 +45,10 @@ class OtherInputs(RuntimeError):
     """A run folder holds stages of other input files or parameters."""
 
 
-def run_key(spark: SparkSession, root: str, cfg: ScreenConfig) -> str:
+def run_key(spark: SparkSession, root: str, cfg: ScreenConfig, inputs=tuple(INPUTS)) -> str:
     """Names a screen by the state of its input files and its parameters, so that views of
     one screen share it and a changed table or parameter gives another."""
-    mark = files_mark(spark, [table_path(root, name) for name in INPUTS])
+    mark = files_mark(spark, [table_path(root, name) for name in inputs])
     return hashlib.sha1(f"{mark}|{cfg!r}".encode()).hexdigest()[:16]
 
 
@@ -55,15 +56,17 @@ class ScreenRun:
     """One monthly screen over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None,
-                 companies: DataFrame | None = None, listings: DataFrame | None = None):
+                 companies: DataFrame | None = None, listings: DataFrame | None = None, database: Database | None = None):
         """``companies`` and ``listings`` replace the stored tables when given; ``listings``
-        is the output of :func:`equisift.operators.universe.ingest_listings` (for example
-        over published CSV files read with ``read_listing_csv``)."""
+        is the output of :func:`equisift.operators.universe.ingest_listings` or, from the
+        exchanges' own files, ``published_listings``.  ``database`` holds the company tables
+        when they are not stored in ``root``."""
         self.spark = spark
         self.root = root
         self.cfg = cfg
-        overridden = companies is not None or listings is not None
-        key = run_key(spark, root, cfg)
+        overridden = companies is not None or listings is not None or database is not None
+        self.database = database
+        key = run_key(spark, root, cfg, [n for n in INPUTS if not (database and n in COMPANY_TABLES)])
         # Replaced inputs never share the default folder of the stored tables.
         self.run_dir = run_dir or (work_path(spark, "screen", unique=True) if overridden else work_path(spark, "screen", key))
         if run_dir:
@@ -85,6 +88,8 @@ class ScreenRun:
         return self.spark.read.parquet(p)
 
     def table(self, name: str) -> DataFrame:
+        if self.database and name in COMPANY_TABLES:
+            return read_table(self.spark, self.database.url, name, fmt=self.database.fmt, options=self.database.options)
         return I.table(self.spark, self.root, name)
 
     def companies(self) -> DataFrame:
@@ -212,6 +217,40 @@ class ScreenRun:
         return out
 
 
+def explain_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """For every company of the database, the stage at which the screen dropped it, or
+    'valued', and then whether it is undervalued."""
+    run = ScreenRun(spark, root, cfg)
+    companies = run.companies().select("company_id", F.nullif(to_symbol("ticker"), F.lit("")).alias("symbol"), "data_available")
+    resolved = U.resolve_exchange(U.available_companies(run.companies()), run.listings())
+    latest = F.max("ord").over(Window.partitionBy("isin"))
+    resolved = resolved.select(F.col("ord").alias("company_id"), "isin", "ticker", (latest > F.col("ord")).alias("superseded"))
+    priced = run.daily().select("ticker").distinct().withColumn("priced", F.lit(True))
+    fits = run.fits().select("ticker", F.lit(True).alias("fitted"), "expected_sharpe")
+    valued = run.valuations().where("current_price > 0").select("ticker", F.col("upside_downside_pct").alias("upside"))
+
+    known = lambda c: F.coalesce(c, F.lit(False))
+    sharpe = F.nanvl("expected_sharpe", F.lit(None).cast("double"))
+    outcome = (
+        F.when(F.col("symbol").isNull(), "no_code")
+        .when(~known(F.col("data_available") == 1), "not_available")
+        .when(F.col("superseded"), "superseded")
+        .when(F.col("priced").isNull(), "no_prices")
+        .when(F.col("fitted").isNull(), "short_history")
+        .when(sharpe.isNull(), "no_fit")
+        .when(~(sharpe > cfg.min_sharpe), "low_sharpe")
+        .when(F.col("has_value").isNull(), "no_valuation")
+        .otherwise("valued")
+    )
+    joined = companies.join(resolved, "company_id", "left").join(priced, "ticker", "left").join(fits, "ticker", "left").join(
+        valued.withColumn("has_value", F.lit(True)), "ticker", "left").withColumn("outcome", outcome)
+    return joined.select(
+        "company_id", "symbol", "isin", "ticker", "outcome",
+        F.when(F.col("outcome").isin("low_sharpe", "no_valuation", "valued"), F.col("expected_sharpe")).alias("expected_sharpe"),
+        F.when(F.col("outcome") == "valued", known(~F.isnan("upside") & (F.col("upside") > cfg.min_upside))).alias("undervalued"),
+    )
+
+
 def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None) -> DataFrame:
     """Run the screen and return its candidates (18 fields plus ord)."""
     return ScreenRun(spark, root, cfg, run_dir).run()

@@ -238,6 +238,14 @@ SELECT ticker, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(rows) - sum(deliverie
 FROM pb GROUP BY ticker"""
 APPROX_ACTIVE_TICKERS_SQL = """SELECT CAST(date_trunc('month', bar_time) AS DATE) AS month, CAST(count(DISTINCT ticker) AS BIGINT) AS active_tickers
 FROM price_bars GROUP BY 1"""
+EXCHANGE_PRICE_GAPS_SQL = _with(_LISTING_CTES, _DAILY) + """, gaps AS (
+  SELECT n.isin, n.ticker AS nse_ticker, b.ticker AS bse_ticker, dn.trade_date, 100 * abs(db.close / dn.close - 1) AS gap
+  FROM listings n JOIN listings b ON b.isin = n.isin AND n.exchange = 'NSE' AND b.exchange = 'BSE'
+  JOIN daily dn ON dn.ticker = n.ticker AND dn.close > 0
+  JOIN daily db ON db.ticker = b.ticker AND db.trade_date = dn.trade_date AND db.close > 0)
+SELECT isin, nse_ticker, bse_ticker, count(*) AS common_days, min(trade_date) AS first_day, max(trade_date) AS last_day,
+       median(gap) AS median_gap_pct, max(gap) AS max_gap_pct, count(*) FILTER (WHERE gap > 5) AS days_apart
+FROM gaps GROUP BY 1, 2, 3"""
 UNPIVOT_PRICES_SQL = _with(_DAILY) + "SELECT ticker, trade_date, close FROM daily"
 
 FACTOR_SCAN_SQL = f"""SELECT week_end, mkt_rf, smb, hml, rmw, cma, wml, 'stored' AS factor_set FROM factor_returns

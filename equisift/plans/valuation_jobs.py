@@ -65,6 +65,17 @@ def pe_model_evaluation(spark: SparkSession, root: str, test_fraction: float = 0
     return V.pe_model_evaluation(_inputs(spark, root), test_fraction, seed)
 
 
+def tune_pe_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Errors of every forest setting; the chosen one is trained on all companies and saved at
+    ``path``."""
+    settings = V.tune_pe_model(_inputs(spark, root))
+    chosen = settings.where("chosen").first()
+    if chosen:
+        params = {"maxDepth": chosen.max_depth, "minInstancesPerNode": chosen.min_leaf_rows}
+        V.save_pe_model(V.train_pe_model(_inputs(spark, root), params=params), path or work_path(spark, "pe_model", unique=True))
+    return settings
+
+
 def pe_model_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Predictions of a freshly trained model and of its saved-and-loaded copy."""
     inputs = _inputs(spark, root)

@@ -8,6 +8,8 @@ into nulls.  Extra columns in the files are allowed and ignored.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,6 +58,20 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables that the company database keeps.
+COMPANY_TABLES = ("companies", "annual_profit_loss", "key_metrics")
+
+
+@dataclass(frozen=True)
+class Database:
+    """The company database as a source: a connection URL and, in ``options``, its driver and
+    credentials.  ``fmt`` may name any other Spark source."""
+
+    url: str
+    options: dict = field(default_factory=dict)
+    fmt: str = "jdbc"
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 

@@ -54,20 +54,22 @@ class PriceBarStore:
         df.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "part").parquet(self._p(name))
 
-    def ingest(self, bars: DataFrame, batch: str | None = None) -> None:
-        """Upsert a batch of deliveries.  A batch that may run again needs a name of its own."""
+    def ingest(self, bars: DataFrame, batch: str | None = None) -> list[str]:
+        """Upsert a batch of deliveries and return the parts it touched.  A batch that may run
+        again needs a name of its own."""
         added = f"{self._p('bars')}/batch={batch or uuid.uuid4().hex}"
         winners = P.winning_deliveries(bars, P.INGEST_COLUMNS).select("*", self._part("trade_date"))
         winners.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(added)
         # At most the buckets times the years that the batch spans.
         parts = sorted(r.part for r in self.spark.read.schema(WINNERS).parquet(added).select("part").distinct().collect())
         if not parts:
-            return
+            return parts
         stored = self.spark.read.schema(WINNERS).parquet(self._p("bars")).where(F.col("part").isin(parts))
         days = P.days_from_winners(P.winning_deliveries(stored, P.INGEST_COLUMNS))
         self._replace(days.select("*", self._part("trade_date")), "days")
         if self.keep_weekly:
             self._refresh_weekly(parts)
+        return parts
 
     def _refresh_weekly(self, parts: list) -> None:
         """Rebuild the weeks of the touched parts.  The days before New Year may belong to a
@@ -83,12 +85,13 @@ class PriceBarStore:
         path = self._p(name)
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
-    def _days(self) -> DataFrame:
+    def days(self) -> DataFrame:
+        """Every day that ever had a bar, by ``part``; ``n_bars`` is 0 on one without a close."""
         return self._read("days", "ticker string, trade_date date, close double, adj_close double, volume bigint, n_bars bigint, "
-                          "last_fetched_at timestamp, unusable array<struct<bar_time: timestamp_ntz, fetched_at: timestamp, reason: string>>")
+                          "last_fetched_at timestamp, unusable array<struct<bar_time: timestamp_ntz, fetched_at: timestamp, reason: string>>, part string")
 
     def daily(self) -> DataFrame:
-        return self._days().where("n_bars > 0").select(*DAILY_COLUMNS)
+        return self.days().where("n_bars > 0").select(*DAILY_COLUMNS)
 
     def weekly(self) -> DataFrame:
         weeks = self._read("weekly", "ticker string, week_end date, close double")
@@ -96,23 +99,24 @@ class PriceBarStore:
 
     def quarantine(self) -> DataFrame:
         """Winning deliveries without a usable close: ticker, bar_time, fetched_at, reason."""
-        return self._days().select("ticker", F.inline("unusable"))
+        return self.days().select("ticker", F.inline("unusable"))
 
 
-def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                      max_files_per_trigger: int = 1, processing_time: str | None = None, weekly: bool = True):
+def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str, max_files_per_trigger: int = 1,
+                      processing_time: str | None = None, weekly: bool = True, then=lambda store, parts: None):
     """Fold delivery files under ``source`` (a folder or glob) into the store.
 
     By default every file available now is processed and the call returns the store; a
     rerun with the same checkpoint resumes after the last committed batch.  With
     ``processing_time`` (for example ``"1 minute"``) the stream keeps running and
-    ``(store, query)`` is returned."""
+    ``(store, query)`` is returned.  ``then`` is called with the store and the touched parts
+    after each batch, and again if the batch is."""
     store = PriceBarStore(spark, store_path, weekly=weekly)
     stream = spark.readStream.schema(SCHEMAS["price_bars"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     # Batches count from zero in each checkpoint, so its name is part of theirs.
     name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: store.ingest(df, f"{name}-{batch_id}"))
+        stream.writeStream.foreachBatch(lambda df, batch_id: then(store, store.ingest(df, f"{name}-{batch_id}")))
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True}))
         .start()

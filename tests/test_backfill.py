@@ -2,11 +2,17 @@
 
 import datetime as dt
 
-from conftest import assert_same_rows, data_dir
+from pyspark.sql import functions as F
+
+from conftest import TABLES, assert_same_rows, data_dir
 from equisift.config import DEFAULT
-from equisift.plans.backfill import backfill_candidates, month_starts
+from equisift.operators import prices as P
+from equisift.plans.backfill import (
+    backfill_candidates, backtest, backtest_sharpe_filter, history_weeks, month_starts, run_fits, weeks_by_run)
 from equisift.plans.screen import SCREEN_COLUMNS, ScreenRun
+from equisift.functions.dates import friday_week_end
 from equisift.sources.storage import work_path
+from equisift.sources.tables import read_table
 
 
 def test_month_starts():
@@ -25,6 +31,51 @@ def test_history_equals_one_screen_per_run_date(spark):
         assert_same_rows(got, want, SCREEN_COLUMNS)
 
 
+def test_weeks_of_many_runs_equal_each_runs_own(spark):
+    day = dt.date(2023, 1, 2)
+    rows = [(f"T{i % 3}", day + dt.timedelta(days=i * (1 + i % 3)), float(i)) for i in range(250)]
+    daily = spark.createDataFrame(rows, "ticker string, trade_date date, close double").dropDuplicates(["ticker", "trade_date"])
+    runs = month_starts("2023-03-01", "2024-09-01")
+    want = []
+    for run in runs:
+        seen = daily.where((F.col("trade_date") < F.lit(run)) & (F.col("trade_date") >= F.lit(run - dt.timedelta(days=100))))
+        counts = {(r.ticker, r.week_end): r.n for r in seen.groupBy("ticker", friday_week_end("trade_date").alias("week_end")).agg(
+            F.count("*").alias("n")).collect()}
+        want += [(f"{run}|{r.ticker}", r.week_end, r.close, counts[r.ticker, r.week_end]) for r in P.weekly_close(seen).collect()]
+    assert_same_rows(weeks_by_run(daily, runs[0], runs[-1], 100).select("ticker", "week_end", "close", "n").collect(), want)
+
+
+def test_runs_without_stored_factors_use_the_fallback(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    for name in TABLES:
+        table = read_table(spark, data_dir("sf0.01"), name)
+        (table.limit(0) if name == "factor_returns" else table).write.parquet(f"{root}/{name}.parquet")
+    run, last = ScreenRun(spark, root), DEFAULT.as_of
+    fits = run_fits(history_weeks(run, [last]), run.table("factor_returns"), [last])
+    single = run.fits().select("ticker", "expected_return", "expected_sharpe")
+    assert_same_rows(fits.drop("run_date").collect(), single.collect())
+
+
+def test_backtest_on_built_prices(spark):
+    d = dt.date
+    days = [("A", d(2024, 1, 10), 10.0), ("A", d(2024, 1, 30), 20.0), ("A", d(2024, 2, 20), 30.0), ("A", d(2024, 3, 5), 15.0),
+            ("B", d(2024, 1, 5), 50.0), ("B", d(2024, 3, 9), 60.0), ("B", d(2024, 3, 10), 0.0), ("C", d(2024, 1, 5), 1.0)]
+    daily = spark.createDataFrame(days, "ticker string, trade_date date, close double")
+    universe = spark.createDataFrame([("A",), ("B",)], "ticker string")
+    runs = [d(2024, 2, 1), d(2024, 3, 1), d(2024, 4, 1)]
+    fits = spark.createDataFrame([(runs[0], "A", 1.5), (runs[0], "B", 1.0), (runs[1], "A", None), (runs[2], "B", 2.0)],
+                                 "run_date date, ticker string, expected_sharpe double")
+    got = backtest(fits, universe, daily, runs).orderBy("run_date").collect()
+    # A: 20 to 30, 30 to 15, and held at 15; B has no price in February.
+    assert_same_rows(got, [(runs[0], 2, 0.25, 1, 0.5, 1.25, 1.5), (runs[1], 1, -0.5, 0, None, 0.625, 1.5), (runs[2], 2, 0.0, 1, 0.0, 0.625, 1.5)])
+
+
+def test_backtest_covers_every_month(spark):
+    rows = backtest_sharpe_filter(spark, data_dir("sf0.01"), min_sharpe=0.5).collect()
+    assert sorted(r.run_date for r in rows) == month_starts("2016-02-01", "2026-12-01")
+    assert any(r.n_picks for r in rows) and all(r.n_picks <= r.n_universe for r in rows)
+
+
 def test_history_changes_against_brute_force(spark):
     from equisift.plans.backfill import history_changes
 

@@ -36,6 +36,7 @@ CASES = {
     "price_coverage": (price_jobs.price_coverage, sql.PRICE_COVERAGE_SQL),
     "price_performance": (price_jobs.price_performance, sql.PRICE_PERFORMANCE_SQL),
     "price_bar_quality": (price_jobs.price_bar_quality, sql.PRICE_BAR_QUALITY_SQL),
+    "exchange_price_gaps": (price_jobs.exchange_price_gaps, sql.EXCHANGE_PRICE_GAPS_SQL),
     "factor_scan": (factor_jobs.factor_scan, sql.FACTOR_SCAN_SQL),
     "align_factors": (factor_jobs.align_factors, sql.ALIGN_FACTORS_SQL),
     "fallback_factors": (factor_jobs.fallback_factors, sql.FALLBACK_FACTORS_SQL),

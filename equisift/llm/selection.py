@@ -22,7 +22,8 @@ def keep_best(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> D
     row of ``docs``.  Rows that repeat both id and text are one document, of which one row
     is kept.
     """
-    first = rows.groupBy("group").agg(F.min(F.struct("order", *KEY)).alias("first"))
+    # Written, so that Spark can split the join where one group holds much of the table.
+    first = materialize(rows.groupBy("group").agg(F.min(F.struct("order", *KEY)).alias("first")), "first_of_group")
     same = rows.groupBy("group", *KEY).agg(F.count("*").alias("n"))
     judged = same.join(first, "group").withColumn("kept", F.struct(*KEY) == F.struct(*[F.col("first")[k] for k in KEY]))
     odd = materialize(judged.where("n > 1 or not kept").select(*KEY, "kept"), "choices")

@@ -46,8 +46,8 @@ class OtherInputs(RuntimeError):
 
 
 def run_key(spark: SparkSession, root: str, cfg: ScreenConfig, inputs=tuple(INPUTS)) -> str:
-    """Names a screen by the state of its input files and its parameters, so that views of
-    one screen share it and a changed table or parameter gives another."""
+    """Names a screen by the state of its input files and its parameters, so that a changed
+    table or parameter gives another."""
     mark = files_mark(spark, [table_path(root, name) for name in inputs])
     return hashlib.sha1(f"{mark}|{cfg!r}".encode()).hexdigest()[:16]
 
@@ -67,8 +67,10 @@ class ScreenRun:
         overridden = companies is not None or listings is not None or database is not None
         self.database = database
         key = run_key(spark, root, cfg, [n for n in INPUTS if not (database and n in COMPANY_TABLES)])
-        # Replaced inputs never share the default folder of the stored tables.
-        self.run_dir = run_dir or (work_path(spark, "screen", unique=True) if overridden else work_path(spark, "screen", key))
+        # Views in one application share a screen.  A later one may run other code, so it goes
+        # on from finished stages only where ``run_dir`` says so.  Replaced inputs share nothing.
+        shared = work_path(spark, "screen", spark.sparkContext.applicationId, key)
+        self.run_dir = run_dir or (work_path(spark, "screen", unique=True) if overridden else shared)
         if run_dir:
             made_from = self.stage("inputs", lambda: spark.createDataFrame([(key,)], "key string")).first()[0]
             if made_from != key:

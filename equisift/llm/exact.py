@@ -18,7 +18,9 @@ from equisift.llm.store import materialize
 
 # The characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-RANGES_PER_PARTITION, SAMPLED_PER_RANGE = 4, 30
+# How many ranges to sort, and how many keys to sample for them.  They decide how even the
+# ranges are, never what is found.
+RANGES_PER_PARTITION, SAMPLED_PER_RANGE, SAMPLED_AT_MOST = 4, 30, 1_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -32,7 +34,7 @@ def _content_key(content: Column) -> Column:
 
 def _splitters(rows: DataFrame, key: Column, ranges: int) -> list[str]:
     """Values that cut the order of ``key`` into about ``ranges`` equal parts."""
-    fraction = min(1.0, ranges * SAMPLED_PER_RANGE / max(1, rows.count()))
+    fraction = min(1.0, min(ranges * SAMPLED_PER_RANGE, SAMPLED_AT_MOST) / max(1, rows.count()))
     sampled = rows.sample(fraction, seed=42).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     every = F.greatest(F.lit(1), F.ceil(F.size("keys") / ranges)).cast("int")
     return sampled.select(F.array_distinct(F.filter("keys", lambda _, i: i % every == every - 1))).first()[0]

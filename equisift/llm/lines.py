@@ -51,7 +51,8 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> D
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_words: int = LEAST_WORDS) -> DataFrame:
     """Lines that belong to a run of at least ``least_words`` words found earlier: one row
-    per document with such lines, as its key and their sorted numbers ``lines``.  Earlier means a smaller id, or further up in the same text."""
+    per document with such lines, as its key and their sorted numbers ``lines``.  Earlier
+    means a smaller id (null is smallest), or further up in the same text."""
     windows = materialize(_windows(docs, id_col, text_col, least_words), "windows")
     prints = windows.groupBy("fingerprint").agg(
         F.min(F.struct("doc_id", *KEY, "print_at")).alias("a"),
@@ -69,9 +70,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` without the lines that :func:`repeated_lines` finds.
 
     Every row and column stays; only ``text`` changes, and a last column ``lines_dropped``
-    (in place of any of that name) counts what went.  Lines are compared as they are.  Null texts stay null; blank lines count as no
-    words and stay; a text may end up empty.  Rows that repeat both id and text are treated
-    alike.
+    (in place of any of that name) counts what went.  Lines are compared as they are.  Null
+    texts stay null; blank lines count as no words and stay; a text may end up empty.  Rows
+    that repeat both id and text are treated alike.
     """
     found = materialize(repeated_lines(docs, id_col, text_col, least_words), "repeated_lines")
     whole = docs.select(F.struct(*docs.columns).alias("row"), *document_key(docs[id_col], docs[text_col]))

@@ -95,13 +95,14 @@ def _forest(features, params: dict) -> Pipeline:
 
 
 def train_pe_model(inputs: DataFrame, features=PE_FEATURES, params: dict | None = None,
-                   partitions: int = TRAIN_PARTITIONS) -> PEModel:
+                   partitions: int = TRAIN_PARTITIONS, medians: dict | None = None) -> PEModel:
     """Fit the forest on ``inputs`` (valuation_inputs rows; the label filter is applied).  The
-    same rows in any order, ``params`` and ``partitions`` give the same model."""
+    same rows in any order, ``params`` and ``partitions`` give the same model.  ``medians``
+    saves working them out again for the same rows."""
     features = list(features)
     opts = dict(FOREST_DEFAULTS, **(params or {}))
     train = training_rows(inputs)
-    medians = feature_medians(train, features)
+    medians = medians or feature_medians(train, features)
     rows = (
         impute(train, features, medians)
         .withColumn("_label", clean_double("current_pe"))
@@ -201,8 +202,12 @@ def held_out_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42):
 
 
 def pe_model_evaluation(inputs: DataFrame, test_fraction: float = 0.2, seed: int = 42, params: dict | None = None) -> DataFrame:
-    """Held-out RMSE of the forest against predicting the training mean."""
+    """Held-out RMSE of the forest against predicting the training mean; both null if no row
+    is left to train on or to predict."""
     train, test = held_out_split(training_rows(inputs), test_fraction, seed)
+    if train.isEmpty() or test.isEmpty():
+        return inputs.sparkSession.createDataFrame(
+            [(train.count(), test.count(), None, None)], "n_train long, n_test long, rmse_model double, rmse_mean double")
     model = train_pe_model(train, params=params)
     mean_label = train.agg(F.avg(clean_double("current_pe"))).scalar()
     scored = predict_pe(model, test).select(
@@ -237,19 +242,25 @@ def tune_pe_model(inputs: DataFrame, folds: int = 5, seed: int = 42, trees: int
     n = rows.count()
     label = clean_double("current_pe")
 
+    def known_without(fold):
+        others = rows.where(F.col("_fold") != fold)
+        return others, feature_medians(others), others.agg(F.avg(label)).first()[0]
+
     def errors(job):
-        (depth, leaf), fold = job
-        train, test = rows.where(F.col("_fold") != fold), rows.where(F.col("_fold") == fold)
-        model = train_pe_model(train, params={"numTrees": trees, "maxDepth": depth, "minInstancesPerNode": leaf, "seed": seed})
-        mean = train.agg(F.avg(label)).first()[0]
+        (depth, leaf), (fold, (train, medians, mean)) = job
+        params = {"numTrees": trees, "maxDepth": depth, "minInstancesPerNode": leaf, "seed": seed}
+        model = train_pe_model(train, params=params, medians=medians)
+        test = rows.where(F.col("_fold") == fold)
         squared = lambda guess: F.sum((guess - label) * (guess - label))
         return (depth, leaf), predict_pe(model, test).agg(squared(F.col("predicted_pe")), squared(F.lit(mean))).first()
 
     settings = [(depth, leaf) for depth in DEPTHS for leaf in LEAF_ROWS]
     total = {s: [0.0, 0.0] for s in settings}
     if n >= 2:
+        parts = range(min(folds, n))
         with ThreadPool(FITS_AT_ONCE) as pool:
-            for setting, found in pool.map(errors, [(s, f) for s in settings for f in range(min(folds, n))]):
+            known = list(zip(parts, pool.map(known_without, parts)))
+            for setting, found in pool.map(errors, [(s, k) for s in settings for k in known]):
                 total[setting] = [a + b for a, b in zip(total[setting], found)]
     rows.unpersist()
     best = min(settings, key=lambda s: (total[s][0], s[0], -s[1])) if n >= 2 else None

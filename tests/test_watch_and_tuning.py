@@ -81,6 +81,14 @@ def test_every_row_is_predicted_once_per_setting(spark, n):
         assert next(r for r in settings if r.chosen).rmse == min(r.rmse for r in settings) < settings[0].rmse_mean
 
 
+@pytest.mark.parametrize("share", [0.0, 1.0])
+def test_an_empty_side_of_the_split_gives_no_errors(spark, share):
+    inputs = read_table(spark, data_dir("sf0.01"), "valuation_inputs")
+    row = V.pe_model_evaluation(inputs, test_fraction=share).first()
+    assert row.n_train + row.n_test == V.training_rows(inputs).count()
+    assert row.rmse_model is None and row.rmse_mean is None
+
+
 def test_published_files_are_read_by_header(spark, tmp_path):
     # Made-up lists with awkward values: separators, quotes and line breaks, NA as a symbol.
     (tmp_path / "nse.csv").write_text('ISIN,Ticker,Other,NAME OF COMPANY\nIN1,NA,x,"Sugar, ""Best"" Ltd"\nIN2, abc ,x,"Two\nlines"\n'

@@ -76,14 +76,14 @@ def rarest_words(texts: Column, docs: DataFrame, phrases) -> dict[str, int]:
 def _index(phrases, in_texts: dict[str, int]) -> Column:
     """An entry for each phrase: its rarest word, that word's place, and what to verify."""
     entries = []
-    for number, phrase in enumerate(phrases):
+    for phrase in phrases:
         own, key = phrase.text.split(), phrase.key.split()
         rare = min(key, key=lambda w: (in_texts.get(w, 0), w))
         key_at = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
         entries.append(F.struct(
             F.lit(rare).alias("word"), F.lit(key_at + key.index(rare)).alias("at"), F.lit(phrase.label).alias("label"),
             F.lit(phrase in NAMES).alias("names"), _strings(own).alias("words"), F.lit(key_at).alias("key_at"),
-            F.lit(len(key)).alias("key_size"), F.lit(number).alias("phrase")))
+            F.lit(len(key)).alias("key_size")))
     return F.array(*entries)
 
 

@@ -1,11 +1,13 @@
-"""Removing passages that repeat from earlier documents, line by line.
+"""Removing passages that repeat from earlier documents, word by word.
 
-Winnowing: every stretch of lines that holds a set number of words is a window, and the
-smallest line hash in it is its fingerprint.  Two equal stretches have equal fingerprints,
-so a repeat cannot be missed, and neighbouring windows mostly share theirs, so there are few.
-Where a fingerprint occurs in several places, the windows around it are compared over all
-their lines.  Windows that match an earlier place join up, in both directions, to the full
-repeated run, and its lines are deleted there.  The first place keeps them.
+Every stretch of a set number of words is a window, wherever lines begin and end.  Winnowing:
+the smallest hash of a few neighbouring words in a window is its fingerprint.  Equal windows
+have equal fingerprints, so a repeat cannot be missed, and neighbouring windows mostly share
+theirs.  Such a run of windows is one row, which keeps the rows few.
+
+Runs that are equal as a whole repeat the first of them.  Where runs share a fingerprint but
+differ, as they do at both ends of a repeated passage, their windows are compared one by one.
+So a passage is found to its first and last word.  The first place keeps it.
 
 Every place is compared with the first one only, so a passage that is everywhere costs no
 more than its number of places.
@@ -13,76 +15,141 @@ more than its number of places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.llm.expressions import let
 from equisift.llm.selection import KEY, document_key
 from equisift.llm.store import materialize
-from equisift.llm.words import count_words
 
 # Words that a repeated run must have at least.
 LEAST_WORDS = 50
+# Neighbouring words that are hashed together for fingerprints.
+GRAM = 8
+SPACE = " \t\n\x0b\x0c\r"
+# Stands for a deleted word.  In texts, the first character is always followed by ESCAPED.
+ESCAPE, ESCAPED, GONE = "\x01", "\x01\x02", "\x01\x03"
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+
+
+def _over_next(values: Column, n: int, combine) -> Column:
+    """Each value combined with the ``n - 1`` after it, in steps that double the reach."""
+    def joined(step):
+        return lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), combine)
+
+    reach = 1
+    while reach < n:
+        step = min(reach, n - reach)
+        values = let(values, joined(step))
+        reach += step
+    return values
+
+
+def _runs(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
+    """One row for each run of windows with the same ``fingerprint``: the document, ``at``
+    (words before the run), its ``windows``, a hash of its whole ``content``, and whether it
+    ``loops``, so that it may repeat itself."""
+    gram = min(GRAM, least_words)
+    grams = least_words - gram + 1
+
+    def runs(words, hashed, least):
+        last = F.size(words) - least_words
+        starts = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (F.get(least, i) != F.get(least, i - 1)))
+        return let(starts, lambda s: F.transform(s, lambda at, k: let(
+            F.coalesce(F.get(s, k + 1), last + 1) - at, lambda n: F.struct(
+                at.alias("at"), n.alias("windows"), F.get(least, at).alias("fingerprint"),
+                F.xxhash64(F.slice(words, at + 1, n + least_words - 1)).alias("content"),
+                (F.size(F.array_remove(F.slice(hashed, at + 1, n + grams - 1), F.get(least, at))) < n + grams - 2).alias("loops")))))
 
+    found = let(_word_hashes(F.col(text_col)), lambda words: F.when(F.size(words) >= least_words, let(
+        _over_next(words, gram, lambda a, b: F.xxhash64(a, b)),
+        lambda hashed: let(_over_next(hashed, grams, lambda a, b: F.least(a, b)), lambda least: runs(words, hashed, least)))))
+    return docs.select(F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)),
+                       F.explode(found).alias("run")).select("doc_id", *KEY, "run.*")
 
-def _windows(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
-    """One row for each line at which a window starts: the document, ``at`` (words before
-    it), the numbers of the window's ``lines``, its ``fingerprint``, where that stands
-    (``print_at``), and a hash of its whole ``content``."""
-    doc = ["doc_id", *KEY]
-    lines = docs.select(F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)),
-                        F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    # A row delivered twice is one document.
-    counted = lines.select(*doc, "line", F.xxhash64("text").alias("hash"), count_words(F.col("text")).alias("n")).where(
-        "n > 0").repartition(*KEY).dropDuplicates([*KEY, "line"])
-    by_doc = Window.partitionBy(*KEY)
-    placed = counted.withColumn("at", F.sum("n").over(by_doc.orderBy("line")) - F.col("n")).withColumn(
-        "words", F.sum("n").over(by_doc))
-    # Lines that begin within the next ``least_words`` words hold at least as many together.
-    window = by_doc.orderBy("at").rangeBetween(0, least_words - 1)
-    found = placed.select(
-        *doc, "at", "words", F.min(F.struct("hash", "at")).over(window).alias("least"),
-        F.collect_list(F.struct("line", "hash")).over(window).alias("inside"))
-    return found.where(F.col("at") + least_words <= F.col("words")).select(
-        *doc, "at", F.col("inside.line").alias("lines"), F.col("least.hash").alias("fingerprint"),
-        F.col("least.at").alias("print_at"), F.xxhash64("inside.hash").alias("content"))
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+
+def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines that belong to a run of at least ``least_words`` words found earlier: one row
-    per document with such lines, as its key and their sorted numbers ``lines``.  Earlier
-    means a smaller id (null is smallest), or further up in the same text."""
-    windows = materialize(_windows(docs, id_col, text_col, least_words), "windows")
-    prints = windows.groupBy("fingerprint").agg(
-        F.min(F.struct("doc_id", *KEY, "print_at")).alias("a"),
-        F.max(F.struct("doc_id", *KEY, "print_at")).alias("b")).where("a != b").select("fingerprint")
-    place = F.struct("doc_id", *KEY, "at")
-    met = windows.join(prints, "fingerprint", "left_semi").withColumn("place", place)
-    first = met.groupBy("fingerprint", "content").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = met.join(first, ["fingerprint", "content"]).where("place > first")
-    return later.select(*KEY, F.explode("lines").alias("line")).groupBy(*KEY).agg(
-        F.array_sort(F.collect_set("line")).alias("lines"))
+    """Words that belong to a run of at least ``least_words`` words found earlier: one row
+    per document with such words, as its key and sorted ``spans``, each from word ``start``
+    up to, not including, ``end``.  Earlier means a smaller id (null is smallest), or further
+    up in the same text."""
+    runs = materialize(_runs(docs, id_col, text_col, least_words).withColumn("place", F.struct("doc_id", *KEY, "at")).drop(
+        "doc_id", *KEY, "at"), "runs")
+    prints = runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b"), F.max("loops").alias("loops"))
+    met = materialize(runs.join(prints.where("a != b or loops").select("fingerprint"), "fingerprint", "left_semi"), "met_runs")
+    first = materialize(met.groupBy("fingerprint", "content").agg(
+        F.min("place").alias("first"), F.first("windows").alias("n"), F.max("loops").alias("loops")), "first_runs")
+    whole = met.join(first.select("fingerprint", "content", "first"), ["fingerprint", "content"]).where("place > first").select(
+        *(f"place.{k}" for k in KEY), F.col("place.at").alias("start"), (F.col("place.at") + F.col("windows") + least_words - 1).alias("end"))
+
+    # Runs that may repeat another in part, window by window.
+    partly = first.groupBy("fingerprint").agg(F.count("*").alias("kinds"), F.max("loops").alias("any")).where("kinds > 1 or any")
+    edges = first.join(partly.select("fingerprint"), "fingerprint", "left_semi").groupBy(*(F.col(f"first.{k}") for k in KEY)).agg(
+        F.first("first.doc_id").alias("doc_id"), F.collect_list(F.struct("first.at", "n")).alias("edges"))
+    texts = docs.select(*document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
+    windows = texts.join(edges.hint("merge"), KEY).select("doc_id", *KEY, F.explode(let(
+        _word_hashes(F.col("text")), lambda words: F.flatten(F.transform("edges", lambda e: F.transform(
+            F.sequence(e["at"], e["at"] + e["n"] - 1),
+            lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, least_words)).alias("content"))))))).alias("w"))
+    windows = materialize(windows.select(F.struct("doc_id", *KEY, "w.at").alias("place"), "w.content"), "edge_windows")
+    earliest = windows.groupBy("content").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    single = windows.join(earliest, "content").where("place > first").select(
+        *(f"place.{k}" for k in KEY), F.col("place.at").alias("start"), (F.col("place.at") + least_words).alias("end"))
+
+    # Spans that touch or overlap become one.
+    by_start = Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = whole.union(single).distinct().withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    return spans.withColumn("span", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))).groupBy(*KEY, "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")).groupBy(*KEY).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def _marked_lines(text: Column, spans: Column) -> Column:
+    """Lines of a text with ``GONE`` in place of every word in ``spans``."""
+    escaped = F.replace(text, F.lit(ESCAPE), F.lit(ESCAPED))
+
+    def part(words, start, end):
+        return F.array_join(F.slice(words, start + 1, end - start), "")
+
+    def marked(words):
+        return F.concat(
+            F.regexp_extract(escaped, r"^[\x20\x09-\x0D]*", 0),
+            F.array_join(F.transform(spans, lambda s, k: F.concat(
+                let(F.when(k > 0, F.get(spans, k - 1)["end"]).otherwise(0), lambda before: part(words, before, s["start"])),
+                F.regexp_replace(part(words, s["start"], s["end"]), r"[^\x20\x09-\x0D]+", GONE))), ""),
+            part(words, F.element_at(spans, -1)["end"], F.size(words)))
+
+    return F.split(let(F.regexp_extract_all(escaped, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)), marked), "\n")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the lines that :func:`repeated_lines` finds.
+    """``docs`` without the words that :func:`repeated_words` finds.
 
     Every row and column stays; only ``text`` changes, and a last column ``lines_dropped``
-    (in place of any of that name) counts what went.  Lines are compared as they are.  Null
-    texts stay null; blank lines count as no words and stay; a text may end up empty.  Rows
-    that repeat both id and text are treated alike.
+    (in place of any of that name) counts the lines that lost words.  A line that lost all its
+    words goes; in others, the white space after a word goes with it.  Words are compared as
+    they are, white space is not.  Null texts stay null; blank lines stay; a text may end up
+    empty.  Rows that repeat both id and text are treated alike.
     """
-    found = materialize(repeated_lines(docs, id_col, text_col, least_words), "repeated_lines")
+    found = materialize(repeated_words(docs, id_col, text_col, least_words), "repeated_words")
     whole = docs.select(F.struct(*docs.columns).alias("row"), *document_key(docs[id_col], docs[text_col]))
     # Texts are joined by a shuffle whether few or many have repeats, so the plan is the
     # same at every size.
     joined = whole.join(found.hint("merge"), KEY, "left")
     text = F.col("row")[text_col]
-    rest = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines")), lambda i: F.get(lines, i)), "\n"))
-    return joined.select(
-        *(F.when(F.col("lines").isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col("row")[c].alias(c)
-          for c in docs.columns if c != "lines_dropped"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("lines_dropped"))
+    left = lambda line: ~F.contains(line, F.lit(GONE)) | (F.btrim(F.replace(line, F.lit(GONE), F.lit("")), F.lit(SPACE)) != "")
+    rest = let(_marked_lines(text, F.col("spans")), lambda lines: F.struct(
+        F.replace(F.array_join(F.transform(F.filter(lines, left), lambda line: F.regexp_replace(
+            line, GONE + r"[\x20\x09-\x0D]*", "")), "\n"), F.lit(ESCAPED), F.lit(ESCAPE)).alias("text"),
+        F.size(F.filter(lines, lambda line: F.contains(line, F.lit(GONE)))).alias("n")))
+    judged = joined.select("row", F.when(F.col("spans").isNotNull(), rest).alias("rest"))
+    return judged.select(
+        *(F.when(F.col("rest").isNull(), F.col("row")[c]).otherwise(F.col("rest.text")).alias(c) if c == text_col
+          else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_dropped"),
+        F.coalesce("rest.n", F.lit(0)).alias("lines_dropped"))

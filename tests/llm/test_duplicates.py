@@ -137,21 +137,23 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark, drop, linked):
     assert drop(no_documents(spark)).count() == 0
 
 
-def plain_line_dedup(rows, least):
+def plain_dedup(rows, least):
+    """Delete every word of each window of ``least`` words that was seen before."""
     seen, out = set(), {}
     for doc_id, text in sorted({(r.doc_id, r.text) for r in rows if r.text is not None}, key=lambda r: (r[0] is not None, r[0] or 0)):
-        lines = text.split("\n")
-        sizes = [len(line.encode().split()) for line in lines]
-        full = [i for i, n in enumerate(sizes) if n]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
         gone = set()
-        for a in range(len(full)):
-            b = next((b for b in range(a, len(full) + 1) if sum(sizes[i] for i in full[a:b]) >= least), None)
-            if b is None:
-                break
-            window = tuple(lines[i] for i in full[a:b])
-            gone.update(full[a:b] if window in seen else [])
+        for i in range(len(words) - least + 1):
+            window = tuple(words[i : i + least])
+            gone.update(range(i, i + least) if window in seen else [])
             seen.add(window)
-        out[doc_id, text] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        lines, at = [], 0
+        for line in text.split("\n"):
+            start, *parts = re.split(r"(?=(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D])", line) if line.strip(" \t\x0b\x0c\r") else [line]
+            left = [p for i, p in enumerate(parts, at) if i not in gone]
+            lines += [start + "".join(left)] if left or not parts else []
+            at += len(parts)
+        out[doc_id, text] = "\n".join(lines)
     return sorted(str((r.doc_id, out.get((r.doc_id, r.text)))) for r in rows)
 
 
@@ -166,5 +168,23 @@ def test_repeated_lines(spark):
                             allowMissingColumns=True)
     found = drop_repeated_lines(docs)
     assert found.columns == [*docs.columns, "lines_dropped"]
-    assert sorted(str((r.doc_id, r.text)) for r in found.collect()) == plain_line_dedup(docs.collect(), 50)
+    assert sorted(str((r.doc_id, r.text)) for r in found.collect()) == plain_dedup(docs.collect(), 50)
     assert drop_repeated_lines(no_documents(spark)).count() == 0
+
+
+def test_repeated_passages_inside_lines(spark):
+    passage = sentence(90, 55)
+    cut = passage.split(" ")
+    texts = [
+        f"{sentence(91, 30)} {passage} {sentence(92, 30)}", f"  {sentence(93, 40)} {passage} \x01 {sentence(94, 9)}\n\nend",
+        # Over line ends, and one word too short.
+        "own " + " ".join(cut[:20]) + "\n" + "\t".join(cut[20:40]) + "\n" + " ".join(cut[40:]) + " own", "x " + " ".join(cut[:49]) + " y",
+        # The first place of these words has too few of them; the second has enough.
+        "p " + " ".join(cut[10:40]) + " " + sentence(95, 40), "q " + " ".join(cut[10:40]) + " " + sentence(95, 35) + " q",
+        "again and again " * 40, " ".join(f"w{i % 10}" for i in range(64)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    assert sorted(str((i, r.text)) for i, r in found.items()) == plain_dedup(docs.collect(), 50)
+    assert found[1].text == f"  {sentence(93, 40)} \x01 {sentence(94, 9)}\n\nend"
+    assert [found[i].lines_dropped for i in range(4)] == [0, 1, 3, 0]

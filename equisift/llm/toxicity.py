@@ -23,6 +23,8 @@ STEMS = (5, 7)
 # Labelled texts that the model learns from, at most.
 TRAINING_TEXTS = 20_000
 TOXIC_FROM = 0.3
+# Terms whose pairs are counted together; bounds a task's memory.
+BLOCK = 256
 # Bytes of a term as themselves in lower case, all others as spaces.  Terms are runs of
 # ASCII letters and digits and of anything beyond ASCII.
 TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
@@ -94,8 +96,56 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _ratio(toxic: np.ndarray, n: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Likelihood ratio of ``toxic`` among ``n`` texts against the ``usual`` share; 0 unless higher."""
+    rate = toxic / np.maximum(n, 1)
+    clean = n - toxic
+    found = 2 * (toxic * np.log(np.maximum(rate, 1e-9) / usual) + clean * np.log(np.maximum(1 - rate, 1e-9) / (1 - usual)))
+    return np.where(rate > usual, found, 0.0)
+
+
+def telling_pairs(texts: DataFrame, counts: DataFrame, share: float, least_texts: int = 5) -> set[int]:
+    """Slots of the terms that tell toxic texts together with another term.
+
+    A pair must be toxic more often than either of its terms, by more than chance gives the
+    best of as many pairs.  Terms in too few toxic texts for that are left out beforehand.
+    Each group counts the pairs of one block of terms with all others.
+    """
+    common = counts.where(F.col("toxic") >= least_texts).toPandas().sort_values("slot")
+    chance = 2 * np.log(max(2, len(common) * (len(common) - 1) / 2))
+    common = common[common["toxic"] >= chance / 2 / -np.log(share)]
+    slots, size = common["slot"].to_numpy(np.int32), len(common)
+    if size < 2:
+        return set()
+    usual = np.clip(np.maximum(common["toxic"] / common["n"], share).to_numpy(np.float64), 1e-3, 1 - 1e-3)
+
+    @F.pandas_udf("array<int>")
+    def places(some: pd.Series) -> pd.Series:
+        return some.map(lambda t: np.flatnonzero(np.isin(slots, t, assume_unique=True)).astype(np.int32))
+
+    def told(rows: pd.DataFrame) -> pd.DataFrame:
+        start = int(rows["block"].iloc[0]) * BLOCK
+        own = slice(start, min(start + BLOCK, size))
+        n, toxic = np.zeros((2, own.stop - start, size), np.float32)
+        at_once = max(1, (1 << 23) // size)
+        for first in range(0, len(rows), at_once):
+            some = rows.iloc[first : first + at_once]
+            held = np.zeros((len(some), size), np.float32)
+            for i, at in enumerate(some["terms"]):
+                held[i, at] = 1
+            n += held[:, own].T @ held
+            held = held[some["label"].to_numpy() > 0]
+            toxic += held[:, own].T @ held
+        a, b = np.nonzero(_ratio(toxic, n, np.maximum(usual[own, None], usual)) >= chance)
+        return pd.DataFrame({"slot": slots[np.union1d(a + start, b)]})
+
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((size - 1) // BLOCK))).alias("block")
+    placed = texts.select(places("terms").alias("terms"), "label").select("terms", "label", blocks)
+    return {r.slot for r in placed.groupBy("block").applyInPandas(told, "slot int").distinct().collect()}
+
+
 def telling_terms(texts: DataFrame, least_texts: int = 5) -> np.ndarray:
-    """Sorted slots of the terms that tell toxic texts from others.
+    """Sorted slots of the terms that tell toxic texts from others, alone or in a pair.
 
     ``texts`` has ``terms`` and ``label``.  A term must occur in ``least_texts`` texts, and
     its likelihood ratio must be higher than chance gives the best of as many terms.
@@ -108,7 +158,8 @@ def telling_terms(texts: DataFrame, least_texts: int = 5) -> np.ndarray:
     ratio = 2 * (part(F.col("toxic"), share) + part(F.col("n") - F.col("toxic"), 1 - share))
     chance = 2 * np.log(max(1, counts.count()))
     told = counts.where((F.col("n") >= least_texts) & (ratio >= float(chance)))
-    return np.array(sorted(r.slot for r in told.select("slot").collect()), np.int32)
+    alone = {r.slot for r in told.select("slot").collect()}
+    return np.array(sorted(alone | telling_pairs(texts, counts, share, least_texts)), np.int32)
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, id_col: str = "doc_id",

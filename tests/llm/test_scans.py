@@ -106,3 +106,19 @@ def test_toxicity_is_learned_from_terms_and_pairs(spark):
     assert score_toxicity(no_documents(spark), train(no_documents(spark), spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
     untrained = train(odd_documents(spark), spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int"))
     assert score_toxicity(spark.createDataFrame([], SCHEMA), untrained).count() == 0
+
+
+def test_toxicity_is_learned_from_a_pair_of_harmless_terms(spark):
+    # Made-up words: gruk is an insult.  Texts where zorg and blik meet are toxic too, but each
+    # of the two alone is no more frequent in toxic texts than in others.
+    rows, labels = [], []
+    for i in range(1600):
+        kind = i % 20
+        rows.append((i, sentence(i, 30) + " zorg" * (kind < 10) + " blik" * (kind == 0 or 10 <= kind < 19) + " gruk" * (kind == 19)))
+        labels.append((i, int(kind in (0, 19))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    unseen = [r for r in score_toxicity(docs, model).collect() if r.held_out]
+    assert sum(labels[r.doc_id][1] for r in unseen) > 20
+    assert all(r.predicted for r in unseen if labels[r.doc_id][1])
+    assert sum(r.predicted == labels[r.doc_id][1] for r in unseen) > 0.97 * len(unseen)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equisift.llm.exact import exact_duplicates
 from equisift.llm.licenses import scan_licenses
@@ -14,6 +15,7 @@ from equisift.llm.simhash import simhash_groups
 from equisift.llm.store import read_documents
 from equisift.llm.toxicity import score_toxicity, train
 from equisift.llm.warc import archived_pages, capture_history, write_archives
+from equisift.llm.windows import drop_repeated_windows
 from equisift.sources.storage import work_path
 
 
@@ -63,3 +65,9 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "text", "archives", unique=True)
     write_archives(read_documents(spark, root, "pages"), path)
     return archived_pages(capture_history(spark, path))
+
+
+def repeated_windows(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the words that earlier ones already say."""
+    kept = drop_repeated_windows(read_documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

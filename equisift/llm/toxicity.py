@@ -8,6 +8,7 @@ only add up would miss.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -23,8 +24,6 @@ STEMS = (5, 7)
 # Labelled texts that the model learns from, at most.
 TRAINING_TEXTS = 20_000
 TOXIC_FROM = 0.3
-# Terms whose pairs are counted together; bounds a task's memory.
-BLOCK = 256
 # Bytes of a term as themselves in lower case, all others as spaces.  Terms are runs of
 # ASCII letters and digits and of anything beyond ASCII.
 TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
@@ -104,44 +103,58 @@ def _ratio(toxic: np.ndarray, n: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return np.where(rate > usual, found, 0.0)
 
 
+def _bitmaps(texts: list[np.ndarray], terms: int) -> np.ndarray:
+    """For each term a row of bits, one for each text, set where the text has the term."""
+    bits = np.zeros((terms, -(-len(texts) // 64) * 8), np.uint8)
+    for i, at in enumerate(texts):
+        bits[at, i >> 3] |= np.uint8(1 << (i & 7))
+    return bits.view(np.uint64)
+
+
 def telling_pairs(texts: DataFrame, counts: DataFrame, share: float, least_texts: int = 5) -> set[int]:
     """Slots of the terms that tell toxic texts together with another term.
 
     A pair must be toxic more often than either of its terms, by more than chance gives the
-    best of as many pairs.  Terms in too few toxic texts for that are left out beforehand.
-    Each group counts the pairs of one block of terms with all others.
+    best of as many pairs.  That takes a number of toxic texts with both terms, so toxic texts
+    are counted first, and others only for the pairs left.  The texts of a term are a row of
+    bits, so the memory needed is an eighth of a byte for each term in that many toxic texts
+    and each of the training texts, whose number is bounded.  Tasks share out the terms.
     """
+    spark = texts.sparkSession
     common = counts.where(F.col("toxic") >= least_texts).toPandas().sort_values("slot")
     chance = 2 * np.log(max(2, len(common) * (len(common) - 1) / 2))
-    common = common[common["toxic"] >= chance / 2 / -np.log(share)]
-    slots, size = common["slot"].to_numpy(np.int32), len(common)
-    if size < 2:
-        return set()
     usual = np.clip(np.maximum(common["toxic"] / common["n"], share).to_numpy(np.float64), 1e-3, 1 - 1e-3)
+    # Toxic texts that a pair with the term must have, if no other text has it.
+    needed = chance / 2 / -np.log(usual)
+    able = common["toxic"].to_numpy() >= needed
+    slots, usual, needed = common["slot"].to_numpy(np.int32)[able], usual[able], needed[able]
+    if slots.size < 2:
+        return set()
 
     @F.pandas_udf("array<int>")
     def places(some: pd.Series) -> pd.Series:
         return some.map(lambda t: np.flatnonzero(np.isin(slots, t, assume_unique=True)).astype(np.int32))
 
-    def told(rows: pd.DataFrame) -> pd.DataFrame:
-        start = int(rows["block"].iloc[0]) * BLOCK
-        own = slice(start, min(start + BLOCK, size))
-        n, toxic = np.zeros((2, own.stop - start, size), np.float32)
-        at_once = max(1, (1 << 23) // size)
-        for first in range(0, len(rows), at_once):
-            some = rows.iloc[first : first + at_once]
-            held = np.zeros((len(some), size), np.float32)
-            for i, at in enumerate(some["terms"]):
-                held[i, at] = 1
-            n += held[:, own].T @ held
-            held = held[some["label"].to_numpy() > 0]
-            toxic += held[:, own].T @ held
-        a, b = np.nonzero(_ratio(toxic, n, np.maximum(usual[own, None], usual)) >= chance)
-        return pd.DataFrame({"slot": slots[np.union1d(a + start, b)]})
-
-    blocks = F.explode(F.sequence(F.lit(0), F.lit((size - 1) // BLOCK))).alias("block")
-    placed = texts.select(places("terms").alias("terms"), "label").select("terms", "label", blocks)
-    return {r.slot for r in placed.groupBy("block").applyInPandas(told, "slot int").distinct().collect()}
+    placed = texts.select(places("terms").alias("terms"), "label").toPandas()
+    toxic = (placed["label"] > 0).to_numpy()
+    shared = spark.sparkContext.broadcast(tuple(_bitmaps(list(placed["terms"][kind]), slots.size) for kind in (toxic, ~toxic)))
+
+    def told(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bad, others = shared.value
+        for batch in batches:
+            found: set[int] = set()
+            for a in batch["id"]:
+                n = np.bitwise_count(bad[a + 1 :] & bad[a]).sum(1, np.int64)
+                b = np.flatnonzero(n >= np.maximum(needed[a + 1 :], needed[a]))
+                n, b = n[b], b + a + 1
+                clean = np.bitwise_count(others[b] & others[a]).sum(1, np.int64)
+                b = b[_ratio(n, n + clean, np.maximum(usual[b], usual[a])) >= chance]
+                found.update(b.tolist(), [a] if b.size else [])
+            yield pd.DataFrame({"slot": slots[sorted(found)]})
+
+    # Early terms meet more others, so terms are dealt out in turn.
+    terms = spark.range(slots.size).repartition(spark.sparkContext.defaultParallelism * 4)
+    return {r.slot for r in terms.mapInPandas(told, "slot int").distinct().collect()}
 
 
 def telling_terms(texts: DataFrame, least_texts: int = 5) -> np.ndarray:

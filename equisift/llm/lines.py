@@ -89,15 +89,17 @@ def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Runs that may repeat another in part, window by window.
     partly = first.groupBy("fingerprint").agg(F.count("*").alias("kinds"), F.max("loops").alias("any")).where("kinds > 1 or any")
     edges = first.join(partly.select("fingerprint"), "fingerprint", "left_semi").groupBy(*(F.col(f"first.{k}") for k in KEY)).agg(
-        F.first("first.doc_id").alias("doc_id"), F.collect_list(F.struct("first.at", "n")).alias("edges"))
+        F.first("first.doc_id").alias("doc_id"), F.collect_list(F.struct("first.at", "n", "fingerprint")).alias("edges"))
     texts = docs.select(*document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
     windows = texts.join(edges.hint("merge"), KEY).select("doc_id", *KEY, F.explode(let(
         _word_hashes(F.col("text")), lambda words: F.flatten(F.transform("edges", lambda e: F.transform(
-            F.sequence(e["at"], e["at"] + e["n"] - 1),
-            lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, least_words)).alias("content"))))))).alias("w"))
-    windows = materialize(windows.select(F.struct("doc_id", *KEY, "w.at").alias("place"), "w.content"), "edge_windows")
-    earliest = windows.groupBy("content").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    single = windows.join(earliest, "content").where("place > first").select(
+            F.slice(_over_next(F.slice(words, e["at"] + 1, e["n"] + least_words - 1), least_words, lambda a, b: F.xxhash64(a, b)), 1, e["n"]),
+            lambda content, i: F.struct((e["at"] + i).alias("at"), e["fingerprint"].alias("fingerprint"), content.alias("content"))))))).alias("w"))
+    windows = materialize(windows.select(F.struct("doc_id", *KEY, "w.at").alias("place"), "w.fingerprint", "w.content"), "edge_windows")
+    # Written, so that Spark can split the join where one window is everywhere.
+    earliest = materialize(windows.groupBy("fingerprint", "content").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")).where("first != last"), "earliest_windows")
+    single = windows.join(earliest, ["fingerprint", "content"]).where("place > first").select(
         *(f"place.{k}" for k in KEY), F.col("place.at").alias("start"), (F.col("place.at") + least_words).alias("end"))
 
     # Spans that touch or overlap become one.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from equisift.llm.selection import KEY, document_key
-from equisift.llm.store import materialize
+from equisift.llm.store import materialize, temporary
 
 WINDOW, GRAM = 13, 4
 # Windows in one packed string at most; only texts that repeat a few words have that many.
@@ -155,30 +155,29 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     any, as its key and ``starts``, in words from 0.  A null id is larger than any other."""
     gram = min(GRAM, window)
     rows = docs.select(F.col(id_col).alias("id"), *document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
-    pieces = materialize(rows.select("id", *KEY, F.explode(_found(window, gram)("text")).alias("piece")).select(
-        "id", *KEY, "piece.*"), "super_kmers")
     # The largest id, null if there is a null one.
     last = F.when(F.count("*") == F.count("id"), F.max("id"))
-    met = pieces.groupBy("minimiser").agg(F.min("id").alias("first"), last.alias("last"), F.count("*").alias("places")).where(
-        "first < last or (first is not null and last is null)").select("minimiser", (F.col("places") > CROWD).alias("crowd"))
-    # Repeated rows have the same pieces.
-    chosen = pieces.join(met, "minimiser").groupBy(*KEY).agg(F.collect_set(F.struct("minimiser", "at", "n", "crowd")).alias("pieces"))
-    chosen = materialize(chosen, "shared_super_kmers")
-
-    packed = rows.join(chosen.hint("merge"), KEY).select("id", *KEY, F.explode(_packed(window)("text", "pieces")).alias("p"))
-    # A window dealt out alone meets its like under a hash of its own.
-    packed = materialize(packed.select(
+    found = rows.select("id", *KEY, F.explode(_found(window, gram)("text")).alias("piece")).select("id", *KEY, "piece.*")
+    with temporary(found, "super_kmers") as pieces:
+        met = pieces.groupBy("minimiser").agg(F.min("id").alias("first"), last.alias("last"), F.count("*").alias("places")).where(
+            "first < last or (first is not null and last is null)").select("minimiser", (F.col("places") > CROWD).alias("crowd"))
+        # Repeated rows have the same pieces.
+        chosen = materialize(pieces.join(met, "minimiser").groupBy(*KEY).agg(
+            F.collect_set(F.struct("minimiser", "at", "n", "crowd")).alias("pieces")), "shared_super_kmers")
+
+    cut = rows.join(chosen.hint("merge"), KEY).select("id", *KEY, F.explode(_packed(window)("text", "pieces")).alias("p")).select(
+        # A window dealt out alone meets its like under a hash of its own.
         "id", *KEY, F.when(F.col("p.crowd"), F.xxhash64(F.lit("alone"), "p.packed")).otherwise(F.col("p.minimiser")).alias("minimiser"),
-        F.xxhash64("p.packed").alias("content"), "p.at", "p.packed"), "packed_windows")
-    strings = packed.groupBy("minimiser", "content", "packed").agg(F.min("id").alias("first"), last.alias("last"))
-    schema = strings.select("minimiser", "content", F.array("first").alias("firsts")).schema
-    firsts = materialize(strings.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
-        _sorted_buckets(window, to_arrow_schema(schema)), schema), "first_windows")
-
-    earlier = lambda first: first.isNotNull() & (F.col("id").isNull() | (first < F.col("id")))
-    starts = F.filter(F.transform("firsts", lambda first, k: F.when(earlier(first), F.col("at") + k)), lambda at: at.isNotNull())
-    return packed.join(firsts, ["minimiser", "content"]).select(*KEY, starts.alias("starts")).where("size(starts) > 0").groupBy(*KEY).agg(
-        F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
+        F.xxhash64("p.packed").alias("content"), "p.at", "p.packed")
+    with temporary(cut, "packed_windows") as packed:
+        strings = packed.groupBy("minimiser", "content", "packed").agg(F.min("id").alias("first"), last.alias("last"))
+        schema = strings.select("minimiser", "content", F.array("first").alias("firsts")).schema
+        firsts = materialize(strings.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
+            _sorted_buckets(window, to_arrow_schema(schema)), schema), "first_windows")
+        earlier = lambda first: first.isNotNull() & (F.col("id").isNull() | (first < F.col("id")))
+        starts = F.filter(F.transform("firsts", lambda first, k: F.when(earlier(first), F.col("at") + k)), lambda at: at.isNotNull())
+        met = packed.join(firsts, ["minimiser", "content"]).select(*KEY, starts.alias("starts")).where("size(starts) > 0")
+        return materialize(met.groupBy(*KEY).agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")), "repeated_windows")
 
 
 def _kept(window: int):
@@ -206,7 +205,7 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
     its words, and those removed.  Null texts stay null.  A null id is larger than any other.
     Rows with the same id never remove each other's words.
     """
-    found = materialize(repeated_windows(docs, id_col, text_col, window), "repeated_windows")
+    found = repeated_windows(docs, id_col, text_col, window)
     whole = docs.select(F.struct(*docs.columns).alias("row"), *document_key(docs[id_col], docs[text_col]))
     judged = whole.join(found.hint("merge"), KEY, "left").select("row", _kept(window)(F.col("row")[text_col], "starts").alias("kept"))
     return judged.select(

@@ -11,7 +11,7 @@ fraction of its factor's variance marks the factors as collinear and the fit is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import FACTORS, as_date
@@ -199,3 +199,62 @@ def fallback_factors(returns: DataFrame, risk_free: float = 0.065, periods: int
         (F.avg("ret") - float(risk_free) / periods).alias("mkt_rf"),
         F.count(F.lit(1)).cast("long").alias("n_tickers"),
     )
+
+
+# A factor whose variance in a window is below this fraction of its mean square so far doesn't
+# vary there; what is left is rounding.
+CONSTANT_TOLERANCE = 1e-12
+
+
+def rolling_factor_betas(obs: DataFrame, weeks: int = 104) -> DataFrame:
+    """:func:`factor_betas` of every ``weeks`` consecutive rows of a ticker, named by the last
+    one's ``week_end`` and with the ``first_week``.
+
+    The sums of products that a regression needs run along each ticker's weeks, and a window's
+    are the difference of two of them.  So each week is read once, however long the windows
+    are, and later weeks never change earlier rows.
+    """
+    p, names = len(FACTORS), [*FACTORS, "y"]
+    pairs = [(i, j) for i in range(p) for j in range(i, p + 1)]
+    by_week = Window.partitionBy("ticker").orderBy("week_end")
+    so_far = by_week.rowsBetween(Window.unboundedPreceding, 0)
+    running = F.array(*[F.sum(x).over(so_far) for x in names], *[F.sum(F.col(names[i]) * F.col(names[j])).over(so_far) for i, j in pairs])
+    sums = obs.select("ticker", "week_end", running.alias("upto"), F.row_number().over(by_week).alias("n"),
+                      F.lag("week_end", weeks - 1).over(by_week).alias("first_week")).withColumn("before", F.lag("upto", weeks).over(by_week))
+    mean = F.transform(F.when(F.col("before").isNull(), F.col("upto")).otherwise(
+        F.zip_with("upto", "before", lambda now, before: now - before)), lambda total: total / weeks)
+    means = sums.where(F.col("n") >= weeks).withColumn("mean", mean)
+
+    at = {pair: p + 1 + k for k, pair in enumerate(pairs)}
+    m = lambda i: F.get("mean", F.lit(i))
+    cov = lambda i, j: m(at[min(i, j), max(i, j)]) - m(i) * m(j)
+    varies = lambda i: F.when(cov(i, i) > CONSTANT_TOLERANCE * F.get("upto", F.lit(at[i, i])) / F.col("n"), cov(i, i)).otherwise(0.0)
+    system = means.select("*", F.array(*[F.array(*[cov(i, j) for j in range(p + 1)]) for i in range(p)]).alias("system"),
+                          F.array(*[varies(i) for i in range(p)]).alias("var"))
+    solved = system.withColumn("beta", _solve(F.col("system"), F.col("var"), p))
+    solved = solved.withColumn("beta", F.when(~F.exists("beta", lambda b: b.isNull() | F.isnan(b)), F.col("beta")))
+    alpha = m(p)
+    for i in range(p):
+        alpha = alpha - F.get("beta", F.lit(i)) * m(i)
+    return solved.select("ticker", "week_end", "first_week", alpha.alias("alpha"), *[F.get("beta", F.lit(i)).alias(f"beta_{f}") for i, f in enumerate(FACTORS)])
+
+
+def momentum_factor(grid: DataFrame, share: float = 0.3, recent: int = 4, long_ago: int = 52) -> DataFrame:
+    """Weekly return of the stocks that rose most over the year before last month, less that of
+    those that rose least.
+
+    ``grid`` has every week of a ticker with its ``close``, null in an empty week, and ``ret``.  An
+    empty week counts with the close before it.  Weeks with too few tickers for a side are left out.
+    """
+    by_week = Window.partitionBy("ticker").orderBy("week_end")
+    filled = F.last("close", ignorenulls=True).over(by_week.rowsBetween(Window.unboundedPreceding, 0))
+    closes = grid.select("ticker", "week_end", "ret", filled.alias("filled"))
+    closes = closes.select("ticker", "week_end", "ret", F.lag("filled", recent).over(by_week).alias("new"), F.lag("filled", long_ago).over(by_week).alias("old"))
+    taking_part = closes.where("ret IS NOT NULL AND new > 0 AND old > 0").withColumn("momentum", F.col("new") / F.col("old") - 1)
+    # A week holds each stock of the universe once.
+    week = Window.partitionBy("week_end")
+    ranked = taking_part.withColumn("place", F.row_number().over(week.orderBy("momentum", "ticker"))).withColumn("n", F.count("*").over(week))
+    side = F.floor(F.round(F.lit(share) * F.col("n"), 9))
+    return ranked.where(side >= 1).groupBy("week_end").agg(
+        (F.avg(F.when(F.col("place") > F.col("n") - side, F.col("ret"))) - F.avg(F.when(F.col("place") <= side, F.col("ret")))).alias("wml"),
+        F.count("*").alias("n_tickers"))

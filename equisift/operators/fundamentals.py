@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equisift.config import as_date
 from equisift.functions.dates import parse_fiscal_period
 from equisift.functions.numbers import clean_double
 from equisift.functions.text import to_symbol
@@ -47,9 +48,10 @@ def order_fiscal_periods(valid: DataFrame) -> DataFrame:
 
 def _trailing(valid: DataFrame, years: int = 3) -> DataFrame:
     """Per symbol: revenue CAGR over the last ``years`` row steps and average net margin of
-    the last ``years`` rows, in one grouped pass over the latest ``years + 1`` rows."""
+    the last ``years`` rows, in one grouped pass over the latest ``years + 1`` rows.  A NaN
+    keeps its row's place but is no number."""
     ranked = order_fiscal_periods(valid).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
-    ranked = ranked.where(F.col("rn") <= years + 1)
+    ranked = ranked.where(F.col("rn") <= years + 1).withColumns({c: clean_double(c) for c in ("sales", "net_profit")})
     k = F.least(F.col("n") - 1, F.lit(years))
     margin = F.when((F.col("rn") <= years) & (F.col("sales") != 0) & F.col("net_profit").isNotNull(), F.col("net_profit") / F.col("sales"))
     k_row = F.least(F.col("_n") - 1, F.lit(years))
@@ -78,6 +80,34 @@ def net_margin_avg(valid: DataFrame, years: int = 3) -> DataFrame:
     return _trailing(valid, years).select("symbol", "npm_avg_3yr")
 
 
+def point_in_time(valid: DataFrame, first, last, lag_months: int = 3, years: int = 3) -> DataFrame:
+    """:func:`revenue_cagr` and :func:`net_margin_avg` as known at every start of a month from
+    ``first`` to ``last``, when a statement is known ``lag_months`` after its period.
+
+    What is known of a company changes only with a new period, so the figures are worked out
+    once for each period, from the statements up to it, and then hold until the next one.
+    """
+    by_period = Window.partitionBy("symbol").orderBy("period", "row_id")
+    sales, profit = clean_double("sales"), clean_double("net_profit")
+    margin = F.when((sales != 0) & profit.isNotNull(), profit / sales)
+    steps = F.least(F.col("n_known") - 1, F.lit(years))
+    rows = valid.select(
+        "symbol", "period", sales.alias("end"), F.row_number().over(by_period).cast("long").alias("n_known"),
+        F.array(*[F.lag(sales, k).over(by_period) for k in range(years + 1)]).alias("earlier"),
+        (100 * F.avg(margin).over(by_period.rowsBetween(1 - years, 0))).alias("npm_avg_3yr"),
+        F.lead("period").over(by_period).alias("next"))
+    start = F.get("earlier", steps.cast("int"))
+    cagr = F.when((steps >= 1) & (F.col("end") > 0) & (start > 0), 100 * (F.pow(F.col("end") / start, 1.0 / steps) - 1))
+    known = lambda period: F.add_months(period, lag_months)
+    month_from = lambda day: F.when(F.day(day) == 1, day).otherwise(F.add_months(F.trunc(day, "month"), 1))
+    since = F.greatest(month_from(known("period")), month_from(F.lit(as_date(first))))
+    until = F.least(F.trunc(F.date_sub(known("next"), 1), "month"), F.trunc(F.lit(as_date(last)), "month"))
+    # The last row of a period has all its statements, restated ones included.
+    return rows.where("next IS NULL OR next > period").select(
+        F.explode(F.when(since <= until, F.sequence(since, until, F.expr("INTERVAL 1 MONTH")))).alias("run_date"), "symbol", "n_known",
+        F.col("period").alias("latest_period"), cagr.alias("revenue_cagr_3yr"), "npm_avg_3yr")
+
+
 def clean_key_metrics(metrics: DataFrame) -> DataFrame:
     """Key-metric measures as doubles with NaN as null; infinities stay."""
     return metrics.select(

@@ -294,3 +294,78 @@ def unpivot_prices(wide: DataFrame, date_col: str = "trade_date") -> DataFrame:
         ).limit(0)
     long = wide.unpivot([F.col(date_col)], [F.col(f"`{c}`").cast("double").alias(c) for c in value_cols], "ticker", "close")
     return long.where(F.col("close").isNotNull()).select("ticker", F.col(date_col).alias("trade_date"), "close")
+
+
+SPLIT_RATIOS = (2, 5, 10)
+
+
+def split_adjusted_closes(daily: DataFrame, ratios=SPLIT_RATIOS, most_change: float = 0.2) -> DataFrame:
+    """Find share splits in (ticker, trade_date, close) and divide earlier closes by their ratio.
+
+    A split is a fall to one ``ratios``-th of the last close, give or take ``most_change``, the most
+    that a price moves by itself from one date to the next.  The date after must not take it back,
+    or it was a single wrong price.  Closes that aren't positive numbers are left out.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("trade_date")
+    closes = daily.where((F.col("close") > 0) & (F.col("close") < float("inf"))).select(
+        "ticker", "trade_date", F.col("close").alias("raw_close"), F.lag("close").over(by_date).alias("last"), F.lead("close").over(by_date).alias("next"))
+
+    def near(price, times, days):
+        change = price * times / F.col("last")
+        # Room for rounding at the very limit.
+        return (change >= (1 - most_change) ** days - 1e-9) & (change <= (1 + most_change) ** days + 1e-9)
+
+    found = F.coalesce(*[F.when(near(F.col("raw_close"), r, 1) & (F.col("next").isNull() | near(F.col("next"), r, 2)), F.lit(float(r))) for r in ratios], F.lit(1.0))
+    later = by_date.rowsBetween(1, Window.unboundedFollowing)
+    return closes.withColumn("split_ratio", found).select(
+        "ticker", "trade_date", "raw_close", "split_ratio",
+        (F.col("raw_close") / F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))).alias("adj_close"))
+
+
+def worst_drawdowns(daily: DataFrame) -> DataFrame:
+    """Each ticker's deepest fall from a peak, in percent, with the dates of peak, trough and
+    recovery, and how far its last close is below its peak.  Closes that aren't positive numbers
+    are left out.  A ticker that never fell has no dates."""
+    by_ticker = Window.partitionBy("ticker")
+    so_far = by_ticker.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    closes = daily.where((F.col("close") > 0) & (F.col("close") < float("inf"))).withColumn("peak", F.max(F.struct("close", "trade_date")).over(so_far))
+    falls = closes.withColumn("fall", 100 * (F.col("close") / F.col("peak.close") - 1))
+    falls = falls.withColumn("worst", F.min(F.struct("fall", "trade_date", "peak")).over(by_ticker))
+    recovered = F.when((F.col("trade_date") > F.col("worst.trade_date")) & (F.col("close") >= F.col("worst.peak.close")), F.col("trade_date"))
+    found = falls.groupBy("ticker").agg(F.first("worst").alias("worst"), F.min(recovered).alias("recovery"), F.max_by("fall", "trade_date").alias("current_pct"))
+    fell = lambda date: F.when(F.col("worst.fall") < 0, date)
+    return found.select("ticker", F.col("worst.fall").alias("drawdown_pct"), fell(F.col("worst.peak.trade_date")).alias("peak_date"),
+                        fell(F.col("worst.trade_date")).alias("trough_date"), fell(F.col("recovery")).alias("recovery_date"), "current_pct")
+
+
+def market_days(bars: DataFrame, as_of, days: int) -> list:
+    """The ``days`` latest dates before ``as_of`` on which any ticker has a usable bar, latest first.
+    Looks at recent bars first and further back only if those have too few."""
+    end, span = as_date(as_of), 2 * days + 30
+    while True:
+        some = bar_window(bars, end, span)
+        found = [r.d for r in winning_deliveries(some).where(usable_close()).select(F.to_date("bar_time").alias("d")).distinct().orderBy(F.desc("d")).limit(days).collect()]
+        if len(found) == days or bars.where(F.col("bar_time") < F.lit(str(end - dt.timedelta(days=span))).cast("timestamp_ntz")).isEmpty():
+            return found
+        span *= 4
+
+
+def trading_liquidity(universe: DataFrame, bars: DataFrame, as_of, days: int = 60) -> DataFrame:
+    """Median money traded a day in each stock of ``universe`` over the last ``days`` market days.
+
+    A day without a usable bar counts as 0.  A day whose bars all lack a volume is unknown
+    and doesn't count.
+    """
+    recent = market_days(bars, as_of, days)
+    # At most one entry for each of ``days`` in a ticker's list.
+    window = bar_window(bars, as_of, (as_date(as_of) - recent[-1]).days) if recent else bars.limit(0)
+    traded = winning_deliveries(window, ("close", "volume")).where(usable_close()).groupBy("ticker", F.to_date("bar_time").alias("day")).agg(
+        F.sum(F.col("close") * F.col("volume")).alias("value"))
+    per_ticker = traded.groupBy("ticker").agg(F.collect_list("value").alias("known"), F.count("*").alias("n"), F.count("value").alias("n_known"))
+    joined = universe.select("ticker").join(per_ticker, "ticker", "left").select(
+        "ticker", F.coalesce("known", F.array().cast("array<double>")).alias("known"), F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_known", F.lit(0)).alias("n_known"))
+    all_days = joined.select("ticker", (F.col("n") - F.col("n_known")).alias("unknown_days"),
+                             F.sort_array(F.concat("known", F.array_repeat(F.lit(0.0), (F.lit(len(recent)) - F.col("n")).cast("int")))).alias("v"))
+    middle = (F.get("v", F.floor((F.size("v") - 1) / 2).cast("int")) + F.get("v", F.floor(F.size("v") / 2).cast("int"))) / 2
+    return all_days.select("ticker", middle.alias("median_value"), F.size(F.filter("v", lambda x: x > 0)).cast("long").alias("traded_days"),
+                           F.col("unknown_days").cast("long").alias("unknown_days"))

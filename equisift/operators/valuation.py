@@ -160,9 +160,10 @@ def resolve_classification(df: DataFrame) -> DataFrame:
     return df.withColumn("sector", fix("sector")).withColumn("industry", fix("industry"))
 
 
-def pe_valuation(model: PEModel, inputs: DataFrame) -> DataFrame:
-    """Value every stock with a valuation_inputs row."""
-    valued = fair_value(predict_pe(model, inputs))
+def pe_valuation(model: PEModel | None, inputs: DataFrame) -> DataFrame:
+    """Value every stock with a valuation_inputs row; without a model, none has a value."""
+    predicted = predict_pe(model, inputs) if model else inputs.withColumn("predicted_pe", F.lit(None).cast("double"))
+    valued = fair_value(predicted)
     return resolve_classification(valued).select(
         "ticker",
         "sector",

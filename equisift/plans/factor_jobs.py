@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, FACTORS, ScreenConfig
@@ -38,23 +38,45 @@ def factor_betas(spark: SparkSession, root: str, factors=FACTORS, cfg: ScreenCon
     return FX.factor_betas(align_factors(spark, root, cfg), list(factors)).select(*FX.FIT_COLUMNS)
 
 
+def rolling_factor_betas(spark: SparkSession, root: str, weeks: int = 104, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """How each stock's factor exposures drift: the regression over every two-year window."""
+    return FX.rolling_factor_betas(align_factors(spark, root, cfg), weeks)
+
+
+def momentum_factor(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """The momentum factor from the universe's own prices, also for weeks whose stored factors
+    aren't published yet."""
+    returns = F.count("ret").over(Window.partitionBy("ticker"))
+    weekly = I.weekly_table(I.universe_daily(spark, root, cfg), cfg).withColumn("returns", returns)
+    return FX.momentum_factor(weekly.where(F.col("returns") > cfg.min_weekly_returns))
+
+
 def factor_model_fits(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Fits of the screen's stage: written once per run, with the factor set recorded
     (stored factors, or the fallback market factor when none exist).  A ticker with returns
     but no week of factors has ``n_obs`` 0."""
+    return _screen_fits(spark, root, cfg).select(*FX.FIT_COLUMNS, "expected_return", "expected_sharpe")
+
+
+def _screen_fits(spark: SparkSession, root: str, cfg: ScreenConfig) -> DataFrame:
     from equisift.plans.screen import ScreenRun
 
-    return ScreenRun(spark, root, cfg).fits().select(*FX.FIT_COLUMNS, "expected_return", "expected_sharpe")
+    return ScreenRun(spark, root, cfg).fits()
+
+
+def _stored_factor_fits(spark: SparkSession, root: str, cfg: ScreenConfig) -> DataFrame:
+    """Fits of the tickers with at least one week of stored factors; none without such factors."""
+    return _screen_fits(spark, root, cfg).where("n_obs > 0 AND factor_set = 'stored'")
 
 
 def expected_return(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """One row per ticker with at least one week of factors."""
-    return factor_model_fits(spark, root, cfg).where("n_obs > 0").select("ticker", "expected_return")
+    """One row per ticker with at least one week of stored factors."""
+    return _stored_factor_fits(spark, root, cfg).select("ticker", "expected_return")
 
 
 def expected_sharpe(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """One row per ticker with at least one week of factors."""
-    return factor_model_fits(spark, root, cfg).where("n_obs > 0").select("ticker", "expected_sharpe")
+    """One row per ticker with at least one week of stored factors."""
+    return _stored_factor_fits(spark, root, cfg).select("ticker", "expected_sharpe")
 
 
 def sharpe_filter(spark: SparkSession, root: str, min_sharpe: float = 1.0, cfg: ScreenConfig = DEFAULT) -> DataFrame:

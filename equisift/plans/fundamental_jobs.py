@@ -30,6 +30,12 @@ def order_fiscal_periods(spark: SparkSession, root: str) -> DataFrame:
     return FU.order_fiscal_periods(FU.valid_annual_rows(_annual(spark, root)))
 
 
+def point_in_time_fundamentals(spark: SparkSession, root: str, first="2016-02-01", last="2027-01-01", lag_months: int = 3) -> DataFrame:
+    """Revenue growth and net margin as known at each past run date, so that past screens don't use
+    later statements."""
+    return FU.point_in_time(FU.valid_annual_rows(I.table(spark, root, "annual_profit_loss")), first, last, lag_months)
+
+
 def revenue_cagr(spark: SparkSession, root: str, years: int = 3) -> DataFrame:
     return FU.revenue_cagr(FU.valid_annual_rows(_annual(spark, root)), years)
 

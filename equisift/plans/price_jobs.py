@@ -10,7 +10,7 @@ from equisift.operators import prices as P
 from equisift.operators import universe as U
 from equisift.plans import inputs as I
 from equisift.sources.storage import work_path
-from equisift.streaming.bars import PriceBarStore
+from equisift.streaming.bars import BUCKETS, PriceBarStore
 
 
 def _bars(spark, root):
@@ -21,14 +21,25 @@ def select_close(spark: SparkSession, root: str) -> DataFrame:
     return P.select_close(_bars(spark, root))
 
 
-def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def ingest_price_bars(spark: SparkSession, root: str, store: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Upsert all deliveries into a daily-close store (fresh by default) and return the
     daily table; unusable bars land in the store's quarantine."""
-    s = PriceBarStore(spark, store or work_path(spark, "bars", unique=True), weekly=False)
+    s = PriceBarStore(spark, store or work_path(spark, "bars", unique=True), weekly=False, buckets=buckets)
     s.ingest(_bars(spark, root))
     return s.daily()
 
 
+def worst_drawdowns(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Each universe stock's deepest fall in the look-back, its recovery, and where it stands."""
+    return P.worst_drawdowns(I.universe_daily(spark, root, cfg))
+
+
+def trading_liquidity(spark: SparkSession, root: str, as_of=DEFAULT.as_of, days: int = 60) -> DataFrame:
+    """How much of each universe stock is traded a day, so that a portfolio holds only what can be
+    sold again."""
+    return P.trading_liquidity(I.universe(spark, root), _bars(spark, root), as_of, days)
+
+
 def quarantined_bars(spark: SparkSession, root: str) -> DataFrame:
     """Winning deliveries that cannot give a close, with the reason."""
     return P.unusable_bars(_bars(spark, root))

@@ -1,8 +1,8 @@
 """Screen, snapshot, exclusion and dashboard jobs.
 
-The dashboard views read the snapshot that the monthly screen publishes, exactly as a
-report reader would; within one Spark application the screen runs once and its stages are
-reused by every view (see :class:`equisift.plans.screen.ScreenRun`).
+The dashboard views read a published snapshot, exactly as a report reader would: the one in
+the folder ``snapshot``, or else the one that the monthly screen published from the tables as
+they are.  Only if there is none does the screen run first.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from equisift.config import DEFAULT, ScreenConfig, as_date
 from equisift.operators import exclusions as EX
 from equisift.operators import report as R
 from equisift.plans import inputs as I
-from equisift.plans.screen import ScreenRun
+from equisift.plans.screen import ScreenRun, published_snapshot
 from equisift.plans.valuation_jobs import pe_valuation
 from equisift.sources import snapshot as SN
 from equisift.sources.storage import work_path
@@ -31,9 +31,11 @@ def _screen(spark, root, cfg=DEFAULT) -> ScreenRun:
     return run
 
 
-def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None) -> DataFrame:
-    """Candidates of the screen at ``cfg.as_of``: 18 fields plus ord."""
-    return ScreenRun(spark, root, cfg, run_dir).run()
+def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None,
+                   pe_model: str | None = None) -> DataFrame:
+    """Candidates of the screen at ``cfg.as_of``: 18 fields plus ord.  A saved ``pe_model``, such
+    as :func:`equisift.plans.valuation_jobs.tune_pe_model` leaves, values the stocks if given."""
+    return ScreenRun(spark, root, cfg, run_dir, pe_model=pe_model).run()
 
 
 def funnel_counts(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
@@ -58,12 +60,12 @@ def write_snapshot(spark: SparkSession, root: str, run_ts=None, path: str | None
     return SN.read_document(spark, path)
 
 
-def _snapshot_rows(spark, root, cfg=DEFAULT) -> DataFrame:
-    return SN.read_snapshot(spark, _screen(spark, root, cfg).snapshot())
+def _snapshot_rows(spark, root, cfg=DEFAULT, snapshot=None) -> DataFrame:
+    return SN.read_snapshot(spark, snapshot or published_snapshot(spark, root, cfg))
 
 
-def read_snapshot(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return _snapshot_rows(spark, root, cfg)
+def read_snapshot(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return _snapshot_rows(spark, root, cfg, snapshot)
 
 
 def exclusion_list_maintenance(spark: SparkSession, root: str, at=None, store: str | None = None) -> DataFrame:
@@ -96,48 +98,50 @@ def update_exclusions(spark: SparkSession, root: str, before=None, at=None, rese
     return spark.read.parquet(target)
 
 
-def _view(spark, root, cfg=DEFAULT, at=None) -> DataFrame:
-    rows = _snapshot_rows(spark, root, cfg)
+def _view(spark, root, cfg=DEFAULT, at=None, snapshot=None) -> DataFrame:
+    rows = _snapshot_rows(spark, root, cfg, snapshot)
     return R.exclude_symbols(rows, EX.exclusion_set(I.table(spark, root, "exclusion_edits"), at))
 
 
-def exclude_symbols(spark: SparkSession, root: str, at=None, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return _view(spark, root, cfg, at).select(*SN.CANDIDATE_COLUMNS)
+def exclude_symbols(spark: SparkSession, root: str, at=None, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return _view(spark, root, cfg, at, snapshot).select(*SN.CANDIDATE_COLUMNS)
 
 
-def sector_filter(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return R.sector_filter(_snapshot_rows(spark, root, cfg), sector).select(*SN.CANDIDATE_COLUMNS)
+def sector_filter(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return R.sector_filter(_snapshot_rows(spark, root, cfg, snapshot), sector).select(*SN.CANDIDATE_COLUMNS)
 
 
-def candidate_table(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return R.candidate_table(_snapshot_rows(spark, root, cfg))
+def candidate_table(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return R.candidate_table(_snapshot_rows(spark, root, cfg, snapshot))
 
 
-def candidate_report(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    rows = _snapshot_rows(spark, root, cfg)
-    return R.candidate_report(rows, EX.exclusion_set(I.table(spark, root, "exclusion_edits")), sector)
+def candidate_report(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, cfg: ScreenConfig = DEFAULT,
+                     snapshot: str | None = None, exclusions: str | None = None) -> DataFrame:
+    """The dashboard's table without the excluded symbols: those of the exclusion store
+    ``exclusions``, or else of the stored edit log."""
+    excluded = ExclusionStore(spark, exclusions).exclusions() if exclusions else EX.exclusion_set(I.table(spark, root, "exclusion_edits"))
+    return R.candidate_report(_snapshot_rows(spark, root, cfg, snapshot), excluded, sector)
 
 
-def rank_by_upside(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return R.rank_by_upside(_snapshot_rows(spark, root, cfg)).select("symbol", "valuation_upside_pct", "rank")
+def rank_by_upside(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return R.rank_by_upside(_snapshot_rows(spark, root, cfg, snapshot)).select("symbol", "valuation_upside_pct", "rank")
 
 
-def top_undervalued(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, k: int = 15, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return R.top_undervalued(R.sector_filter(_view(spark, root, cfg), sector), k)
+def top_undervalued(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, k: int = 15, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return R.top_undervalued(R.sector_filter(_view(spark, root, cfg, snapshot=snapshot), sector), k)
 
 
-def summary_kpis(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    run = _screen(spark, root, cfg)
-    rows = R.exclude_symbols(SN.read_snapshot(spark, run.snapshot()), EX.exclusion_set(I.table(spark, root, "exclusion_edits")))
-    return R.summary_kpis(rows, SN.snapshot_time(spark, run.snapshot()))
+def summary_kpis(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    snapshot = snapshot or published_snapshot(spark, root, cfg)
+    return R.summary_kpis(_view(spark, root, cfg, snapshot=snapshot), SN.snapshot_time(spark, snapshot))
 
 
-def sector_options(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return R.sector_options(_view(spark, root, cfg))
+def sector_options(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return R.sector_options(_view(spark, root, cfg, snapshot=snapshot))
 
 
-def risk_return_points(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    return R.risk_return_points(R.sector_filter(_view(spark, root, cfg), sector))
+def risk_return_points(spark: SparkSession, root: str, sector: str = R.ALL_SECTORS, cfg: ScreenConfig = DEFAULT, snapshot: str | None = None) -> DataFrame:
+    return R.risk_return_points(R.sector_filter(_view(spark, root, cfg, snapshot=snapshot), sector))
 
 
 def _month_before(d: dt.date) -> dt.date:

@@ -15,7 +15,7 @@ from equisift.config import DEFAULT, ScreenConfig
 from equisift.functions.dates import friday_week_end
 from equisift.operators import prices as P
 from equisift.plans import inputs as I
-from equisift.plans.backfill import SEP, history_run_dates, run_fits, run_weekly_table, weeks_by_run
+from equisift.plans.backfill import SEP, month_starts, run_fits, run_weekly_table, weeks_by_run
 from equisift.plans.screen import ScreenRun
 
 DAY = ["ticker", "trade_date"]
@@ -60,12 +60,15 @@ def price_revision_impact(spark: SparkSession, root: str, cfg: ScreenConfig = DE
     """Each stock's expected Sharpe ratio at every run date, from the prices known then and
     from today's, and whether either passes the filter."""
     run = ScreenRun(spark, root, cfg)
-    runs = history_run_dates(spark, root, cfg.as_of)
+    # The bars are read once; all else comes from their deliveries.
+    delivered = run.stage("deliveries", lambda: deliveries_by_run(I.table(spark, root, "price_bars")))
+    earliest = delivered.agg(F.min("trade_date")).first()[0]
+    runs = [d for d in month_starts(earliest, cfg.as_of) if d > earliest] if earliest else []
     if not runs:
         return spark.createDataFrame([], "run_date date, ticker string, sharpe_then double, sharpe_now double, passed_then boolean, "
                                      "passed_now boolean")
-    final = I.daily_closes(spark, root, None, run.universe())
-    versions = deliveries_by_run(I.table(spark, root, "price_bars")).join(run.universe().select("ticker"), "ticker", "left_semi")
+    versions = delivered.join(run.universe().select("ticker"), "ticker", "left_semi")
+    final = P.daily_closes(versions)
     factors = I.table(spark, root, "factor_returns")
 
     def fits(name, weeks):

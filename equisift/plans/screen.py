@@ -45,28 +45,47 @@ class OtherInputs(RuntimeError):
     """A run folder holds stages of other input files or parameters."""
 
 
-def run_key(spark: SparkSession, root: str, cfg: ScreenConfig, inputs=tuple(INPUTS)) -> str:
-    """Names a screen by the state of its input files and its parameters, so that a changed
-    table or parameter gives another."""
-    mark = files_mark(spark, [table_path(root, name) for name in inputs])
+def run_key(spark: SparkSession, root: str, cfg: ScreenConfig, inputs=tuple(INPUTS), more=()) -> str:
+    """Names a screen by the state of its input files, ``more`` folders included, and its
+    parameters, so that a changed table or parameter gives another."""
+    mark = files_mark(spark, [*(table_path(root, name) for name in inputs), *more])
     return hashlib.sha1(f"{mark}|{cfg!r}".encode()).hexdigest()[:16]
 
 
+def published_path(spark: SparkSession, key: str) -> str:
+    """Where the screen named ``key`` publishes its snapshot for readers in any application."""
+    return work_path(spark, "published", key)
+
+
+def published_snapshot(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> str:
+    """Folder of the snapshot published from the tables as they are.  Only if there is none
+    yet does the screen run."""
+    path = published_path(spark, run_key(spark, root, cfg))
+    if not is_complete(spark, path):
+        ScreenRun(spark, root, cfg).run()
+    return path
+
+
 class ScreenRun:
     """One monthly screen over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None,
-                 companies: DataFrame | None = None, listings: DataFrame | None = None, database: Database | None = None):
+                 companies: DataFrame | None = None, listings: DataFrame | None = None, database: Database | None = None,
+                 pe_model: str | None = None):
         """``companies`` and ``listings`` replace the stored tables when given; ``listings``
         is the output of :func:`equisift.operators.universe.ingest_listings` or, from the
         exchanges' own files, ``published_listings``.  ``database`` holds the company tables
-        when they are not stored in ``root``."""
+        when they are not stored in ``root``.  ``pe_model`` is the folder of a saved model that
+        values the stocks in place of one trained by this run."""
         self.spark = spark
         self.root = root
         self.cfg = cfg
-        overridden = companies is not None or listings is not None or database is not None
+        overridden = companies is not None or listings is not None or database is not None or pe_model is not None
         self.database = database
-        key = run_key(spark, root, cfg, [n for n in INPUTS if not (database and n in COMPANY_TABLES)])
+        self.pe_model = pe_model
+        self._model: V.PEModel | None = None
+        key = run_key(spark, root, cfg, [n for n in INPUTS if not (database and n in COMPANY_TABLES)], [pe_model] if pe_model else [])
+        self.published = None if overridden or run_dir else published_path(spark, key)
         # Views in one application share a screen.  A later one may run other code, so it goes
         # on from finished stages only where ``run_dir`` says so.  Replaced inputs share nothing.
         shared = work_path(spark, "screen", spark.sparkContext.applicationId, key)
@@ -147,13 +166,14 @@ class ScreenRun:
     def high_sharpe(self) -> DataFrame:
         return FX.sharpe_filter(self.universe(), self.fits(), self.cfg.min_sharpe)
 
-    def model(self) -> V.PEModel:
-        """The P/E model of this run: trained and saved once, loaded when resuming."""
-        if getattr(self, "_model", None) is None:
-            p = self.path("pe_model")
-            if is_complete(self.spark, f"{p}/medians"):
+    def model(self) -> V.PEModel | None:
+        """The given P/E model, or this run's own: trained and saved once, loaded when resuming.
+        None if there is nothing to train on."""
+        if self._model is None:
+            p = self.pe_model or self.path("pe_model")
+            if self.pe_model or is_complete(self.spark, f"{p}/medians"):
                 self._model = V.load_pe_model(self.spark, p)
-            else:
+            elif not V.training_rows(self.table("valuation_inputs")).isEmpty():
                 self._model = V.train_pe_model(self.table("valuation_inputs"), self.cfg.pe_features, self.cfg.forest)
                 V.save_pe_model(self._model, p)
         return self._model
@@ -186,8 +206,9 @@ class ScreenRun:
         return self.stage("candidates", build)
 
     def snapshot(self, run_ts=None) -> str:
-        """Write the snapshot document once; returns its folder."""
-        p = self.path("snapshot")
+        """Write the snapshot document once; returns its folder.  Only a screen of the stored
+        tables alone publishes it for other applications."""
+        p = self.published or self.path("snapshot")
         if not is_complete(self.spark, p):
             SN.write_snapshot(self.candidates(), p, run_ts or dt.datetime.now())
         return p
@@ -253,6 +274,7 @@ def explain_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT)
     )
 
 
-def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None) -> DataFrame:
+def monthly_screen(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT, run_dir: str | None = None,
+                   pe_model: str | None = None) -> DataFrame:
     """Run the screen and return its candidates (18 fields plus ord)."""
-    return ScreenRun(spark, root, cfg, run_dir).run()
+    return ScreenRun(spark, root, cfg, run_dir, pe_model=pe_model).run()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equisift.functions.numbers import clean_double
 from equisift.sources.storage import path_exists
 
 S, D = T.StringType(), T.DoubleType()
@@ -44,8 +45,8 @@ def format_run_time(run_ts) -> str:
 
 
 def snapshot_document(candidates: DataFrame, last_updated: str) -> DataFrame:
-    """One row, one column ``value``: the JSON text of the snapshot."""
-    fields = [F.col(n).cast(t).alias(n) for n, t in CANDIDATE_FIELDS]
+    """One row, one column ``value``: the JSON text of the snapshot, with NaN as null."""
+    fields = [(clean_double(n) if t == D else F.col(n).cast(t)).alias(n) for n, t in CANDIDATE_FIELDS]
     entries = F.sort_array(F.collect_list(F.struct(F.col("ord").alias("o"), F.struct(*fields).alias("c"))))
     doc = candidates.agg(entries.alias("e")).select(
         F.struct(F.lit(last_updated).alias("last_updated"), F.transform("e", lambda x: x["c"]).alias("stocks")).alias("d")

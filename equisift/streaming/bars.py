@@ -103,15 +103,17 @@ class PriceBarStore:
 
 
 def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str, max_files_per_trigger: int = 1,
-                      processing_time: str | None = None, weekly: bool = True, then=lambda store, parts: None):
+                      processing_time: str | None = None, weekly: bool = True, then=lambda store, parts: None,
+                      buckets: int = BUCKETS):
     """Fold delivery files under ``source`` (a folder or glob) into the store.
 
     By default every file available now is processed and the call returns the store; a
     rerun with the same checkpoint resumes after the last committed batch.  With
     ``processing_time`` (for example ``"1 minute"``) the stream keeps running and
     ``(store, query)`` is returned.  ``then`` is called with the store and the touched parts
-    after each batch, and again if the batch is."""
-    store = PriceBarStore(spark, store_path, weekly=weekly)
+    after each batch, and again if the batch is.  ``buckets`` is the new store's number of parts
+    a year."""
+    store = PriceBarStore(spark, store_path, weekly=weekly, buckets=buckets)
     stream = spark.readStream.schema(SCHEMAS["price_bars"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     # Batches count from zero in each checkpoint, so its name is part of theirs.
     name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]

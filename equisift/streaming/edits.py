@@ -11,10 +11,13 @@ time can be told.  Each edit is in it once.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisift.operators.exclusions import exclusion_set, last_restore
+from equisift.operators.exclusions import DELETE, RESTORE_ALL, exclusion_set, last_restore
 from equisift.sources.storage import completed_at, path_exists
 from equisift.sources.tables import SCHEMAS
 
@@ -55,6 +58,16 @@ class ExclusionStore:
         matters = merged.where(restore.isNull() | (F.struct("edited_at", "edit_id") >= restore))
         matters.write.mode("overwrite").parquet(other)
 
+    def edit(self, delete=(), restore_all: bool = False, session: str = "command line") -> None:
+        """Log a user's edits, made now: first ``restore_all``, then each symbol to ``delete``."""
+        actions = [(RESTORE_ALL, None)] * restore_all + [(DELETE, symbol) for symbol in delete]
+        if actions:
+            now = dt.datetime.now(dt.timezone.utc)
+            first = uuid.uuid4().int >> 66  # Leaves room below 2**63 for the edits' own numbers.
+            rows = [(first + i, session, action, symbol, now, now) for i, (action, symbol) in enumerate(actions)]
+            self.ingest(self.spark.createDataFrame(rows, "edit_id long, session_id string, action string, symbol string, "
+                                                   "edited_at timestamp, received_at timestamp"))
+
     def exclusions(self, at=None) -> DataFrame:
         """The exclusion set now, or as of the edit time ``at``."""
         return exclusion_set(self._read(self._slots()[0])) if at is None else exclusion_set(self.log(), at)

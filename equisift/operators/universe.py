@@ -234,3 +234,37 @@ def listing_conflicts(listings: DataFrame) -> DataFrame:
         .where(F.col("n_symbols") >= 2)
         .select("isin", "n_symbols", "symbols", "exchanges")
     )
+
+
+def _trigrams(listings: DataFrame) -> DataFrame:
+    """Listings whose names have three characters, with the ``grams``: the name's different runs of
+    three, in lower case and with single spaces."""
+    name = F.regexp_replace(F.lower(strip_all("name")), r"(?U)\s+", " ")
+    return listings.withColumn("_name", name).where(F.length("_name") >= 3).select(
+        "ticker", "symbol", "isin", F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("_name") - 2), lambda i: F.substring("_name", i, F.lit(3)))).alias("grams"))
+
+
+def listing_name_matches(listings: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Companies on both exchanges under different ISINs, by the likeness of their names: the share of
+    runs of three characters that both names have.
+
+    Two names that are alike enough share one of their rarest runs: all but so many of a name's
+    would otherwise be missing in the other.  So only names that meet at a rare run are
+    compared, and endings such as "limited" bring nobody together.
+    """
+    named = _trigrams(listings.where("exchange = 'NSE'")).withColumn("exchange", F.lit("NSE")).unionByName(
+        _trigrams(listings.where("exchange = 'BSE'")).withColumn("exchange", F.lit("BSE")))
+    grams = named.select("exchange", "ticker", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    often = grams.groupBy("gram").agg(F.count("*").alias("often"))
+    # Rarest first; as many as can't all be missing in a name that is alike enough.
+    needed = F.ceil(min_similarity * F.col("n") - 1e-9)
+    rare = grams.join(often, "gram").groupBy("exchange", "ticker").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("often", "gram"))).alias("g")).select(
+        "exchange", "ticker", "n", F.explode(F.slice("g", F.lit(1), F.greatest(F.col("n") - needed + 1, F.lit(1)).cast("int"))).alias("g")).select("exchange", "ticker", "n", "g.gram")
+    side = lambda exchange, prefix: rare.where(F.col("exchange") == exchange).select("gram", F.col("ticker").alias(f"{prefix}_ticker"), F.col("n").alias(f"{prefix}_n"))
+    alike = F.least("nse_n", "bse_n") >= min_similarity * F.greatest("nse_n", "bse_n") - 1e-9
+    pairs = side("NSE", "nse").join(side("BSE", "bse"), "gram").where(alike).select("nse_ticker", "bse_ticker").distinct()
+    whole = lambda exchange, prefix: named.where(F.col("exchange") == exchange).select(*(F.col(c).alias(f"{prefix}_{c}") for c in ("ticker", "symbol", "isin", "grams")))
+    both = F.size(F.array_intersect("nse_grams", "bse_grams"))
+    return pairs.join(whole("NSE", "nse"), "nse_ticker").join(whole("BSE", "bse"), "bse_ticker").where("nse_isin != bse_isin").withColumn(
+        "similarity", both / (F.size("nse_grams") + F.size("bse_grams") - both)).where(F.col("similarity") >= min_similarity).select(
+        "nse_ticker", "bse_ticker", "nse_isin", "bse_isin", "similarity", (F.col("nse_symbol") == F.col("bse_symbol")).alias("same_symbol"))

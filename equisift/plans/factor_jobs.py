@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from equisift.config import DEFAULT, FACTORS, ScreenConfig
 from equisift.operators import factors as FX
+from equisift.operators import portfolio as PF
 from equisift.plans import inputs as I
+from equisift.sources.storage import work_path
 
 SWEEP_THRESHOLDS = [i * 0.25 for i in range(13)]
 QUANTILE_PROBS = [round(0.05 * i, 2) for i in range(1, 20)]
@@ -38,6 +40,19 @@ def factor_betas(spark: SparkSession, root: str, factors=FACTORS, cfg: ScreenCon
     return FX.factor_betas(align_factors(spark, root, cfg), list(factors)).select(*FX.FIT_COLUMNS)
 
 
+def sharpe_confidence(spark: SparkSession, root: str, resamples: int = 1000, seed: int = 42, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """How sure each stock's expected Sharpe ratio is, and the chance that it passes the screen."""
+    return PF.sharpe_confidence(align_factors(spark, root, cfg), _stored_factor_fits(spark, root, cfg), cfg.min_sharpe, resamples, seed, cfg.periods_per_year)
+
+
+def max_sharpe_portfolio(spark: SparkSession, root: str, min_weeks: int = 104, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """The long-only portfolio of the universe's stocks with the highest expected Sharpe ratio."""
+    fits = _stored_factor_fits(spark, root, cfg).where(F.col("n_obs") >= min_weeks)
+    path = work_path(spark, "stock_risks", unique=True)
+    PF.stock_risks(align_factors(spark, root, cfg), fits, cfg.risk_free).write.parquet(path)
+    return PF.max_sharpe_portfolio(spark.read.parquet(path), PF.factor_covariance(I.table(spark, root, "factor_returns")), cfg.periods_per_year)
+
+
 def rolling_factor_betas(spark: SparkSession, root: str, weeks: int = 104, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """How each stock's factor exposures drift: the regression over every two-year window."""
     return FX.rolling_factor_betas(align_factors(spark, root, cfg), weeks)

@@ -23,6 +23,7 @@ from equisift.sources.storage import work_path
 from equisift.streaming import watch
 from equisift.streaming.bars import stream_price_bars
 from equisift.streaming.edits import ExclusionStore, stream_exclusion_edits
+from equisift.streaming.silence import stream_silent_tickers
 
 
 def _screen(spark, root, cfg=DEFAULT) -> ScreenRun:
@@ -178,6 +179,13 @@ def stream_upside_watch(spark: SparkSession, root: str, store: str | None = None
                                      store or f"{base}/store", checkpoint or f"{base}/checkpoint")
 
 
+def silent_tickers(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None, more_than: int = 14) -> DataFrame:
+    """Every silence of the streamed price feed: tickers that delivered no bar for more than so many
+    days."""
+    base = work_path(spark, "silences", unique=True)
+    return stream_silent_tickers(spark, f"{root.rstrip('/')}/price_bars[.]parquet", store or f"{base}/store", checkpoint or f"{base}/checkpoint", more_than)
+
+
 def stream_exclusions(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
     base = work_path(spark, "edit_stream", unique=True)
     s = stream_exclusion_edits(

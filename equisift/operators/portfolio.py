@@ -1,5 +1,5 @@
-"""What to hold of the screened stocks: how sure their Sharpe ratios are, and the long-only weights
-with the highest ratio for the whole portfolio."""
+"""What to hold of the screened stocks: how sure their Sharpe ratios are, the long-only weights with the
+highest ratio for the whole portfolio, and which stocks are the same bet."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import FACTORS
@@ -132,3 +132,63 @@ def max_sharpe_portfolio(stocks: DataFrame, covariance: np.ndarray, periods: int
     held = np.array([total[f"b{i}"] for i in range(p)])
     ratio = total.excess / np.sqrt(periods * (held @ covariance @ held + total.own))
     return weighed.select("ticker", (F.col("w") / total.w).alias("weight"), "expected_return", F.lit(float(ratio)).alias("portfolio_sharpe"))
+
+
+# Tickers whose returns are compared with those of as many others in one task.
+BLOCK = 1000
+# Variance of weekly returns from which they count as varying; less is rounding.
+LEAST_VARIANCE = 1e-15
+
+
+def correlations(x: np.ndarray, y: np.ndarray, min_weeks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pearson correlation of every row of ``x`` with every row of ``y`` over the columns in which both
+    have a value, and the number of these.  -inf where there are too few or one doesn't vary."""
+    has_x, has_y = (~np.isnan(a) * 1.0 for a in (x, y))
+    x, y = (np.nan_to_num(a - np.nanmean(a, 1, keepdims=True)) for a in (x, y))
+    n = has_x @ has_y.T
+    at_least_one = np.maximum(n, 1)
+    mean_x, mean_y = x @ has_y.T / at_least_one, has_x @ y.T / at_least_one
+    var_x, var_y = (x * x) @ has_y.T / at_least_one - mean_x**2, has_x @ (y * y).T / at_least_one - mean_y**2
+    known = (n >= max(min_weeks, 2)) & (var_x > LEAST_VARIANCE) & (var_y > LEAST_VARIANCE)
+    spread = np.sqrt(np.where(known, var_x * var_y, 1.0))
+    return np.where(known, np.clip((x @ y.T / at_least_one - mean_x * mean_y) / spread, -1, 1), -np.inf), n.astype(np.int64)
+
+
+def return_neighbours(series: DataFrame, k: int = 10, min_weeks: int = 104, block: int = BLOCK) -> DataFrame:
+    """For every ticker the ``k`` others whose weekly returns are most correlated with its own.
+
+    The market moves all stocks alike, so there is no threshold below which pairs could be left out,
+    and all correlations are worked out: tickers are dealt into blocks, and two blocks at a time are a
+    few matrix products.  A task hands on only the best ``k`` of each ticker.
+    """
+    packed = series.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct(F.unix_date("week_end").alias("day"), "ret"))).alias("weeks")).select(
+        "ticker", F.col("weeks.day").alias("days"), F.col("weeks.ret").alias("rets"))
+    blocks = max(1, -(-series.select("ticker").distinct().count() // block))
+    own = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = packed.withColumn("own", own).select("*", others).withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other"))
+
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = int(rows["a"].iloc[0]), int(rows["b"].iloc[0])
+        rows = rows.sort_values("ticker")
+        first = min(d[0] for d in rows["days"])
+        matrix = np.full((len(rows), (max(d[-1] for d in rows["days"]) - first) // 7 + 1), np.nan)
+        for i, (days, rets) in enumerate(zip(rows["days"], rows["rets"])):
+            matrix[i, (days - first) // 7] = rets
+        tickers, sides = rows["ticker"].to_numpy(), [np.flatnonzero(rows["own"] == side) for side in (a, b)]
+        found = []
+        if sides[0].size and sides[1].size:
+            alike, n = correlations(matrix[sides[0]], matrix[sides[1]], min_weeks)
+            if a == b:
+                # Each pair has one value, whichever comes first.
+                alike = np.triu(alike, 1) + np.tril(np.full(alike.shape, -np.inf))
+                alike = np.maximum(alike, alike.T)
+            for values, weeks, (mine, theirs) in ((alike, n, sides), (alike.T, n.T, sides[::-1]))[: 1 if a == b else 2]:
+                top = np.argsort(-values, 1, kind="stable")[:, :k]
+                for i, some in enumerate(top):
+                    found += [(tickers[mine[i]], tickers[theirs[j]], values[i, j], weeks[i, j]) for j in some if values[i, j] > -np.inf]
+        return pd.DataFrame(found, columns=["ticker", "neighbour", "correlation", "common_weeks"])
+
+    near = dealt.groupBy("a", "b").applyInPandas(best, "ticker string, neighbour string, correlation double, common_weeks long")
+    place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbour"))
+    return near.withColumn("place", place).where(F.col("place") <= k).drop("place")

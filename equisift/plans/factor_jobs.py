@@ -53,6 +53,13 @@ def max_sharpe_portfolio(spark: SparkSession, root: str, min_weeks: int = 104, c
     return PF.max_sharpe_portfolio(spark.read.parquet(path), PF.factor_covariance(I.table(spark, root, "factor_returns")), cfg.periods_per_year)
 
 
+def return_neighbours(spark: SparkSession, root: str, k: int = 10, min_weeks: int = 104, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """The stocks that move most like each stock of the universe, to avoid holding a bet twice."""
+    path = work_path(spark, "return_series", unique=True)
+    _series(spark, root, cfg).select("ticker", "week_end", "ret").write.parquet(path)
+    return PF.return_neighbours(spark.read.parquet(path), k, min_weeks)
+
+
 def rolling_factor_betas(spark: SparkSession, root: str, weeks: int = 104, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """How each stock's factor exposures drift: the regression over every two-year window."""
     return FX.rolling_factor_betas(align_factors(spark, root, cfg), weeks)

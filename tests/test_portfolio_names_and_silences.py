@@ -98,6 +98,34 @@ def test_portfolio_of_stored_stocks_beats_every_single_one(spark):
     assert found[0].portfolio_sharpe > 0.9 * max(own.values())
 
 
+@pytest.mark.parametrize("block", [1000, 4])
+def test_neighbours_equal_all_pairs(spark, block):
+    rng = np.random.default_rng(3)
+    market = rng.normal(0, 0.02, 150)
+    series = {f"T{t:02}": {i: float(market[i] * rng.uniform(-1, 2) + rng.normal(0, 0.01)) for i in range(150) if rng.random() < 0.9} for t in range(20)}
+    series["FLAT"] = dict.fromkeys(range(150), 0.01)
+    series["SHORT"] = dict.fromkeys(range(50), 0.01) | {3: 0.5}
+    rows = [(t, dt.date(2020, 1, 3) + dt.timedelta(weeks=i), r) for t, some in series.items() for i, r in some.items()]
+    found = PF.return_neighbours(spark.createDataFrame(rows, "ticker string, week_end date, ret double"), 5, 104, block).collect()
+    expected = []
+    for a in series:
+        pairs = []
+        for b in series:
+            common = sorted(series[a].keys() & series[b].keys())
+            x, y = ([series[t][i] for i in common] for t in (a, b))
+            if a != b and len(common) >= 104 and len(set(x)) > 1 and len(set(y)) > 1:
+                pairs.append((a, b, float(np.corrcoef(x, y)[0, 1]), len(common)))
+        expected += sorted(pairs, key=lambda p: -p[2])[:5]
+    assert_same_rows(found, expected)
+    values = {(r.ticker, r.neighbour): r.correlation for r in found}
+    assert all(values.get((b, a), v) == v for (a, b), v in values.items())
+
+
+def test_neighbours_of_stored_stocks(spark):
+    found = factor_jobs.return_neighbours(spark, ROOT).collect()
+    assert found and max(r.correlation for r in found) <= 1 and all(r.common_weeks >= 104 and r.ticker != r.neighbour for r in found)
+
+
 def grams(name):
     name = re.sub(r"\s+", " ", (name or "").strip().lower())
     return {name[i : i + 3] for i in range(len(name) - 2)}

@@ -1,12 +1,16 @@
+import random
 import re
 from collections import Counter
+from itertools import combinations
+from math import log
 
 import pytest
+from pyspark.sql import functions as F
 from texts import SCHEMA, no_documents, odd_documents, sentence
 
 from equisift.llm.licenses import NAMES, scan_licenses
 from equisift.llm.quality import RULES, Rule, keep_good_texts, order_rules, quality_report, repeated_words
-from equisift.llm.toxicity import score_toxicity, train
+from equisift.llm.toxicity import score_toxicity, telling_pairs, train
 
 # Made-up texts with licence wording.
 LICENSED = [
@@ -122,3 +126,31 @@ def test_toxicity_is_learned_from_a_pair_of_harmless_terms(spark):
     assert sum(labels[r.doc_id][1] for r in unseen) > 20
     assert all(r.predicted for r in unseen if labels[r.doc_id][1])
     assert sum(r.predicted == labels[r.doc_id][1] for r in unseen) > 0.97 * len(unseen)
+
+
+def test_telling_pairs_equal_a_count_of_all_pairs(spark):
+    pick = random.Random(6)
+    rows = []
+    for _ in range(700):
+        terms = {t for t in range(40) if pick.random() < 0.3}
+        # Two pairs tell toxic texts; one of them nearly always.
+        toxic = {1, 2} <= terms or ({3, 4} <= terms and pick.random() < 0.9) or pick.random() < 0.03
+        rows.append((sorted(terms), int(toxic)))
+    share = sum(label for _, label in rows) / len(rows)
+    n, bad = Counter(), Counter()
+    for terms, label in rows:
+        for some in (*combinations(terms, 1), *combinations(terms, 2)):
+            n[some] += 1
+            bad[some] += label
+    common = [t for t in range(40) if bad[t,] >= 5]
+    chance, expected = 2 * log(len(common) * (len(common) - 1) / 2), set()
+    for pair in combinations(common, 2):
+        usual = max(share, *(bad[t,] / n[t,] for t in pair))
+        toxic, clean = bad[pair], n[pair] - bad[pair]
+        part = lambda k, rate: k * log(k / n[pair] / rate) if k else 0.0
+        if toxic > usual * n[pair] and 2 * (part(toxic, usual) + part(clean, 1 - usual)) >= chance:
+            expected |= set(pair)
+    assert {1, 2, 3, 4} <= expected != set(common)
+    texts = spark.createDataFrame(rows, "terms array<int>, label int")
+    counts = texts.select(F.explode("terms").alias("slot"), "label").groupBy("slot").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    assert telling_pairs(texts, counts, share) == expected

@@ -2,7 +2,7 @@
 
 Best fit with variable capacity: the longest pieces go first, each into the open sequence
 that it fills best.  Where none has room, a sequence is opened at the length with the least
-cost for each word it will hold, given what still waits.  At the end every sequence shrinks
+cost for each word it will hold, given the waiting pieces that other sequences don't count on.  At the end every sequence shrinks
 to the shortest permitted length that holds its contents.
 
 Every task packs the documents it reads, so nothing is shuffled, and a task that is run
@@ -11,6 +11,7 @@ again gives the same sequences.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 
 import numpy as np
@@ -36,11 +37,33 @@ def pack(sizes: np.ndarray, lengths=LENGTHS, cost=training_cost) -> tuple[np.nda
     """Place pieces no longer than the longest length: for each its sequence, its offset
     there, and that sequence's length."""
     sequence, offset = np.zeros(sizes.size, np.int64), np.zeros(sizes.size, np.int64)
-    used, by_room, rooms, waiting = [], defaultdict(list), 0, int(sizes.sum())
-    costs = [(n, cost(n)) for n in sorted(lengths)]
+    used, by_room, rooms = [], defaultdict(list), 0
+    permitted = sorted(lengths)
+    # Waiting pieces of each size that no open sequence counts on, and those that one does.  Bit s of
+    # ``waiting`` is set while there are any of size s of the first kind.
+    count = np.bincount(sizes, minlength=permitted[-1] + 1).tolist()
+    promised = [0] * len(count)
+    waiting = sum(1 << s for s, n in enumerate(count) if n and s)
+
+    def opened(length: int, size: int) -> tuple[float, int, list[tuple[int, int]]]:
+        """What a word costs in a new sequence with the piece and the largest waiting ones that
+        still fit, cut down to the shortest length that holds them; and how many of which size."""
+        room, largest, taken = length - size, length, []
+        while fitting := waiting & ((1 << min(room + 1, largest)) - 1):
+            largest = fitting.bit_length() - 1
+            taken.append((largest, min(count[largest], room // largest)))
+            room -= largest * taken[-1][1]
+        held = length - room
+        return cost(permitted[bisect_left(permitted, held)]) / max(held, 1), length, taken
+
     for i in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[i])
-        waiting -= size
+        if promised[size]:
+            promised[size] -= 1
+        else:
+            count[size] -= 1
+            if size and not count[size]:
+                waiting ^= 1 << size
         # Bit r of ``rooms`` is set while a sequence has room for exactly r more words.
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -48,7 +71,12 @@ def pack(sizes: np.ndarray, lengths=LENGTHS, cost=training_cost) -> tuple[np.nda
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c / min(n, size + waiting), n) for n, c in costs if n >= size)[1]
+            _, room, taken = min(opened(n, size) for n in permitted if n >= size)
+            for s, n in taken:
+                count[s] -= n
+                promised[s] += n
+                if not count[s]:
+                    waiting ^= 1 << s
             at = len(used)
             used.append(0)
         sequence[i], offset[i] = at, used[at]
@@ -56,8 +84,7 @@ def pack(sizes: np.ndarray, lengths=LENGTHS, cost=training_cost) -> tuple[np.nda
         if room > size:
             by_room[room - size].append(at)
             rooms |= 1 << (room - size)
-    permitted = np.array(sorted(lengths))
-    return sequence, offset, permitted[np.searchsorted(permitted, used)][sequence] if used else offset
+    return sequence, offset, np.array(permitted)[np.searchsorted(permitted, used)][sequence] if used else offset
 
 
 def pack_documents(docs: DataFrame, lengths=LENGTHS, cost=training_cost, id_col: str = "doc_id",

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -85,3 +86,38 @@ def test_every_document_is_packed_whole(spark):
     assert {i: sum(n for _, n in p) for i, p in pieces.items()} == sizes
     assert sorted(pieces[8]) == [(0, 4096), (4096, 4096), (8192, 9601 - 8192)]
     assert pack_documents(no_documents(spark)).count() == 0
+
+
+def cheapest(sizes, lengths):
+    """The least cost of packing a few pieces, over all ways to group them."""
+    if not sizes:
+        return 0
+    first, rest, best = sizes[0], sizes[1:], float("inf")
+    for chosen in range(1 << len(rest)):
+        held = first + sum(s for i, s in enumerate(rest) if chosen >> i & 1)
+        if held <= lengths[-1]:
+            own = training_cost(min(n for n in lengths if n >= held))
+            best = min(best, own + cheapest([s for i, s in enumerate(rest) if not chosen >> i & 1], lengths))
+    return best
+
+
+def cost_of(sizes, lengths):
+    sequence, _, length = pack(np.array(sizes), lengths)
+    return sum(training_cost(n) for n in dict(zip(sequence.tolist(), length.tolist())).values())
+
+
+def test_packing_costs_little_more_than_the_best_grouping():
+    pick = random.Random(8)
+    ratios = []
+    for _ in range(60):
+        sizes = [pick.randrange(1, pick.choice([300, 900, 2048])) for _ in range(8)]
+        ratios.append(cost_of(sizes, (512, 1024, 2048)) / cheapest(sizes, (512, 1024, 2048)))
+    assert min(ratios) >= 1 - 1e-9 and max(ratios) < 1.5 and sum(ratios) / len(ratios) < 1.08
+
+
+def test_lengths_follow_what_they_really_hold():
+    # Documents a little over half the shortest length fill a longer one better.
+    assert cost_of([300] * 3000, (512, 1024, 2048, 4096)) / 900_000 < 1.25
+    # Small ones fill up some of the short sequences, but can't be counted on twice.
+    small = [1 + i % 59 for i in range(9000)]
+    assert cost_of([300] * 3000 + small, (512, 1024, 2048, 4096)) / (900_000 + sum(small)) < 1.25

@@ -17,17 +17,18 @@ from equisift.llm.store import materialize, read_documents
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that break no quality rule."""
+    """Documents that break no quality rule.  Null and empty texts have too few words and go."""
     return keep_good_texts(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each set of equal texts."""
+    """One document of each set of equal texts, also of repeated rows.  Null counts as empty."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, that with the smallest id.  Null ids come last,
+    and texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -37,7 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in the training sequences."""
+    """The place of every document in the training sequences.  Repeated rows are packed each, and a
+    null or empty text takes one place, for its end mark."""
     return pack_documents(docs)
 
 

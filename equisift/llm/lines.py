@@ -3,72 +3,131 @@
 Every stretch of a set number of words is a window, wherever lines begin and end.  Winnowing:
 the smallest hash of a few neighbouring words in a window is its fingerprint.  Equal windows
 have equal fingerprints, so a repeat cannot be missed, and neighbouring windows mostly share
-theirs.  Such a run of windows is one row, which keeps the rows few.
+theirs.  Such a run of windows, which have the smallest hash at the same place, is one row,
+which keeps the rows few.
 
 Runs that are equal as a whole repeat the first of them.  Where runs share a fingerprint but
 differ, as they do at both ends of a repeated passage, their windows are compared one by one.
 So a passage is found to its first and last word.  The first place keeps it.
 
 Every place is compared with the first one only, so a passage that is everywhere costs no
-more than its number of places.
+more than its number of places.  Words are hashed in Arrow batches; Spark does the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from equisift.llm.expressions import let
 from equisift.llm.selection import KEY, document_key
-from equisift.llm.store import materialize
+from equisift.llm.store import materialize, temporary
 
 # Words that a repeated run must have at least.
 LEAST_WORDS = 50
 # Neighbouring words that are hashed together for fingerprints.
 GRAM = 8
+# Texts whose words are held as arrays at a time.
+TEXTS = 1000
 SPACE = " \t\n\x0b\x0c\r"
 # Stands for a deleted word.  In texts, the first character is always followed by ESCAPED.
 ESCAPE, ESCAPED, GONE = "\x01", "\x01\x02", "\x01\x03"
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(F.btrim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and where each text begins; the last number
+    is the end."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    words = split.flatten().dictionary_encode()
+    kinds = words.dictionary.cast(pa.binary())
+    hashes = np.fromiter(map(xxh64_intdigest, kinds.to_pylist()), np.uint64, len(kinds))
+    return hashes[words.indices.to_numpy()], split.offsets.to_numpy().astype(np.int64)
 
 
-def _over_next(values: Column, n: int, combine) -> Column:
-    """Each value combined with the ``n - 1`` after it, in steps that double the reach."""
-    def joined(step):
-        return lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), combine)
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of two hashes, in this order."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
 
+def _over_next(values: np.ndarray, n: int, combine: Callable) -> np.ndarray:
+    """Each value combined with the ``n - 1`` after it, in steps that double the reach."""
     reach = 1
     while reach < n:
         step = min(reach, n - reach)
-        values = let(values, joined(step))
-        reach += step
+        values, reach = combine(values[:-step], values[step:]), reach + step
     return values
 
 
-def _runs(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
-    """One row for each run of windows with the same ``fingerprint``: the document, ``at``
-    (words before the run), its ``windows``, a hash of its whole ``content``, and whether it
-    ``loops``, so that it may repeat itself."""
-    gram = min(GRAM, least_words)
-    grams = least_words - gram + 1
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(k, TEXTS)
 
-    def runs(words, hashed, least):
-        last = F.size(words) - least_words
-        starts = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (F.get(least, i) != F.get(least, i - 1)))
-        return let(starts, lambda s: F.transform(s, lambda at, k: let(
-            F.coalesce(F.get(s, k + 1), last + 1) - at, lambda n: F.struct(
-                at.alias("at"), n.alias("windows"), F.get(least, at).alias("fingerprint"),
-                F.xxhash64(F.slice(words, at + 1, n + least_words - 1)).alias("content"),
-                (F.size(F.array_remove(F.slice(hashed, at + 1, n + grams - 1), F.get(least, at))) < n + grams - 2).alias("loops")))))
 
-    found = let(_word_hashes(F.col(text_col)), lambda words: F.when(F.size(words) >= least_words, let(
-        _over_next(words, gram, lambda a, b: F.xxhash64(a, b)),
-        lambda hashed: let(_over_next(hashed, grams, lambda a, b: F.least(a, b)), lambda least: runs(words, hashed, least)))))
-    return docs.select(F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)),
-                       F.explode(found).alias("run")).select("doc_id", *KEY, "run.*")
+def _with_columns(rows: pa.RecordBatch, taken: np.ndarray, columns: list[np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
+    """``doc_id`` and the key of the ``taken`` rows, and more columns beside them."""
+    kept = [rows[c].take(pa.array(taken)) for c in ("doc_id", *KEY)]
+    return pa.RecordBatch.from_arrays([*kept, *(pa.array(c) for c in columns)], schema=schema)
+
+
+def _found_runs(least_words: int, schema: pa.Schema):
+    gram = min(GRAM, least_words)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            words, begins = _hashed_words(rows["text"])
+            grams = _over_next(words, gram, _joined)
+            least = _over_next(np.arange(grams.size), least_words - gram + 1, lambda a, b: np.where(grams[b] < grams[a], b, a))
+            content = _over_next(words, least_words, _joined)
+            owner = np.repeat(np.arange(len(rows)), np.diff(begins))[: content.size]
+            # Windows that end in the text where they begin.
+            windows = np.flatnonzero(np.arange(content.size) + least_words <= begins[owner + 1])
+            if not windows.size:
+                continue
+            place = least[windows]
+            first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+            n = np.diff(np.r_[first, windows.size])
+            start, end = windows[first], windows[first + n - 1]
+            yield _with_columns(rows, owner[start], [
+                (start - begins[owner[start]]).astype(np.int32), n.astype(np.int32), grams[place[first]].view(np.int64),
+                # The first and the last window have all words of a run between them.
+                _joined(content[start], content[end]).view(np.int64)], schema)
+
+    return found
+
+
+def _single_windows(least_words: int, schema: pa.Schema):
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            words, begins = _hashed_words(rows["text"])
+            content = _over_next(words, least_words, _joined)
+            edges = rows["edges"].flatten()
+            at, n, fingerprint = (c.to_numpy() for c in edges.flatten())
+            owner = np.repeat(np.repeat(np.arange(len(rows)), pc.list_value_length(rows["edges"]).to_numpy()), n)
+            at = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield _with_columns(rows, owner, [
+                at.astype(np.int32), np.repeat(fingerprint, n), content[begins[owner] + at].view(np.int64)], schema)
+
+    return single
+
+
+def _mapped(texts: DataFrame, function: Callable, least_words: int, columns: str) -> DataFrame:
+    """Rows that ``function`` makes of texts: ``place``, which has the document and the number
+    of words before it, and ``columns``."""
+    schema = StructType([*texts.select("doc_id", *KEY).schema, *StructType.fromDDL(f"at int, {columns}")])
+    made = texts.mapInArrow(function(least_words, to_arrow_schema(schema)), schema)
+    return made.select(F.struct("doc_id", *KEY, "at").alias("place"), *schema.names[len(KEY) + 2 :])
 
 
 def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -77,25 +136,24 @@ def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     per document with such words, as its key and sorted ``spans``, each from word ``start``
     up to, not including, ``end``.  Earlier means a smaller id (null is smallest), or further
     up in the same text."""
-    runs = materialize(_runs(docs, id_col, text_col, least_words).withColumn("place", F.struct("doc_id", *KEY, "at")).drop(
-        "doc_id", *KEY, "at"), "runs")
-    prints = runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b"), F.max("loops").alias("loops"))
-    met = materialize(runs.join(prints.where("a != b or loops").select("fingerprint"), "fingerprint", "left_semi"), "met_runs")
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
+    found = _mapped(texts, _found_runs, least_words, "windows int, fingerprint long, content long")
+    with temporary(found, "runs") as runs:
+        prints = runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b")
+        met = materialize(runs.join(prints.select("fingerprint"), "fingerprint", "left_semi"), "met_runs")
     first = materialize(met.groupBy("fingerprint", "content").agg(
-        F.min("place").alias("first"), F.first("windows").alias("n"), F.max("loops").alias("loops")), "first_runs")
+        F.min("place").alias("first"), F.first("windows").alias("n")), "first_runs")
     whole = met.join(first.select("fingerprint", "content", "first"), ["fingerprint", "content"]).where("place > first").select(
         *(f"place.{k}" for k in KEY), F.col("place.at").alias("start"), (F.col("place.at") + F.col("windows") + least_words - 1).alias("end"))
 
     # Runs that may repeat another in part, window by window.
-    partly = first.groupBy("fingerprint").agg(F.count("*").alias("kinds"), F.max("loops").alias("any")).where("kinds > 1 or any")
+    partly = first.groupBy("fingerprint").agg(F.count("*").alias("kinds")).where("kinds > 1")
     edges = first.join(partly.select("fingerprint"), "fingerprint", "left_semi").groupBy(*(F.col(f"first.{k}") for k in KEY)).agg(
-        F.first("first.doc_id").alias("doc_id"), F.collect_list(F.struct("first.at", "n", "fingerprint")).alias("edges"))
-    texts = docs.select(*document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
-    windows = texts.join(edges.hint("merge"), KEY).select("doc_id", *KEY, F.explode(let(
-        _word_hashes(F.col("text")), lambda words: F.flatten(F.transform("edges", lambda e: F.transform(
-            F.slice(_over_next(F.slice(words, e["at"] + 1, e["n"] + least_words - 1), least_words, lambda a, b: F.xxhash64(a, b)), 1, e["n"]),
-            lambda content, i: F.struct((e["at"] + i).alias("at"), e["fingerprint"].alias("fingerprint"), content.alias("content"))))))).alias("w"))
-    windows = materialize(windows.select(F.struct("doc_id", *KEY, "w.at").alias("place"), "w.fingerprint", "w.content"), "edge_windows")
+        F.collect_list(F.struct("first.at", "n", "fingerprint")).alias("edges"))
+    # Rows that repeat both id and text are cut twice, which changes nothing.
+    windows = materialize(_mapped(texts.join(edges.hint("merge"), KEY).select("doc_id", *KEY, "text", "edges"), _single_windows, least_words,
+                                  "fingerprint long, content long"), "edge_windows")
     # Written, so that Spark can split the join where one window is everywhere.
     earliest = materialize(windows.groupBy("fingerprint", "content").agg(
         F.min("place").alias("first"), F.max("place").alias("last")).where("first != last"), "earliest_windows")

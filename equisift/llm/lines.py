@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh64_intdigest
 
 from equisift.llm.expressions import let
 from equisift.llm.selection import KEY, document_key
@@ -36,30 +35,48 @@ LEAST_WORDS = 50
 # Neighbouring words that are hashed together for fingerprints.
 GRAM = 8
 # Texts whose words are held as arrays at a time.
-TEXTS = 1000
+TEXTS = 64
+# An odd number whose powers place bytes and hashes, and a random number for each byte.
+BASE = 0x9E3779B97F4A7C15
+BYTES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
 SPACE = " \t\n\x0b\x0c\r"
 # Stands for a deleted word.  In texts, the first character is always followed by ESCAPED.
 ESCAPE, ESCAPED, GONE = "\x01", "\x01\x02", "\x01\x03"
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in a row, and where each text begins; the last number
-    is the end."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    words = split.flatten().dictionary_encode()
-    kinds = words.dictionary.cast(pa.binary())
-    hashes = np.fromiter(map(xxh64_intdigest, kinds.to_pylist()), np.uint64, len(kinds))
-    return hashes[words.indices.to_numpy()], split.offsets.to_numpy().astype(np.int64)
-
-
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of two hashes, in this order."""
-    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = a * np.uint64(BASE) + b
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
 
 
+def _powers(factor: int, n: int) -> np.ndarray:
+    """``factor`` to the powers 0 to ``n``, modulo 2^64."""
+    factors = np.full(n + 1, factor, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and where each text begins; the last number
+    is the end.
+
+    A word's hash is a polynomial of its bytes: the difference of two running sums, moved
+    back to the power 0.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    words = split.flatten().cast(pa.binary())
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends -= ends[0]
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum(BYTES[data] * _powers(BASE, data.size)[:-1], out=sums[1:])
+    hashes = (sums[ends[1:]] - sums[ends[:-1]]) * _powers(pow(BASE, -1, 1 << 64), data.size)[ends[:-1]]
+    return _joined(hashes, np.diff(ends).astype(np.uint64)), split.offsets.to_numpy().astype(np.int64)
+
+
 def _over_next(values: np.ndarray, n: int, combine: Callable) -> np.ndarray:
     """Each value combined with the ``n - 1`` after it, in steps that double the reach."""
     reach = 1

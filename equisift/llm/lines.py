@@ -157,8 +157,10 @@ def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
     found = _mapped(texts, _found_runs, least_words, "windows int, fingerprint long, content long")
     with temporary(found, "runs") as runs:
-        prints = runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b")
-        met = materialize(runs.join(prints.select("fingerprint"), "fingerprint", "left_semi"), "met_runs")
+        # Written, so that Spark can split the join where one fingerprint is everywhere.
+        shared = materialize(runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b")).where(
+            "a != b").select("fingerprint"), "shared_fingerprints")
+        met = materialize(runs.join(shared.hint("merge"), "fingerprint", "left_semi"), "met_runs")
     first = materialize(met.groupBy("fingerprint", "content").agg(
         F.min("place").alias("first"), F.first("windows").alias("n")), "first_runs")
     whole = met.join(first.select("fingerprint", "content", "first"), ["fingerprint", "content"]).where("place > first").select(

@@ -4,12 +4,14 @@ A document's fingerprint has 64 bits; a bit is set when more than half of its sh
 hashes have it set.  Documents whose fingerprints differ in few bits are linked.
 
 Pairs are found around *anchors*.  The code is two blocks of the perfect binary Golay code
-(23 bits, 12 of them free, every word within 3 bits of exactly one codeword), with the last
-18 bits left open, so there are 2**24 anchors.  If two fingerprints differ in ``t`` bits,
+(23 bits, 12 of them free, every word within 3 bits of exactly one codeword), which gives 2**24
+anchors.  The last 18 bits stay open in a small corpus; a larger one has as many of them tell
+anchors apart, as they are, as keeps at least one anchor to a fingerprint, so that the work at an
+anchor does not grow with the corpus.  If two fingerprints differ in ``t`` bits,
 some point between them is at most ``ceil(t / 2)`` from each, and the anchor covering that
 point lies within the covering radius plus ``ceil(t / 2)`` of both.  Each different
-fingerprint is therefore copied to every anchor that near (about 61 of them for ``t = 3``)
-and compared with the others there.  No pair within ``t`` bits is missed.
+fingerprint is therefore copied to every anchor that near (for ``t = 3`` about 61 of them, and
+under 400 with all bits in use) and compared with the others there.  No pair within ``t`` bits is missed.
 
 Documents that share a fingerprint are one node.  At an anchor, a crowd of near copies is
 linked as a tree, not as all its pairs, which gives the same groups.
@@ -35,6 +37,8 @@ SEED = 42
 # Generator polynomial of the Golay code, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GOLAY = 0b110001110101
 BLOCK_BITS, CHECK_BITS, RADIUS = 23, 11, 3
+# Bits of an anchor in the two codewords, and bits of a fingerprint beyond the two blocks.
+CODE_BITS, REST_BITS = 2 * (BLOCK_BITS - CHECK_BITS), 64 - 2 * BLOCK_BITS
 # Shingle hashes whose bits are counted at once, and the size from which an anchor's
 # fingerprints are linked as a tree.
 HASHES_AT_ONCE, CROWD = 1 << 16, 32
@@ -84,27 +88,45 @@ def _errors(extra: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return patterns[order], over[order], np.searchsorted(checks[order], np.arange(2**CHECK_BITS + 1))
 
 
+def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index repeated ``sizes`` times, and the count of each repeat from 0."""
+    row = np.repeat(np.arange(sizes.size), sizes)
+    return row, np.arange(row.size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def _near_codewords(block: np.ndarray, errors: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each 23-bit block, its codewords that ``errors`` reaches: index of the block,
     the codeword's 12 free bits, and the bits beyond RADIUS."""
     patterns, over, start = errors
     checks = _check_bits(block)
-    sizes = start[checks + 1] - start[checks]
-    row = np.repeat(np.arange(block.size), sizes)
-    at = np.arange(row.size) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[checks][row]
+    row, at = _spread(start[checks + 1] - start[checks])
+    at += start[checks][row]
     return row, (block[row] ^ patterns[at]) >> CHECK_BITS, over[at]
 
 
-def anchors(points: np.ndarray, extra: int, errors: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
+def more_anchor_bits(fingerprints: int) -> int:
+    """Bits beyond the codewords that give every fingerprint an anchor of its own on average."""
+    return min(REST_BITS, max(0, fingerprints.bit_length() - CODE_BITS))
+
+
+def anchors(points: np.ndarray, extra: int, errors: tuple | None = None, more_bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Anchors within the covering radius plus ``extra`` bits of each fingerprint, as
-    (index of the fingerprint, anchor)."""
+    (index of the fingerprint, anchor).  ``more_bits`` bits beyond the two blocks are part of
+    the anchor."""
     errors = errors or _errors(extra)
     points, mask = points.view(np.uint64), np.uint64(2**BLOCK_BITS - 1)
     row, first, spent = _near_codewords((points & mask).astype(np.int64), errors)
     second_block = ((points >> np.uint64(BLOCK_BITS)) & mask).astype(np.int64)
     then, second, more = _near_codewords(second_block[row], errors)
-    keep = spent[then] + more <= extra
-    return row[then[keep]], (first[then[keep]] << 12) | second[keep]
+    left = extra - spent[then] - more
+    keep = left >= 0
+    row, anchor, left = row[then[keep]], (first[then[keep]] << 12) | second[keep], left[keep]
+    # These bits have no code: an anchor differs there in what is left of ``extra``.
+    flips = [[sum(1 << i for i in c) for c in combinations(range(more_bits), n)] for n in range(extra + 1)]
+    near, flip = _spread(np.cumsum([len(f) for f in flips])[left])
+    rest = (points >> np.uint64(2 * BLOCK_BITS)).astype(np.int64) & (2**more_bits - 1)
+    row = row[near]
+    return row, (anchor[near] << more_bits) | (rest[row] ^ np.array(sum(flips, []), np.int64)[flip])
 
 
 def _tree(points: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,18 +163,19 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` between different values of the long column ``fp`` that differ in
     at most ``max_bits`` bits.  Each connected group is linked; not every pair is listed."""
     extra = -(-max_bits // 2)
+    more_bits = more_anchor_bits(prints.agg(F.approx_count_distinct("fp")).first()[0])
 
     def replicate(batches):
         errors = _errors(extra)
         for batch in batches:
             points = batch.column(0).to_numpy()
             for at in range(0, points.size, 1024):
-                row, anchor = anchors(points[at : at + 1024], extra, errors)
+                row, anchor = anchors(points[at : at + 1024], extra, errors, more_bits)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.astype(np.int32)), pa.array(points[at : at + 1024][row])], ["anchor", "fp"])
+                    [pa.array(anchor), pa.array(points[at : at + 1024][row])], ["anchor", "fp"])
 
     def compare(batches):
-        anchor, points = np.zeros(0, np.int32), np.zeros(0, np.uint64)
+        anchor, points = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         for batch in _with_end(batches):
             if batch is not None:
                 anchor = np.r_[anchor, batch.column(0).to_numpy()]
@@ -164,7 +187,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
                 anchor, points = anchor[whole:], points[whole:]
 
-    placed = prints.select("fp").where("fp is not null").distinct().mapInArrow(replicate, "anchor int, fp long")
+    placed = prints.select("fp").where("fp is not null").distinct().mapInArrow(replicate, "anchor long, fp long")
     met = placed.repartition("anchor").sortWithinPartitions("anchor")
     return met.mapInArrow(compare, "a long, b long").distinct()
 

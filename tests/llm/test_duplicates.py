@@ -10,7 +10,7 @@ from texts import no_documents, odd_documents, sentence
 from equisift.llm.components import connected_components
 from equisift.llm.exact import drop_exact_duplicates, exact_duplicates
 from equisift.llm.lines import drop_repeated_lines
-from equisift.llm.simhash import _tree, anchors, close_fingerprints, drop_near_duplicates, simhash, simhash_groups
+from equisift.llm.simhash import _tree, anchors, close_fingerprints, drop_near_duplicates, more_anchor_bits, simhash, simhash_groups
 
 
 def smallest(ids):
@@ -42,7 +42,8 @@ def test_fingerprint_of_a_text(text):
     assert simhash(text) % 2**64 == plain_simhash(text)
 
 
-def test_close_fingerprints_meet_at_an_anchor():
+@pytest.mark.parametrize("more_bits", [0, 7, 18])
+def test_close_fingerprints_meet_at_an_anchor(more_bits):
     rng = np.random.default_rng(1)
     for bits in range(4):
         x = rng.integers(0, 2**64, 200, np.uint64)
@@ -50,10 +51,16 @@ def test_close_fingerprints_meet_at_an_anchor():
         for i in range(x.size):
             for b in rng.choice(64, bits, replace=False):
                 y[i] ^= np.uint64(1) << np.uint64(b)
-        at = [set(zip(*map(np.ndarray.tolist, anchors(p, 2)))) for p in (x, y)]
+        at = [list(zip(*map(np.ndarray.tolist, anchors(p, 2, more_bits=more_bits)))) for p in (x, y)]
+        assert all(len(set(a)) == len(a) < 400 * x.size for a in at)
+        at = [set(a) for a in at]
         assert {row for row, _ in at[0] & at[1]} == set(range(x.size))
 
 
+def test_anchors_grow_with_the_corpus():
+    assert [more_anchor_bits(n) for n in (0, 10**6, 2**24, 50 * 10**9, 2**60)] == [0, 0, 1, 12, 18]
+
+
 def test_links_join_what_all_pairs_join(spark):
     rng = np.random.default_rng(2)
     # A crowd around one point, so that many share an anchor, and points far from it.

@@ -1,14 +1,16 @@
 """Licence notices in texts, found through a positional index of rare words.
 
 Document frequencies over all texts tell which word of each licence phrase is rarest.  That
-word is the phrase's entry in the index, with its position in the phrase.  Where a text has
-an indexed word, its position less the one in the index is where the phrase would start, and
-the phrase's other words are looked up from there.  A phrase counts only if the words that
+word is the phrase's entry in the index, with its position in the phrase.  A text looks up its
+words in the index by hash; most have none there.  Where a text has an indexed word, its position
+less the one in the index is where the phrase would start, and the phrase's other words are
+looked up from there.  A phrase counts only if the words that
 it must have stand there in full.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,14 @@ NOTICES = (
 )
 
 
+def license_text(label: str, text: str, key: str) -> Phrase:
+    """A phrase from the text of a notice or a whole licence as it is published."""
+    plain = lambda t: " ".join(re.findall(WORD, t.translate(str.maketrans(CAPITALS, SMALL))))
+    if not plain(key) or f" {plain(key)} " not in f" {plain(text)} ":
+        raise ValueError(f"the text of {label} does not hold its key phrase")
+    return Phrase(label, plain(text), plain(key))
+
+
 def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), F.lit(WORD), F.lit(0))
 
@@ -87,28 +97,31 @@ def _index(phrases, in_texts: dict[str, int]) -> Column:
     return F.array(*entries)
 
 
-def _matches(text_words: Column, index: Column, rare: Column) -> Column:
+def _matches(text_words: Column, index: Column, known: Column) -> Column:
     """Phrases found in a text: where each starts, its label, and the share of its words
-    that are in place."""
+    that are in place.  ``known`` are the indexed words that the text has."""
 
-    def looked_up(at: Column) -> Column:
-        entries = F.filter(index, lambda e: e["word"] == F.get(text_words, at))
+    def looked_up(at: Column, postings: Column) -> Column:
+        entries = F.filter(postings, lambda e: e["word"] == F.get(text_words, at))
         return F.transform(entries, lambda e: let(at - e["at"], lambda start: F.struct(
             start.alias("start"), e["label"].alias("label"), e["names"].alias("names"), e["key_at"].alias("key_at"),
             e["key_size"].alias("key_size"),
             F.transform(e["words"], lambda w, i: F.coalesce(F.get(text_words, start + i) == w, F.lit(False))).alias("same"))))
 
-    places = F.filter(F.sequence(F.lit(0), F.size(text_words) - 1), lambda i: F.array_contains(rare, F.get(text_words, i)))
-    found = F.transform(F.flatten(F.transform(places, looked_up)), lambda m: F.struct(
+    places = F.filter(F.sequence(F.lit(0), F.size(text_words) - 1), lambda i: F.array_contains(known, F.get(text_words, i)))
+    in_text = F.filter(index, lambda e: F.array_contains(known, e["word"]))
+    starts = let(in_text, lambda postings: F.flatten(F.transform(places, lambda at: looked_up(at, postings))))
+    found = F.transform(starts, lambda m: F.struct(
         m["start"].alias("start"), m["label"].alias("label"), m["names"].alias("names"),
         F.forall(F.slice(m["same"], m["key_at"] + 1, m["key_size"]), lambda same: same).alias("verified"),
         (F.size(F.filter(m["same"], lambda same: same)) / F.size(m["same"])).alias("share")))
-    return F.when(F.arrays_overlap(text_words, rare), F.filter(
+    return F.when(F.size(known) > 0, F.filter(
         found, lambda m: m["verified"] & (m["share"] >= LEAST_MATCH)))
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licences that each text names or quotes.
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices=NOTICES) -> DataFrame:
+    """Licences that each text names or quotes.  ``notices`` may hold whole licences, made by
+    :func:`license_text`; they are part of the query's plan, so a few megabytes of them are fine.
 
     Returns one row per row of ``docs``: ``doc_id``; ``n_words``; ``n_base``, the places
     where a licence's name stands, with the smallest and largest of them, ``first_word`` and
@@ -117,13 +130,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words that stand in place (0 without one).  Null counts as an empty text; other columns
     are not read.
     """
-    phrases = (*NAMES, *NOTICES)
+    phrases = (*NAMES, *notices)
     in_texts = rarest_words(F.col(text_col), docs, phrases)
     index = _index(phrases, in_texts)
     rare = F.array_distinct(F.transform(index, lambda e: e["word"]))
 
     scanned = let(words(F.col(text_col)), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), F.coalesce(_matches(w, index, rare), F.array()).alias("matches")))
+        F.size(w).cast("long").alias("n_words"), F.coalesce(let(F.array_intersect(w, rare), lambda known: _matches(w, index, known)), F.array()).alias("matches")))
     rows = docs.select(F.col(id_col).alias("doc_id"), scanned.alias("scan")).select(
         "doc_id", "scan.n_words", "scan.matches", F.filter("scan.matches", lambda m: m["names"]).alias("named"))
     labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda m: m["label"]))), ",")

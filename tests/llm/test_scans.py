@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from texts import SCHEMA, no_documents, odd_documents, sentence
 
-from equisift.llm.licenses import NAMES, scan_licenses
+from equisift.llm.licenses import NAMES, license_text, scan_licenses
 from equisift.llm.quality import RULES, Rule, keep_good_texts, order_rules, quality_report, repeated_words
 from equisift.llm.toxicity import score_toxicity, telling_pairs, train
 
@@ -42,6 +42,20 @@ def test_license_scan(spark):
     assert scan_licenses(no_documents(spark)).count() == 0
 
 
+def test_whole_licenses_are_found_in_longer_texts(spark):
+    # Made-up licences of 600 words each, most of them in all texts.
+    own = {f"l{i}": f"{sentence(i, 300)} Grant-{i}, as is. {sentence(100 + i, 300)}" for i in range(60)}
+    notices = [license_text(label, text, f"grant {label[1:]} as is") for label, text in own.items()]
+    changed = own["l7"].upper().replace("LAMP", "light").replace(" ", "\n * ")
+    cut = own["l8"][: len(own["l8"]) // 3]
+    texts = [f"{sentence(200, 50)} {own['l3']} {sentence(201, 50)} {own['l41']}", changed, cut, "Grant-5, as is.", " ".join(own.values())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs, notices=notices).collect()}
+    assert found == {0: "l3,l41", 1: "l7", 2: "", 3: "", 4: ",".join(sorted(own))}
+    with pytest.raises(ValueError):
+        license_text("x", "some text", "me te")
+
+
 def plain_repeats(words):
     runs = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     often = Counter(runs)

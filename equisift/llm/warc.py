@@ -2,7 +2,7 @@
 
 Each archive file is indexed on its own, which gives a run sorted by URL key and time.  The
 runs are dealt out by ranges of that key, and every range merges its pieces of the runs with
-a loser tree.  The result is the capture history of every URL, in order across the archive.
+a loser tree.  A range holds a bounded number of records, however many one URL has.  The result is the capture history of every URL, in order across the archive.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BREAK = "\r\n"
 # Payload that one archive file holds, roughly.
 FILE_BYTES = 16 << 20
+# Index rows that one task merges, roughly.
+RANGE_ROWS = 50_000
 INDEX = ("url_key string, captured_at string, page_id long, record_type string, refers_to long, payload_digest string, "
          "payload_bytes long, file string, offset long, length long")
 
@@ -173,8 +175,9 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     runs = materialize(files.mapInPandas(index, INDEX), "runs")
-    # Files keep their order inside a range, so each run arrives sorted.
-    dealt = runs.repartitionByRange("url_key", "captured_at").sortWithinPartitions("file", "url_key", "captured_at", "offset")
+    # File and offset split the captures of a URL, too.  Each run arrives sorted.
+    ranges = runs.repartitionByRange(runs.count() // RANGE_ROWS + 1, "url_key", "captured_at", "file", "offset")
+    dealt = ranges.sortWithinPartitions("file", "url_key", "captured_at", "offset")
     return dealt.mapInPandas(merge, INDEX)
 
 
@@ -182,6 +185,8 @@ def archived_pages(history: DataFrame) -> DataFrame:
     """What the archive holds of each page: ``page_id``, ``payload_bytes`` and
     ``payload_digest`` of the full payload, ``record_type`` and ``refers_to``.  A revisit
     takes its payload's size from the response it refers to."""
+    # Read twice, merged once.
+    history = materialize(history, "history")
     stored = history.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("stored_bytes"))
     return history.join(stored, "payload_digest", "left").select(
         "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

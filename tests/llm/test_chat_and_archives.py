@@ -1,9 +1,11 @@
 import hashlib
 from base64 import b32encode
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from equisift.llm import warc
 from equisift.llm.chat import CONTROL, format_conversations, read_conversations, unescape
 from equisift.llm.warc import archived_pages, capture_history, merge_runs, url_key, write_archives
 from equisift.sources.storage import work_path
@@ -75,6 +77,20 @@ def test_archives_read_back(spark):
     assert keys == sorted(keys)
 
 
+def test_a_url_with_many_captures_spreads_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_ROWS", 50)
+    monkeypatch.setattr(warc, "FILE_BYTES", 20_000)
+    pages = spark.range(600).select(F.col("id").alias("page_id"), F.when(F.col("id") % 3 > 0, "http://a.example/").otherwise(
+        F.concat(F.lit("http://b.example/"), "id")).alias("url"), F.col("id").cast("string").alias("html"), F.lit(7).alias("captured_at"))
+    path = work_path(spark, "archives", unique=True)
+    write_archives(pages, path)
+    history = capture_history(spark, path).withColumn("range", F.spark_partition_id()).collect()
+    assert sorted(r.page_id for r in history) == list(range(600))
+    order = [(r.url_key, r.captured_at, r.file, r.offset) for r in history]
+    assert order == sorted(order)
+    assert max(Counter(r.range for r in history).values()) <= 150
+
+
 def test_small_payloads_are_never_revisited(spark):
     path = work_path(spark, "archives", unique=True)
     write_archives(spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "long"), (4, "u", "long")], "page_id long, url string, html string"),

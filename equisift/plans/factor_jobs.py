@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equisift.config import DEFAULT, FACTORS, ScreenConfig
 from equisift.operators import factors as FX
 from equisift.operators import portfolio as PF
+from equisift.operators import robust as RB
 from equisift.plans import inputs as I
 from equisift.sources.storage import work_path
 
@@ -65,6 +66,11 @@ def rolling_factor_betas(spark: SparkSession, root: str, weeks: int = 104, cfg:
     return FX.rolling_factor_betas(align_factors(spark, root, cfg), weeks)
 
 
+def robust_factor_betas(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Factor exposures that wrong prices and one-off events don't move, and how many weeks those spoil."""
+    return RB.robust_factor_betas(align_factors(spark, root, cfg))
+
+
 def momentum_factor(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """The momentum factor from the universe's own prices, also for weeks whose stored factors
     aren't published yet."""

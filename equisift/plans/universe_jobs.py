@@ -84,7 +84,7 @@ def limit_universe(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def listing_name_matches(spark: SparkSession, root: str, min_similarity: float = 0.8) -> DataFrame:
     """Companies that the exchanges list under different ISINs, found by their names."""
-    return U.listing_name_matches(I.listings(spark, root), min_similarity)
+    return U.listing_name_matches(listings(spark, root), min_similarity)
 
 
 def listing_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from equisift.config import FACTORS
 from equisift.operators import portfolio as PF
 from equisift.operators import universe as U
 from equisift.plans import factor_jobs, report_jobs, universe_jobs
+from equisift.sources.tables import SCHEMAS
 from equisift.streaming.silence import stream_silent_tickers
 
 ROOT = data_dir("sf0.01")
@@ -151,6 +152,15 @@ def test_name_matches_equal_all_pairs(spark, least):
     assert_same_rows(U.listing_name_matches(listings, least).collect(), expected)
 
 
+def test_name_matches_of_stored_lists(spark, tmp_path):
+    # Made-up lists: one company under two ISINs, and one under the same.
+    nse = [(1, "QQ", "X1", "Quartz Quay Limited"), (2, "MM", "X3", "Marble Mount Limited")]
+    bse = [(1, 1, "QQ", "X2", "QUARTZ  QUAY LIMITED", None), (2, 2, "MM", "X3", "Marble Mount Limited", None)]
+    for name, rows in (("nse_listings", nse), ("bse_listings", bse)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_rows(universe_jobs.listing_name_matches(spark, str(tmp_path)).collect(), [("QQ.NS", "QQ.BO", "X1", "X2", 1.0, True)])
+
+
 def plain_silences(bars, more_than=14):
     days = defaultdict(set)
     for ticker, day in bars:

@@ -161,6 +161,14 @@ def test_name_matches_of_stored_lists(spark, tmp_path):
     assert_same_rows(universe_jobs.listing_name_matches(spark, str(tmp_path)).collect(), [("QQ.NS", "QQ.BO", "X1", "X2", 1.0, True)])
 
 
+def test_name_matches_of_the_given_tables(spark):
+    found = universe_jobs.listing_name_matches(spark, ROOT, 0.3).collect()
+    listings = universe_jobs.ingest_listings(spark, ROOT).collect()
+    expected = {(a.ticker, b.ticker) for a in listings if a.exchange == "NSE" for b in listings if b.exchange == "BSE" and a.isin != b.isin
+                and grams(a.name) and len(grams(a.name) & grams(b.name)) / len(grams(a.name) | grams(b.name)) >= 0.3}
+    assert {(r.nse_ticker, r.bse_ticker) for r in found} == expected and len(found) == len(expected)
+
+
 def plain_silences(bars, more_than=14):
     days = defaultdict(set)
     for ticker, day in bars:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from equisift.functions.dates import friday_week_end
 from equisift.operators import prices as P
 from equisift.sources.storage import path_exists
-from equisift.sources.tables import SCHEMAS
+from equisift.sources.tables import delivery_files
 
 BUCKETS = 8
 WINNERS = ("ticker string, trade_date date, bar_time timestamp_ntz, fetched_at timestamp, close double, adj_close double, "
@@ -102,19 +102,21 @@ class PriceBarStore:
         return self.days().select("ticker", F.inline("unusable"))
 
 
-def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str, max_files_per_trigger: int = 1,
+def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
                       processing_time: str | None = None, weekly: bool = True, then=lambda store, parts: None,
                       buckets: int = BUCKETS):
     """Fold delivery files under ``source`` (a folder or glob) into the store.
 
     By default every file available now is processed and the call returns the store; a
-    rerun with the same checkpoint resumes after the last committed batch.  With
+    rerun with the same checkpoint resumes after the last committed batch.  All waiting files
+    make one batch: each batch rebuilds the parts it touches, so a backlog taken in pieces would
+    rebuild the store once for each.  ``max_files_per_trigger`` makes batches smaller.  With
     ``processing_time`` (for example ``"1 minute"``) the stream keeps running and
     ``(store, query)`` is returned.  ``then`` is called with the store and the touched parts
     after each batch, and again if the batch is.  ``buckets`` is the new store's number of parts
     a year."""
     store = PriceBarStore(spark, store_path, weekly=weekly, buckets=buckets)
-    stream = spark.readStream.schema(SCHEMAS["price_bars"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    stream = delivery_files(spark, "price_bars", source, max_files_per_trigger)
     # Batches count from zero in each checkpoint, so its name is part of theirs.
     name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
     query = (

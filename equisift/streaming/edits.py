@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from equisift.operators.exclusions import DELETE, RESTORE_ALL, exclusion_set, last_restore
 from equisift.sources.storage import completed_at, path_exists
-from equisift.sources.tables import SCHEMAS
+from equisift.sources.tables import SCHEMAS, delivery_files
 
 EDIT_COLUMNS = [f.name for f in SCHEMAS["exclusion_edits"].fields]
 PERIOD_SECONDS = 30 * 86_400
@@ -74,11 +74,12 @@ class ExclusionStore:
 
 
 def stream_exclusion_edits(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                           max_files_per_trigger: int = 1, processing_time: str | None = None):
+                           max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Fold edit files under ``source`` into the store: everything available now (returns
-    the store), or continuously with ``processing_time`` (returns ``(store, query)``)."""
+    the store), or continuously with ``processing_time`` (returns ``(store, query)``).  All
+    waiting files make one batch unless ``max_files_per_trigger`` says otherwise."""
     store = ExclusionStore(spark, store_path)
-    stream = spark.readStream.schema(SCHEMAS["exclusion_edits"]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    stream = delivery_files(spark, "exclusion_edits", source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda df, _batch_id: store.ingest(df))
         .option("checkpointLocation", checkpoint)

@@ -21,7 +21,7 @@ def bar_gaps(days: DataFrame, more_than: int = LEAST_DAYS) -> DataFrame:
 
 
 def stream_silent_tickers(spark: SparkSession, source: str, store_path: str, checkpoint: str, more_than: int = LEAST_DAYS,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream bar deliveries under ``source`` into the store and return its table of silences.
 
     Every bar is a sign of life, whatever its prices.  After each batch the spans of the ticker

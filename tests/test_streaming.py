@@ -45,6 +45,22 @@ def test_bar_stream_restarts_without_loss_or_double_counting(spark):
     assert s.quarantine().count() == P.unusable_bars(bars).count()
 
 
+def _batches(spark, store):
+    return spark.read.parquet(f"{store}/bars").select("batch").distinct().count()
+
+
+def test_waiting_files_rebuild_the_store_once(spark):
+    base = work_path(spark, "test_backlog", unique=True)
+    bars = read_table(spark, data_dir("sf0.001"), "price_bars")
+    _split_files(bars, f"{base}/in", 3, 2)
+    s = stream_price_bars(spark, f"{base}/in/*", f"{base}/store", f"{base}/ckpt", weekly=False)
+    assert _batches(spark, s.path) == 1
+    assert_same_rows(s.daily().collect(), P.daily_table(bars).collect())
+    smaller = stream_price_bars(spark, f"{base}/in/*", f"{base}/store3", f"{base}/ckpt3", max_files_per_trigger=1)
+    assert _batches(spark, smaller.path) == 3
+    assert_same_rows(smaller.daily().collect(), P.daily_table(bars).collect())
+
+
 BAR = "ticker string, bar_time timestamp_ntz, close double, adj_close double, volume bigint, fetched_at timestamp"
 
 

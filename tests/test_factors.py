@@ -114,3 +114,18 @@ def test_approx_quantiles_are_monotone_and_close(spark):
     for r in q:
         rank = sum(v <= r.value for v in vals)
         assert abs(rank - r.q * len(vals)) <= 0.01 * len(vals) + 1
+
+
+def test_fits_keep_one_number_for_each_pair(spark, capsys):
+    rng = np.random.default_rng(8)
+    weeks = rng.normal(0, 0.02, (40, 6))
+    returns = {"FLAT": np.full(40, 0.001), "INF": np.r_[np.inf, weeks[1:, 0]], "SPIKE": np.r_[1e6, weeks[1:, 0]]}
+    rows = [(t, float(y), *map(float, x)) for t, ys in returns.items() for y, x in zip(ys, weeks)]
+    fits = FX.factor_model_fits(spark.createDataFrame(rows, ["ticker", "y", *FACTORS]))
+    fits.explain()
+    assert "covar" not in capsys.readouterr().out
+    found = {r.ticker: r for r in fits.collect()}
+    assert found["FLAT"].expected_sharpe is None and found["INF"].expected_sharpe is None
+    y, x = returns["SPIKE"], np.c_[np.ones(40), weeks]
+    betas = np.linalg.lstsq(x, y, rcond=None)[0][1:]
+    assert np.isclose(found["SPIKE"].expected_sharpe, np.sqrt(52) * betas @ weeks.mean(0) / y.std(ddof=1), rtol=1e-8)

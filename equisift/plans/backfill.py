@@ -46,59 +46,90 @@ def _ticker(key_col="ticker"):
     return F.substring_index(F.col(key_col), SEP, -1)
 
 
-def weeks_by_run(daily: DataFrame, first, last, lookback_days: int) -> DataFrame:
-    """Weekly closes as every run date (month start in [first, last]) sees them: ``ticker`` (the
-    series key), ``week_end``, ``close`` and ``n``, the week's daily closes.
+def week_spans(daily: DataFrame, first, last, lookback_days: int) -> DataFrame:
+    """Weekly closes as every run date (month start in [first, last]) sees them: ``ticker``,
+    ``week_end``, ``close``, ``n`` (the week's daily closes) and the run dates from ``first_run``
+    to ``last_run`` that see the week so, but for those in ``apart`` (null here).
 
     A look-back ``[run - lookback, run)`` cuts at most its first and its last week.  Each week
-    therefore also carries what is left of it before the month start inside it, and from the
-    day inside it on which some look-back begins.
+    therefore has up to three rows: as the month start inside it sees it, whole, and as the
+    look-back that begins inside it does.
     """
     if lookback_days < 7:
         raise ValueError("the look-back must cover a week")
     lo, hi, days = F.lit(as_date(first)), F.lit(as_date(last)), int(lookback_days)
     week_end = friday_week_end("trade_date")
-    month_start, begins = F.trunc(week_end, "month"), F.date_sub(F.trunc(F.date_add(week_end, days), "month"), days)
+    month_start, latest = F.trunc(week_end, "month"), F.trunc(F.date_add(week_end, days), "month")
     dated = daily.select("ticker", "trade_date", "close", week_end.alias("week_end"),
                          F.when(F.col("trade_date") < month_start, F.col("trade_date")).alias("before"),
-                         (F.col("trade_date") >= begins).alias("after"))
+                         F.when(F.col("trade_date") >= F.date_sub(latest, days), F.col("trade_date")).alias("after"))
     weeks = dated.groupBy("ticker", "week_end").agg(
-        F.max_by("close", "trade_date").alias("close"), F.count("*").alias("n"), F.max("trade_date").alias("last_day"),
-        F.max_by("close", "before").alias("close_before"), F.count("before").alias("n_before"), F.count_if("after").alias("n_after"))
-    start = F.greatest(F.add_months(F.trunc(F.date_sub("week_end", 6), "month"), 1), lo)
-    stop = F.least(F.trunc(F.date_add("week_end", days), "month"), hi)
-    runs = weeks.withColumn("run_date", F.explode(F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))))
-    run, from_day = F.col("run_date"), F.date_sub("run_date", days)
-    ends_inside, begins_inside = run <= F.col("week_end"), from_day > F.date_sub("week_end", 6)
-    return runs.select(
-        F.concat_ws(SEP, run.cast("string"), "ticker").alias("ticker"), "week_end",
-        F.when(ends_inside, F.col("close_before")).when(F.col("last_day") >= from_day, F.col("close")).alias("close"),
-        F.when(ends_inside, F.col("n_before")).when(begins_inside, F.col("n_after")).otherwise(F.col("n")).alias("n"),
-    ).where("n > 0")
-
-
-def run_weekly_table(weeks: DataFrame, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """:func:`equisift.plans.inputs.weekly_table` for the weeks of many run dates."""
-    total = F.sum("n").over(Window.partitionBy("ticker"))
-    kept = weeks.withColumn("_n", total).where(F.col("_n") > cfg.min_daily_closes).select("ticker", "week_end", "close")
-    return P.with_returns(P.weekly_grid(kept), "pad").select("ticker", "week_end", "close", "ret")
+        F.max_by("close", "trade_date").alias("close"), F.count("*").alias("n"),
+        F.max_by("close", "before").alias("close_before"), F.count("before").alias("n_before"), F.count("after").alias("n_after"))
+    inside, end = F.trunc("week_end", "month"), F.trunc(F.date_add("week_end", days), "month")
+    start = F.add_months(F.trunc(F.date_sub("week_end", 6), "month"), 1)
+    cut = end > F.date_add("week_end", days - 6)
+    span = lambda first_run, last_run, close, n: F.struct(
+        F.greatest(first_run, lo).alias("first_run"), F.least(last_run, hi).alias("last_run"), F.col(close).alias("close"), F.col(n).alias("n"))
+    spans = F.array(F.when(start == inside, span(inside, inside, "close_before", "n_before")),
+                    span(F.add_months(inside, 1), F.when(cut, F.add_months(end, -1)).otherwise(end), "close", "n"),
+                    F.when(cut, span(end, end, "close", "n_after")))
+    return weeks.select("ticker", "week_end", F.inline(F.array_compact(spans))).where("n > 0 AND first_run <= last_run").select(
+        "ticker", "week_end", "close", "n", "first_run", "last_run", F.lit(None).cast("array<date>").alias("apart"))
+
+
+def each_run(spans: DataFrame) -> DataFrame:
+    """A row for every run date of :func:`week_spans`."""
+    runs = F.sequence("first_run", "last_run", F.expr("INTERVAL 1 MONTH"))
+    return spans.select(F.explode(F.when(F.col("apart").isNull(), runs).otherwise(F.array_except(runs, "apart"))).alias("run_date"),
+                        "ticker", "week_end", "close", "n")
+
+
+def series_key():
+    return F.concat_ws(SEP, F.col("run_date").cast("string"), "ticker").alias("ticker")
+
+
+def weeks_by_run(daily: DataFrame, first, last, lookback_days: int) -> DataFrame:
+    """:func:`week_spans` with a row for every run date: ``ticker`` (the series key),
+    ``week_end``, ``close`` and ``n``."""
+    return each_run(week_spans(daily, first, last, lookback_days)).select(series_key(), "week_end", "close", "n")
+
+
+# About so many tickers' series of all run dates are held by one task.
+TICKERS_AT_ONCE = 40
+
+
+def run_weekly_table(spans: DataFrame, tickers: int, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """:func:`equisift.plans.inputs.weekly_table` for the weeks of many run dates, of about so many
+    ``tickers``, with the ``run_date`` and ``n_returns``, the returns of the whole series.
+
+    A ticker's weeks are brought together before they are copied to the run dates, so the copies,
+    some hundred of each week, never move between tasks.
+    """
+    series = ("run_date", "ticker")
+    whole = Window.partitionBy(*series)
+    parts = max(spans.sparkSession.sparkContext.defaultParallelism, -(-tickers // TICKERS_AT_ONCE))
+    weeks = each_run(spans.repartition(parts, "ticker"))
+    kept = weeks.withColumn("_n", F.sum("n").over(whole)).where(F.col("_n") > cfg.min_daily_closes).select(*series, "week_end", "close")
+    returns = P.with_returns(P.weekly_grid(kept, series), "pad", series)
+    return returns.select(series_key(), "run_date", "week_end", "close", "ret", F.count("ret").over(whole).alias("n_returns"))
 
 
 def run_fits(weekly: DataFrame, factors: DataFrame, runs: list, cfg: ScreenConfig = DEFAULT) -> DataFrame:
     """Factor fits of every run date from its own look-back: run_date, ticker, expected_return
     and expected_sharpe.  A run date whose look-back holds no stored factors uses the
     fallback market factor, as a single screen does."""
-    series = I.series_from_weekly(weekly, cfg)
+    series = weekly.where(F.col("ret").isNotNull() & (F.col("n_returns") > cfg.min_weekly_returns))
     # One row per week; the calendar bounds both lists.
     weeks = [r.week_end for r in factors.select("week_end").collect()]
     days = dt.timedelta(days=cfg.lookback_days)
     stored = [d for d in runs if any(d - days <= w < d for w in weeks)]
-    known = series.where(_run_date().isin(stored) & (F.col("week_end") < _run_date())
-                         & (F.col("week_end") >= F.date_sub(_run_date(), cfg.lookback_days)))
+    run_date = F.col("run_date")
+    known = series.where(run_date.isin(stored) & (F.col("week_end") < run_date) & (F.col("week_end") >= F.date_sub(run_date, cfg.lookback_days)))
     fits = FX.factor_model_fits(FX.align_factors(known, factors, cfg.risk_free, cfg.periods_per_year), cfg.factors, cfg.risk_free,
                                 cfg.periods_per_year)
     if len(stored) < len(runs):
-        rest = series.where(~_run_date().isin(stored)).withColumn("run_date", _run_date())
+        rest = series.where(~run_date.isin(stored))
         market = rest.groupBy("run_date", "week_end").agg((F.avg("ret") - cfg.weekly_rf).alias("mkt_rf"))
         obs = rest.join(market, ["run_date", "week_end"]).withColumn("y", F.col("ret") - cfg.weekly_rf)
         fits = fits.unionByName(FX.factor_model_fits(obs, ["mkt_rf"], cfg.risk_free, cfg.periods_per_year))
@@ -112,9 +143,14 @@ def history_weeks(run: ScreenRun, runs: list) -> DataFrame:
     def build():
         span = cfg.with_(as_of=last, lookback_days=(last - first).days + cfg.lookback_days)
         daily = I.daily_closes(run.spark, run.root, span, run.universe())
-        return run_weekly_table(weeks_by_run(daily, first, last, cfg.lookback_days), cfg)
+        return run_weekly_table(week_spans(daily, first, last, cfg.lookback_days), run.universe().count(), cfg)
+
+    return run.stage(f"history_series_{first}_{last}", build)
+
 
-    return run.stage(f"history_weekly_{first}_{last}", build)
+def history_fits(run: ScreenRun, runs: list) -> DataFrame:
+    """The written factor fits of all ``runs``."""
+    return run.stage(f"history_fits_{runs[0]}_{runs[-1]}", lambda: run_fits(history_weeks(run, runs), run.table("factor_returns"), runs, run.cfg))
 
 
 def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: ScreenConfig = DEFAULT,
@@ -126,13 +162,15 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
     if not runs:
         raise ValueError("no month start in the backfill range")
     weekly = history_weeks(run, runs)
-    fits = run_fits(weekly, I.table(spark, root, "factor_returns"), runs, cfg)
+    fits = history_fits(run, runs)
     sh = F.col("expected_sharpe")
     passing = fits.where(sh.isNotNull() & ~F.isnan(sh) & (sh > cfg.min_sharpe) & F.col("expected_return").isNotNull())
     valued = V.undervalued_filter(run.valuations(), cfg.min_upside).join(
         run.valuations().select("ticker", "sector", "industry"), "ticker"
     )
-    perf = P.price_performance(weekly.where(F.col("close").isNotNull()).select("ticker", "week_end", "close"), cfg.perf_weeks).select(
+    # Only stocks that pass are reported, so only their weeks are looked at.
+    reported = weekly.where(F.col("close").isNotNull()).join(passing.select(series_key()), "ticker", "left_semi")
+    perf = P.price_performance(reported.select("ticker", "week_end", "close"), cfg.perf_weeks).select(
         _run_date().alias("run_date"), _ticker().alias("ticker"), "price_perf_3yr"
     )
     stocks = run.universe().join(passing, "ticker").join(valued, "ticker")
@@ -183,8 +221,7 @@ def backtest_sharpe_filter(spark: SparkSession, root: str, min_sharpe: float = 1
     if not runs:
         return spark.createDataFrame([], "run_date date, n_universe long, universe_return double, n_picks long, picks_return double, "
                                      "universe_growth double, picks_growth double")
-    fits = run_fits(history_weeks(run, runs), I.table(spark, root, "factor_returns"), runs, cfg)
-    return backtest(fits, run.universe(), I.daily_closes(spark, root, None), runs, min_sharpe)
+    return backtest(history_fits(run, runs), run.universe(), I.daily_closes(spark, root, None), runs, min_sharpe)
 
 
 def backfill_monthly_screens(spark: SparkSession, root: str, first=None, last=None, cfg: ScreenConfig = DEFAULT,

@@ -15,7 +15,7 @@ from equisift.config import DEFAULT, ScreenConfig
 from equisift.functions.dates import friday_week_end
 from equisift.operators import prices as P
 from equisift.plans import inputs as I
-from equisift.plans.backfill import SEP, month_starts, run_fits, run_weekly_table, weeks_by_run
+from equisift.plans.backfill import each_run, month_starts, run_fits, run_weekly_table, series_key, week_spans
 from equisift.plans.screen import ScreenRun
 
 DAY = ["ticker", "trade_date"]
@@ -34,8 +34,8 @@ def deliveries_by_run(bars: DataFrame) -> DataFrame:
         F.max_by("close", "fetched_at").alias("close"), F.max("fetched_at").alias("fetched_at"))
 
 
-def weeks_as_known(versions: DataFrame, final: DataFrame, first, last, lookback_days: int) -> DataFrame:
-    """:func:`equisift.plans.backfill.weeks_by_run`, each run date knowing only the bars that
+def spans_as_known(versions: DataFrame, final: DataFrame, first, last, lookback_days: int) -> DataFrame:
+    """:func:`equisift.plans.backfill.week_spans`, each run date knowing only the bars that
     were delivered by its end.  ``versions`` comes from :func:`deliveries_by_run` and ``final``
     holds today's daily closes."""
     late = versions.groupBy(*DAY).agg(F.max("known").alias("settled")).where(F.col("settled") > _next_month_start("trade_date"))
@@ -50,10 +50,19 @@ def weeks_as_known(versions: DataFrame, final: DataFrame, first, last, lookback_
     days = then.groupBy("run_date", "week_end", *DAY).agg(F.max_by("close", "bar_time").alias("close")).unionByName(
         in_week(final.join(late, DAY, "left_anti")).select("run_date", "week_end", *DAY, "close"))
     seen = days.where((F.col("trade_date") < F.col("run_date")) & (F.col("trade_date") >= F.date_sub("run_date", lookback_days)))
-    key = F.concat_ws(SEP, F.col("run_date").cast("string"), "ticker").alias("ticker")
-    again = seen.groupBy("run_date", "ticker", "week_end").agg(F.max_by("close", "trade_date").alias("close"), F.count("*").alias("n"))
-    same = weeks_by_run(final, first, last, lookback_days).join(changed.select(key, "week_end"), ["ticker", "week_end"], "left_anti")
-    return same.select("ticker", "week_end", "close", "n").unionByName(again.select(key, "week_end", "close", "n"))
+    again = seen.groupBy("run_date", "ticker", "week_end").agg(F.max_by("close", "trade_date").alias("close"), F.count("*").alias("n")).select(
+        "ticker", "week_end", "close", "n", F.col("run_date").alias("first_run"), F.col("run_date").alias("last_run"),
+        F.lit(None).cast("array<date>").alias("apart"))
+    # At most one entry for each run date.
+    apart = changed.groupBy("ticker", "week_end").agg(F.collect_set("run_date").alias("apart"))
+    same = week_spans(final, first, last, lookback_days).drop("apart").join(apart, ["ticker", "week_end"], "left")
+    return same.unionByName(again)
+
+
+def weeks_as_known(versions: DataFrame, final: DataFrame, first, last, lookback_days: int) -> DataFrame:
+    """:func:`spans_as_known` with a row for every run date, as in
+    :func:`equisift.plans.backfill.weeks_by_run`."""
+    return each_run(spans_as_known(versions, final, first, last, lookback_days)).select(series_key(), "week_end", "close", "n")
 
 
 def price_revision_impact(spark: SparkSession, root: str, cfg: ScreenConfig = DEFAULT) -> DataFrame:
@@ -71,13 +80,13 @@ def price_revision_impact(spark: SparkSession, root: str, cfg: ScreenConfig = DE
     final = P.daily_closes(versions)
     factors = I.table(spark, root, "factor_returns")
 
-    def fits(name, weeks):
-        weekly = run.stage(f"history_{name}", lambda: run_weekly_table(weeks(), cfg))
+    def fits(name, spans):
+        weekly = run.stage(f"history_{name}", lambda: run_weekly_table(spans(), run.universe().count(), cfg))
         sharpe = F.nanvl("expected_sharpe", F.lit(None).cast("double"))
         return run_fits(weekly, factors, runs, cfg).select("run_date", "ticker", sharpe.alias(f"sharpe_{name}"))
 
-    then = fits("then", lambda: weeks_as_known(versions, final, runs[0], runs[-1], cfg.lookback_days))
-    now = fits("now", lambda: weeks_by_run(final, runs[0], runs[-1], cfg.lookback_days))
+    then = fits("then", lambda: spans_as_known(versions, final, runs[0], runs[-1], cfg.lookback_days))
+    now = fits("now", lambda: week_spans(final, runs[0], runs[-1], cfg.lookback_days))
     passed = lambda c: F.coalesce(F.col(c) > cfg.min_sharpe, F.lit(False))
     return then.join(now, ["run_date", "ticker"], "full").where("sharpe_then IS NOT NULL OR sharpe_now IS NOT NULL").select(
         "run_date", "ticker", "sharpe_then", "sharpe_now", passed("sharpe_then").alias("passed_then"), passed("sharpe_now").alias("passed_now"))

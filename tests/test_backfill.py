@@ -8,7 +8,7 @@ from conftest import TABLES, assert_same_rows, data_dir
 from equisift.config import DEFAULT
 from equisift.operators import prices as P
 from equisift.plans.backfill import (
-    backfill_candidates, backtest, backtest_sharpe_filter, history_weeks, month_starts, run_fits, weeks_by_run)
+    backfill_candidates, backtest, backtest_sharpe_filter, history_weeks, month_starts, run_fits, run_weekly_table, week_spans, weeks_by_run)
 from equisift.plans.screen import SCREEN_COLUMNS, ScreenRun
 from equisift.functions.dates import friday_week_end
 from equisift.sources.storage import work_path
@@ -45,6 +45,15 @@ def test_weeks_of_many_runs_equal_each_runs_own(spark):
     assert_same_rows(weeks_by_run(daily, runs[0], runs[-1], 100).select("ticker", "week_end", "close", "n").collect(), want)
 
 
+def test_copies_of_weeks_stay_in_their_task(spark, capsys):
+    daily = spark.createDataFrame([("A", dt.date(2023, 1, 2), 1.0)], "ticker string, trade_date date, close double")
+    run_weekly_table(week_spans(daily, dt.date(2023, 2, 1), dt.date(2024, 2, 1), 100), 1).explain()
+    nodes = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line or "explode(" in line]
+    # From the result down to the prices: first what copies weeks, then what moves rows.
+    assert "explode(" in nodes[0] and "Exchange" in nodes[-1]
+    assert ["Exchange" in line for line in nodes] == sorted("Exchange" in line for line in nodes)
+
+
 def test_runs_without_stored_factors_use_the_fallback(spark, tmp_path):
     root = str(tmp_path / "tables")
     for name in TABLES:

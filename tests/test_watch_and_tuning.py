@@ -58,6 +58,10 @@ def test_upside_watch_over_several_batches(spark):
         # The stream stops after each file and goes on where it was.
         got = stream_upside_watch(spark, f"{base}/in/*", prices, f"{base}/store", f"{base}/checkpoint")
     assert_same_rows(got.collect(), _plain_watch([tuple(r) for r in daily], fair))
+    # Files that wait together are taken at once.
+    got = stream_upside_watch(spark, f"{base}/in/*", prices, f"{base}/store_2", f"{base}/checkpoint_2")
+    assert_same_rows(got.collect(), _plain_watch([tuple(r) for r in daily], fair))
+    assert spark.read.parquet(f"{base}/store_2/bars").select("batch").distinct().count() == 1
 
 
 def test_medians_match_numpy_in_any_order(spark):

@@ -200,3 +200,6 @@ def test_late_bars_mend_silences_and_restarts_repeat_none(spark, tmp_path):
         known += [(t, at(d).date()) for t, d in bars]
         for _ in range(2):
             assert_same_rows(stream_silent_tickers(spark, str(tmp_path / "bars"), *args).collect(), plain_silences(known))
+    # Files that wait together are taken at once.
+    assert_same_rows(stream_silent_tickers(spark, str(tmp_path / "bars"), str(tmp_path / "s"), str(tmp_path / "c")).collect(), plain_silences(known))
+    assert spark.read.parquet(str(tmp_path / "s/bars")).select("batch").distinct().count() == 1

@@ -61,6 +61,15 @@ def test_waiting_files_rebuild_the_store_once(spark):
     assert_same_rows(smaller.daily().collect(), P.daily_table(bars).collect())
 
 
+def test_waiting_files_rebuild_the_weeks_once(spark):
+    base = work_path(spark, "test_weekly_backlog", unique=True)
+    bars = read_table(spark, data_dir("sf0.001"), "price_bars")
+    _split_files(bars, f"{base}/in", 3, 4)
+    s = stream_price_bars(spark, f"{base}/in/*", f"{base}/store", f"{base}/ckpt")
+    assert _batches(spark, s.path) == 1
+    assert_same_rows(s.weekly().collect(), P.weekly_close(P.daily_closes(bars)).collect())
+
+
 BAR = "ticker string, bar_time timestamp_ntz, close double, adj_close double, volume bigint, fetched_at timestamp"
 
 

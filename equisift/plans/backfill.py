@@ -1,10 +1,10 @@
 """History of monthly screens, computed for many run dates in one pass over the bars.
 
 Rerunning the screen once per month would scan the raw price bars once per month.  Here
-the bars are reduced to weekly closes once; each week is then copied to every run date whose
-look-back covers it, with a correction where the look-back cuts it.  From there every
-operator runs unchanged on a series key ``"<run date>|<ticker>"``: history gates, grid,
-padded returns, factor alignment and the per-series regression.  The P/E model, valuations
+the bars are reduced to weekly closes once, each with the run dates whose look-back covers it
+and a correction where the look-back cuts it.  The sums for the regressions of all run dates
+then come from one visit to each ticker.  Only run dates without stored factors need a copy of
+every week, on a series key ``"<run date>|<ticker>"``.  The P/E model, valuations
 and fundamentals describe the current state of the companies and are shared by all run dates.
 The result is written as a history table partitioned by run date.
 """
@@ -21,6 +21,7 @@ from equisift.functions.dates import friday_week_end
 from equisift.operators import factors as FX
 from equisift.operators import prices as P
 from equisift.operators import valuation as V
+from equisift.operators.histories import factor_sums_by_run
 from equisift.plans import inputs as I
 from equisift.plans.screen import SCREEN_COLUMNS, ScreenRun
 from equisift.sources.storage import work_path
@@ -115,42 +116,58 @@ def run_weekly_table(spans: DataFrame, tickers: int, cfg: ScreenConfig = DEFAULT
     return returns.select(series_key(), "run_date", "week_end", "close", "ret", F.count("ret").over(whole).alias("n_returns"))
 
 
-def run_fits(weekly: DataFrame, factors: DataFrame, runs: list, cfg: ScreenConfig = DEFAULT) -> DataFrame:
-    """Factor fits of every run date from its own look-back: run_date, ticker, expected_return
-    and expected_sharpe.  A run date whose look-back holds no stored factors uses the
-    fallback market factor, as a single screen does."""
-    series = weekly.where(F.col("ret").isNotNull() & (F.col("n_returns") > cfg.min_weekly_returns))
+def _with_factors(factors: DataFrame, runs: list, cfg: ScreenConfig) -> list:
+    """The ``runs`` whose look-back holds stored factors."""
     # One row per week; the calendar bounds both lists.
     weeks = [r.week_end for r in factors.select("week_end").collect()]
     days = dt.timedelta(days=cfg.lookback_days)
-    stored = [d for d in runs if any(d - days <= w < d for w in weeks)]
-    run_date = F.col("run_date")
-    known = series.where(run_date.isin(stored) & (F.col("week_end") < run_date) & (F.col("week_end") >= F.date_sub(run_date, cfg.lookback_days)))
-    fits = FX.factor_model_fits(FX.align_factors(known, factors, cfg.risk_free, cfg.periods_per_year), cfg.factors, cfg.risk_free,
-                                cfg.periods_per_year)
-    if len(stored) < len(runs):
-        rest = series.where(~run_date.isin(stored))
-        market = rest.groupBy("run_date", "week_end").agg((F.avg("ret") - cfg.weekly_rf).alias("mkt_rf"))
-        obs = rest.join(market, ["run_date", "week_end"]).withColumn("y", F.col("ret") - cfg.weekly_rf)
-        fits = fits.unionByName(FX.factor_model_fits(obs, ["mkt_rf"], cfg.risk_free, cfg.periods_per_year))
+    return [d for d in runs if any(d - days <= w < d for w in weeks)]
+
+
+def _by_run(fits: DataFrame) -> DataFrame:
     return fits.select(_run_date().alias("run_date"), _ticker().alias("ticker"), "expected_return", "expected_sharpe")
 
 
-def history_weeks(run: ScreenRun, runs: list) -> DataFrame:
-    """The written weekly table of all ``runs``, for the fits and the price performance."""
+def run_fits(weekly: DataFrame, factors: DataFrame, runs: list, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Fits of the run dates whose look-back holds no stored factors: they use the fallback
+    market factor, as a single screen does.  Columns as in :func:`span_fits`."""
+    run_date = F.col("run_date")
+    rest = weekly.where(F.col("ret").isNotNull() & (F.col("n_returns") > cfg.min_weekly_returns) & ~run_date.isin(_with_factors(factors, runs, cfg)))
+    market = rest.groupBy("run_date", "week_end").agg((F.avg("ret") - cfg.weekly_rf).alias("mkt_rf"))
+    obs = rest.join(market, ["run_date", "week_end"]).withColumn("y", F.col("ret") - cfg.weekly_rf)
+    return _by_run(FX.factor_model_fits(obs, ["mkt_rf"], cfg.risk_free, cfg.periods_per_year))
+
+
+def span_fits(spans: DataFrame, weekly, factors: DataFrame, runs: list, cfg: ScreenConfig = DEFAULT) -> DataFrame:
+    """Factor fits of every run date from its own look-back: run_date, ticker, expected_return
+    and expected_sharpe.  ``weekly()`` gives the :func:`run_weekly_table` of the ``spans``; only
+    run dates without stored factors need it."""
+    stored = _with_factors(factors, runs, cfg)
+    sums = factor_sums_by_run(spans, factors, stored, cfg).withColumn("ticker", series_key())
+    fits = _by_run(FX.fits_from_sums(sums, cfg.factors, cfg.risk_free, cfg.periods_per_year))
+    return fits if len(stored) == len(runs) else fits.unionByName(run_fits(weekly(), factors, runs, cfg))
+
+
+def history_spans(run: ScreenRun, runs: list) -> DataFrame:
+    """The written :func:`week_spans` of the universe for all ``runs``."""
     cfg, first, last = run.cfg, runs[0], runs[-1]
 
     def build():
         span = cfg.with_(as_of=last, lookback_days=(last - first).days + cfg.lookback_days)
-        daily = I.daily_closes(run.spark, run.root, span, run.universe())
-        return run_weekly_table(week_spans(daily, first, last, cfg.lookback_days), run.universe().count(), cfg)
+        return week_spans(I.daily_closes(run.spark, run.root, span, run.universe()), first, last, cfg.lookback_days)
+
+    return run.stage(f"history_spans_{first}_{last}", build)
 
-    return run.stage(f"history_series_{first}_{last}", build)
+
+def history_weeks(run: ScreenRun, runs: list) -> DataFrame:
+    """The written weekly table of all ``runs``."""
+    return run.stage(f"history_series_{runs[0]}_{runs[-1]}", lambda: run_weekly_table(history_spans(run, runs), run.universe().count(), run.cfg))
 
 
 def history_fits(run: ScreenRun, runs: list) -> DataFrame:
     """The written factor fits of all ``runs``."""
-    return run.stage(f"history_fits_{runs[0]}_{runs[-1]}", lambda: run_fits(history_weeks(run, runs), run.table("factor_returns"), runs, run.cfg))
+    return run.stage(f"history_fits_{runs[0]}_{runs[-1]}", lambda: span_fits(
+        history_spans(run, runs), lambda: history_weeks(run, runs), run.table("factor_returns"), runs, run.cfg))
 
 
 def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: ScreenConfig = DEFAULT,

@@ -15,7 +15,7 @@ from equisift.config import DEFAULT, ScreenConfig
 from equisift.functions.dates import friday_week_end
 from equisift.operators import prices as P
 from equisift.plans import inputs as I
-from equisift.plans.backfill import each_run, month_starts, run_fits, run_weekly_table, series_key, week_spans
+from equisift.plans.backfill import each_run, month_starts, run_weekly_table, series_key, span_fits, week_spans
 from equisift.plans.screen import ScreenRun
 
 DAY = ["ticker", "trade_date"]
@@ -77,13 +77,14 @@ def price_revision_impact(spark: SparkSession, root: str, cfg: ScreenConfig = DE
         return spark.createDataFrame([], "run_date date, ticker string, sharpe_then double, sharpe_now double, passed_then boolean, "
                                      "passed_now boolean")
     versions = delivered.join(run.universe().select("ticker"), "ticker", "left_semi")
-    final = P.daily_closes(versions)
+    final = run.stage("closes", lambda: P.daily_closes(versions))
     factors = I.table(spark, root, "factor_returns")
 
     def fits(name, spans):
-        weekly = run.stage(f"history_{name}", lambda: run_weekly_table(spans(), run.universe().count(), cfg))
+        seen = run.stage(f"spans_{name}", spans)
+        weekly = lambda: run.stage(f"history_{name}", lambda: run_weekly_table(seen, run.universe().count(), cfg))
         sharpe = F.nanvl("expected_sharpe", F.lit(None).cast("double"))
-        return run_fits(weekly, factors, runs, cfg).select("run_date", "ticker", sharpe.alias(f"sharpe_{name}"))
+        return span_fits(seen, weekly, factors, runs, cfg).select("run_date", "ticker", sharpe.alias(f"sharpe_{name}"))
 
     then = fits("then", lambda: spans_as_known(versions, final, runs[0], runs[-1], cfg.lookback_days))
     now = fits("now", lambda: week_spans(final, runs[0], runs[-1], cfg.lookback_days))

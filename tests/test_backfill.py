@@ -5,10 +5,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import TABLES, assert_same_rows, data_dir
-from equisift.config import DEFAULT
+from equisift.config import DEFAULT, FACTORS
+from equisift.operators import factors as FX
 from equisift.operators import prices as P
+from equisift.plans import inputs as I
 from equisift.plans.backfill import (
-    backfill_candidates, backtest, backtest_sharpe_filter, history_weeks, month_starts, run_fits, run_weekly_table, week_spans, weeks_by_run)
+    backfill_candidates, backtest, backtest_sharpe_filter, history_weeks, month_starts, run_fits, run_weekly_table, span_fits, week_spans, weeks_by_run)
 from equisift.plans.screen import SCREEN_COLUMNS, ScreenRun
 from equisift.functions.dates import friday_week_end
 from equisift.sources.storage import work_path
@@ -54,6 +56,29 @@ def test_copies_of_weeks_stay_in_their_task(spark, capsys):
     assert ["Exchange" in line for line in nodes] == sorted("Exchange" in line for line in nodes)
 
 
+def test_sums_of_all_runs_equal_each_runs_own(spark, capsys):
+    # Made-up closes with gaps, a zero and an infinite one; one factor week is missing and one infinite.
+    day, cfg = dt.date(2023, 1, 2), DEFAULT.with_(lookback_days=200)
+    price = lambda i: {40: 0.0, 90: float("inf")}.get(i, 5.0 + i * 37 % 11)
+    rows = [(f"T{i % 3}", day + dt.timedelta(days=i * (1 + i % 3) + 30 * (i > 120)), price(i)) for i in range(250)]
+    daily = spark.createDataFrame(rows, "ticker string, trade_date date, close double").dropDuplicates(["ticker", "trade_date"])
+    weeks = [dt.date(2023, 1, 6) + dt.timedelta(weeks=i) for i in range(110)]
+    value = lambda i, f: None if i == 30 else float("inf") if i == 100 else (i * (f + 3) % 17 - 8) / 100
+    factors = spark.createDataFrame([(w, *[value(i, f) for f in range(len(FACTORS))]) for i, w in enumerate(weeks)],
+                                    "week_end date, " + ", ".join(f"{f} double" for f in FACTORS))
+    runs = month_starts("2023-03-01", "2025-01-01")
+    want = []
+    for run in runs:
+        seen = daily.where((F.col("trade_date") < F.lit(run)) & (F.col("trade_date") >= F.lit(run - dt.timedelta(days=200))))
+        obs = FX.align_factors(I.series_from_weekly(I.weekly_table(seen, cfg), cfg), FX.factor_window(factors, run, 200))
+        want += [(run, *r) for r in FX.factor_model_fits(obs).select("ticker", "expected_return", "expected_sharpe").collect()]
+    found = span_fits(week_spans(daily, runs[0], runs[-1], 200), None, factors, runs, cfg)
+    assert_same_rows(found.collect(), want)
+    assert any(r[3] is None for r in want) and sum(r[3] is not None for r in want) > 20
+    found.explain()
+    assert "explode(" not in capsys.readouterr().out  # no week is copied to its run dates
+
+
 def test_runs_without_stored_factors_use_the_fallback(spark, tmp_path):
     root = str(tmp_path / "tables")
     for name in TABLES:

@@ -178,7 +178,6 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
     runs = [d for d in month_starts(first, last) if d >= as_date(first)]
     if not runs:
         raise ValueError("no month start in the backfill range")
-    weekly = history_weeks(run, runs)
     fits = history_fits(run, runs)
     sh = F.col("expected_sharpe")
     passing = fits.where(sh.isNotNull() & ~F.isnan(sh) & (sh > cfg.min_sharpe) & F.col("expected_return").isNotNull())
@@ -186,8 +185,8 @@ def backfill_candidates(spark: SparkSession, root: str, first, last, cfg: Screen
         run.valuations().select("ticker", "sector", "industry"), "ticker"
     )
     # Only stocks that pass are reported, so only their weeks are looked at.
-    reported = weekly.where(F.col("close").isNotNull()).join(passing.select(series_key()), "ticker", "left_semi")
-    perf = P.price_performance(reported.select("ticker", "week_end", "close"), cfg.perf_weeks).select(
+    reported = history_spans(run, runs).join(passing.select("ticker", "run_date"), "ticker").where("run_date BETWEEN first_run AND last_run")
+    perf = P.price_performance(reported.select(series_key(), "week_end", "close"), cfg.perf_weeks).select(
         _run_date().alias("run_date"), _ticker().alias("ticker"), "price_perf_3yr"
     )
     stocks = run.universe().join(passing, "ticker").join(valued, "ticker")

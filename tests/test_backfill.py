@@ -13,7 +13,7 @@ from equisift.plans.backfill import (
     backfill_candidates, backtest, backtest_sharpe_filter, history_weeks, month_starts, run_fits, run_weekly_table, span_fits, week_spans, weeks_by_run)
 from equisift.plans.screen import SCREEN_COLUMNS, ScreenRun
 from equisift.functions.dates import friday_week_end
-from equisift.sources.storage import work_path
+from equisift.sources.storage import path_exists, work_path
 from equisift.sources.tables import read_table
 
 
@@ -79,6 +79,13 @@ def test_sums_of_all_runs_equal_each_runs_own(spark, capsys):
     assert "explode(" not in capsys.readouterr().out  # no week is copied to its run dates
 
 
+def test_history_writes_no_copies_of_weeks(spark):
+    run = ScreenRun(spark, data_dir("sf0.001"), DEFAULT, work_path(spark, "test_no_copies", unique=True))
+    backfill_candidates(spark, run.root, "2026-11-01", "2027-01-01", run=run).collect()
+    name = "2026-11-01_2027-01-01"
+    assert path_exists(spark, run.path(f"history_spans_{name}")) and not path_exists(spark, run.path(f"history_series_{name}"))
+
+
 def test_runs_without_stored_factors_use_the_fallback(spark, tmp_path):
     root = str(tmp_path / "tables")
     for name in TABLES:

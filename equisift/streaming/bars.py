@@ -65,7 +65,10 @@ class PriceBarStore:
         if not parts:
             return parts
         stored = self.spark.read.schema(WINNERS).parquet(self._p("bars")).where(F.col("part").isin(parts))
-        days = P.days_from_winners(P.winning_deliveries(stored, P.INGEST_COLUMNS))
+        # A batch holds each bar once, so a single one has no older deliveries to drop.
+        if stored.select("batch").distinct().count() > 1:
+            stored = P.winning_deliveries(stored, P.INGEST_COLUMNS)
+        days = P.days_from_winners(stored)
         self._replace(days.select("*", self._part("trade_date")), "days")
         if self.keep_weekly:
             self._refresh_weekly(parts)

@@ -70,6 +70,16 @@ def test_waiting_files_rebuild_the_weeks_once(spark):
     assert_same_rows(s.weekly().collect(), P.weekly_close(P.daily_closes(bars)).collect())
 
 
+def test_bars_of_a_single_batch_are_compared_once(spark, monkeypatch):
+    found, compare = [], P.winning_deliveries
+    monkeypatch.setattr(P, "winning_deliveries", lambda *args: found.append(args) or compare(*args))
+    store = PriceBarStore(spark, work_path(spark, "test_compared", unique=True))
+    for fetched, total in ((1, 1), (2, 3)):  # the second batch also meets the stored one
+        store.ingest(spark.createDataFrame([_bar("2021-05-04", fetched, float(fetched))], BAR))
+        assert len(found) == total
+    assert [r.close for r in store.daily().collect()] == [2.0]
+
+
 BAR = "ticker string, bar_time timestamp_ntz, close double, adj_close double, volume bigint, fetched_at timestamp"
 
 

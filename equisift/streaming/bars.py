@@ -4,7 +4,7 @@ A part holds one year of the tickers that fall into one of a fixed number of buc
 the store folder:
 
 * ``bars``    the winning deliveries of every batch, one folder per batch, by part;
-* ``days``    each ticker's days, by part: the day's close and its unusable bars;
+* ``days``    each ticker's days, by part: a row for the day's close and one for each unusable bar;
 * ``weekly``  Friday closes, by part.
 
 A batch is reduced to its winners and added to ``bars``.  Then only the parts it touches are
@@ -45,9 +45,12 @@ class PriceBarStore:
     def _p(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def bucket(self) -> Column:
+        """The bucket of a row's ``ticker``, the second half of its parts' names."""
+        return F.pmod(F.xxhash64("ticker"), F.lit(self.buckets))
+
     def _part(self, date) -> Column:
-        bucket = F.pmod(F.xxhash64("ticker"), F.lit(self.buckets))
-        return F.concat_ws("_", F.year(date), bucket).alias("part")
+        return F.concat_ws("_", F.year(date), self.bucket()).alias("part")
 
     def _replace(self, df: DataFrame, name: str) -> None:
         # Rebalancing merges small parts into one file each and splits large ones.
@@ -68,7 +71,9 @@ class PriceBarStore:
         # A batch holds each bar once, so a single one has no older deliveries to drop.
         if stored.select("batch").distinct().count() > 1:
             stored = P.winning_deliveries(stored, P.INGEST_COLUMNS)
-        days = P.days_from_winners(stored)
+        # Unusable bars have rows of their own: listing them by day would sort all bars, twice.
+        unusable = P.unusable_winners(stored).select("ticker", "trade_date", F.array(F.struct("bar_time", "fetched_at", "reason")).alias("unusable"))
+        days = P.days_from_winners(stored).unionByName(unusable, allowMissingColumns=True)
         self._replace(days.select("*", self._part("trade_date")), "days")
         if self.keep_weekly:
             self._refresh_weekly(parts)
@@ -88,11 +93,14 @@ class PriceBarStore:
         path = self._p(name)
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
-    def days(self) -> DataFrame:
-        """Every day that ever had a bar, by ``part``; ``n_bars`` is 0 on one without a close."""
+    def _days(self) -> DataFrame:
         return self._read("days", "ticker string, trade_date date, close double, adj_close double, volume bigint, n_bars bigint, "
                           "last_fetched_at timestamp, unusable array<struct<bar_time: timestamp_ntz, fetched_at: timestamp, reason: string>>, part string")
 
+    def days(self) -> DataFrame:
+        """Every day that ever had a bar, by ``part``; ``n_bars`` is 0 on one without a close."""
+        return self._days().where("n_bars IS NOT NULL").drop("unusable")
+
     def daily(self) -> DataFrame:
         return self.days().where("n_bars > 0").select(*DAILY_COLUMNS)
 
@@ -102,7 +110,7 @@ class PriceBarStore:
 
     def quarantine(self) -> DataFrame:
         """Winning deliveries without a usable close: ticker, bar_time, fetched_at, reason."""
-        return self.days().select("ticker", F.inline("unusable"))
+        return self._days().select("ticker", F.inline("unusable"))
 
 
 def stream_price_bars(spark: SparkSession, source: str, store_path: str, checkpoint: str, max_files_per_trigger: int | None = None,

@@ -36,10 +36,8 @@ def stream_upside_watch(spark: SparkSession, source: str, fair: DataFrame, store
     path = f"{store_path.rstrip('/')}/watch"
 
     def refresh(store: PriceBarStore, parts: list) -> None:
-        bucket = F.split("part", "_")[1]
-        days = store.days().where(bucket.isin(sorted({p.split("_")[1] for p in parts}))).withColumn("bucket", bucket)
-        by_ticker = days.groupBy("ticker").agg(F.first("bucket").alias("bucket"))
-        upside_watch(days, fair).join(by_ticker, "ticker").hint("rebalance", F.col("bucket")).write.mode("overwrite").option(
+        days = store.days().where(F.split("part", "_")[1].isin(sorted({p.split("_")[1] for p in parts})))
+        upside_watch(days, fair).withColumn("bucket", store.bucket()).hint("rebalance", F.col("bucket")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
     stream_price_bars(spark, source, store_path, checkpoint, weekly=False, then=refresh)

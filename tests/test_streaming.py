@@ -80,6 +80,12 @@ def test_bars_of_a_single_batch_are_compared_once(spark, monkeypatch):
     assert [r.close for r in store.daily().collect()] == [2.0]
 
 
+def test_days_are_made_without_sorting_all_bars(spark):
+    wins = P.winning_deliveries(spark.createDataFrame([_bar("2021-05-04", 1, 1.0)], BAR), P.INGEST_COLUMNS)
+    plan = P.days_from_winners(wins)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "Sort" not in plan
+
+
 BAR = "ticker string, bar_time timestamp_ntz, close double, adj_close double, volume bigint, fetched_at timestamp"
 
 

@@ -32,10 +32,8 @@ def stream_silent_tickers(spark: SparkSession, source: str, store_path: str, che
     path = f"{store_path.rstrip('/')}/spans"
 
     def refresh(store: PriceBarStore, parts: list) -> None:
-        bucket = F.split("part", "_")[1]
-        days = store.days().where(bucket.isin(sorted({p.split("_")[1] for p in parts}))).withColumn("bucket", bucket)
-        by_ticker = days.groupBy("ticker").agg(F.first("bucket").alias("bucket"))
-        bar_gaps(days, more_than).join(by_ticker, "ticker").hint("rebalance", F.col("bucket")).write.mode("overwrite").option(
+        days = store.days().where("ticker IS NOT NULL").where(F.split("part", "_")[1].isin(sorted({p.split("_")[1] for p in parts})))
+        bar_gaps(days, more_than).withColumn("bucket", store.bucket()).hint("rebalance", F.col("bucket")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
     stream_price_bars(spark, source, store_path, checkpoint, max_files_per_trigger, weekly=False, then=refresh)

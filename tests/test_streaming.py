@@ -120,6 +120,13 @@ def test_a_late_bar_rewrites_only_its_part(spark):
     assert len({path.rsplit("/", 2)[1] for path in before - files()}) == 1
 
 
+def test_a_ticker_tells_the_bucket_of_its_parts(spark):
+    store = PriceBarStore(spark, work_path(spark, "test_buckets", unique=True), weekly=False, buckets=5)
+    store.ingest(spark.createDataFrame([_bar(f"{year}-05-04", 1, 5.0, f"T{i}.NS") for year in (2020, 2021) for i in range(20)], BAR))
+    found = store.days().select(F.split("part", "_")[1].cast("int").alias("part"), store.bucket().cast("int").alias("bucket")).collect()
+    assert len(found) == 40 and all(r.part == r.bucket for r in found)
+
+
 def test_exclusion_store_applies_each_edit_once(spark):
     at = lambda d: dt.datetime(2024, 1, d)
     row = lambda i, action, symbol, d: (i, "s", action, symbol, at(d), at(d))

@@ -1,30 +1,23 @@
 """Removing passages that repeat from earlier documents, word by word.
 
 Every stretch of a set number of words is a window, wherever lines begin and end.  Winnowing:
-the smallest hash of a few neighbouring words in a window is its fingerprint.  Equal windows
+some places are marks, which the hashes of the words there tell.  The first of the rarest
+marks in a window gives its fingerprint, a hash of a few neighbouring words.  Equal windows
 have equal fingerprints, so a repeat cannot be missed, and neighbouring windows mostly share
-theirs.  Such a run of windows, which have the smallest hash at the same place, is one row,
-which keeps the rows few.
+theirs.  Such a run of windows, which have the same mark, is one row, which keeps the rows few.
 
 Runs that are equal as a whole repeat the first of them.  Where runs share a fingerprint but
 differ, as they do at both ends of a repeated passage, their windows are compared one by one.
 So a passage is found to its first and last word.  The first place keeps it.
 
 Every place is compared with the first one only, so a passage that is everywhere costs no
-more than its number of places.  Words are hashed in Arrow batches; Spark does the rest.
+more than its number of places.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from equisift.llm.expressions import let
 from equisift.llm.selection import KEY, document_key
@@ -34,117 +27,69 @@ from equisift.llm.store import materialize, temporary
 LEAST_WORDS = 50
 # Neighbouring words that are hashed together for fingerprints.
 GRAM = 8
-# Texts whose words are held as arrays at a time.
-TEXTS = 64
-# An odd number whose powers place bytes and hashes, and a random number for each byte.
-BASE = 0x9E3779B97F4A7C15
-BYTES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
+# One in how many places is a mark, from rare to common; powers of two.  Where a window has
+# none of them, its first word is one.
+RARITIES = (32, 8)
 SPACE = " \t\n\x0b\x0c\r"
 # Stands for a deleted word.  In texts, the first character is always followed by ESCAPED.
 ESCAPE, ESCAPED, GONE = "\x01", "\x01\x02", "\x01\x03"
 
 
-def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A hash of two hashes, in this order."""
-    x = a * np.uint64(BASE) + b
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
-def _powers(factor: int, n: int) -> np.ndarray:
-    """``factor`` to the powers 0 to ``n``, modulo 2^64."""
-    factors = np.full(n + 1, factor, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in a row, and where each text begins; the last number
-    is the end.
-
-    A word's hash is a polynomial of its bytes: the difference of two running sums, moved
-    back to the power 0.
-    """
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    words = split.flatten().cast(pa.binary())
-    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
-    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-    ends -= ends[0]
-    sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum(BYTES[data] * _powers(BASE, data.size)[:-1], out=sums[1:])
-    hashes = (sums[ends[1:]] - sums[ends[:-1]]) * _powers(pow(BASE, -1, 1 << 64), data.size)[ends[:-1]]
-    return _joined(hashes, np.diff(ends).astype(np.uint64)), split.offsets.to_numpy().astype(np.int64)
-
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(SPACE)), r"\s+"), lambda word: F.xxhash64(word))
 
-def _over_next(values: np.ndarray, n: int, combine: Callable) -> np.ndarray:
-    """Each value combined with the ``n - 1`` after it, in steps that double the reach."""
-    reach = 1
-    while reach < n:
-        step = min(reach, n - reach)
-        values, reach = combine(values[:-step], values[step:]), reach + step
-    return values
 
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, TEXTS):
-            yield batch.slice(k, TEXTS)
-
-
-def _with_columns(rows: pa.RecordBatch, taken: np.ndarray, columns: list[np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
-    """``doc_id`` and the key of the ``taken`` rows, and more columns beside them."""
-    kept = [rows[c].take(pa.array(taken)) for c in ("doc_id", *KEY)]
-    return pa.RecordBatch.from_arrays([*kept, *(pa.array(c) for c in columns)], schema=schema)
-
-
-def _found_runs(least_words: int, schema: pa.Schema):
+def _runs(words: Column, start: Column, end: Column, least_words: int, rarities: tuple[int, ...] = RARITIES) -> Column:
+    """Runs of the windows from ``start`` to ``end``: where each begins, its windows, and the
+    mark that they share.  The last may have no windows."""
+    if not rarities:
+        return F.transform(F.sequence(start, end), lambda at: F.struct(at.alias("at"), F.lit(1).alias("windows"), at.alias("mark")))
     gram = min(GRAM, least_words)
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(batches):
-            words, begins = _hashed_words(rows["text"])
-            grams = _over_next(words, gram, _joined)
-            least = _over_next(np.arange(grams.size), least_words - gram + 1, lambda a, b: np.where(grams[b] < grams[a], b, a))
-            content = _over_next(words, least_words, _joined)
-            owner = np.repeat(np.arange(len(rows)), np.diff(begins))[: content.size]
-            # Windows that end in the text where they begin.
-            windows = np.flatnonzero(np.arange(content.size) + least_words <= begins[owner + 1])
-            if not windows.size:
-                continue
-            place = least[windows]
-            first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-            n = np.diff(np.r_[first, windows.size])
-            start, end = windows[first], windows[first + n - 1]
-            yield _with_columns(rows, owner[start], [
-                (start - begins[owner[start]]).astype(np.int32), n.astype(np.int32), grams[place[first]].view(np.int64),
-                # The first and the last window have all words of a run between them.
-                _joined(content[start], content[end]).view(np.int64)], schema)
-
-    return found
-
-
-def _single_windows(least_words: int, schema: pa.Schema):
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(batches):
-            words, begins = _hashed_words(rows["text"])
-            content = _over_next(words, least_words, _joined)
-            edges = rows["edges"].flatten()
-            at, n, fingerprint = (c.to_numpy() for c in edges.flatten())
-            owner = np.repeat(np.repeat(np.arange(len(rows)), pc.list_value_length(rows["edges"]).to_numpy()), n)
-            at = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
-            yield _with_columns(rows, owner, [
-                at.astype(np.int32), np.repeat(fingerprint, n), content[begins[owner] + at].view(np.int64)], schema)
-
-    return single
-
-
-def _mapped(texts: DataFrame, function: Callable, least_words: int, columns: str) -> DataFrame:
-    """Rows that ``function`` makes of texts: ``place``, which has the document and the number
-    of words before it, and ``columns``."""
-    schema = StructType([*texts.select("doc_id", *KEY).schema, *StructType.fromDDL(f"at int, {columns}")])
-    made = texts.mapInArrow(function(least_words, to_arrow_schema(schema)), schema)
-    return made.select(F.struct("doc_id", *KEY, "at").alias("place"), *schema.names[len(KEY) + 2 :])
+    reach = least_words - gram
+
+    def rare(at):
+        mixed = F.get(words, at).bitwiseXOR(F.shiftleft(F.get(words, at + (gram - 1)), 1))
+        return mixed.bitwiseAND(F.lit(rarities[0] - 1)) == 0
+
+    def up_to(mark, free):
+        """Runs from the window ``free``, the first after the mark before."""
+        first = F.greatest(free, mark - reach)
+        own = F.array(F.struct(first.alias("at"), (F.least(mark, end) - first + 1).alias("windows"), mark.alias("mark")))
+        # Windows too far from both marks have a more common one.
+        return F.when(free < mark - reach, F.concat(
+            _runs(words, free, mark - (reach + 1), least_words, rarities[1:]), own)).otherwise(own)
+
+    # The last mark is beyond all windows.
+    marks = F.concat(F.filter(F.sequence(start, end + reach), rare), F.array(end + (reach + 1)))
+    return let(marks, lambda marks: F.flatten(F.transform(marks, lambda mark, k: let(
+        F.coalesce(F.get(marks, k - 1) + 1, start), lambda free: up_to(mark, free)))))
+
+
+def _found_runs(texts: DataFrame, least_words: int) -> DataFrame:
+    """One row for each run of windows: its ``place``, which has the document and the number
+    of words before it, its ``windows``, the ``fingerprint`` that they share, and a hash of
+    its whole ``content``."""
+    words = F.col("words")
+    gram = min(GRAM, least_words)
+    runs = F.when(F.size(words) >= least_words, let(words, lambda words: let(
+        F.size(words) - least_words, lambda end: _runs(words, F.lit(0), end, least_words))))
+    # An inner explode would make Spark find all runs once more, to leave out texts without any.
+    found = texts.select("doc_id", *KEY, _word_hashes(F.col("text")).alias("words")).select("*", runs.alias("runs")).select(
+        "doc_id", *KEY, "words", F.explode_outer("runs").alias("run")).where("run.windows > 0")
+    return found.select(
+        F.struct("doc_id", *KEY, "run.at").alias("place"), "run.windows",
+        F.xxhash64(F.slice(words, F.col("run.mark") + 1, gram)).alias("fingerprint"),
+        F.xxhash64(F.slice(words, F.col("run.at") + 1, F.col("run.windows") + least_words - 1)).alias("content"))
+
+
+def _single_windows(texts: DataFrame, least_words: int) -> DataFrame:
+    """One row for each window of the ``edges`` of texts."""
+    edges = texts.select("doc_id", *KEY, _word_hashes(F.col("text")).alias("words"), "edges").select(
+        "doc_id", *KEY, "words", F.explode("edges").alias("edge"))
+    windows = edges.select("doc_id", *KEY, "words", "edge.fingerprint", F.explode(
+        F.sequence(F.col("edge.at"), F.col("edge.at") + F.col("edge.n") - 1)).alias("at"))
+    return windows.select(F.struct("doc_id", *KEY, "at").alias("place"), "fingerprint",
+                          F.xxhash64(F.slice("words", F.col("at") + 1, least_words)).alias("content"))
 
 
 def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -155,11 +100,10 @@ def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     up in the same text."""
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), *document_key(F.col(id_col), F.col(text_col)), F.col(text_col).alias("text"))
-    found = _mapped(texts, _found_runs, least_words, "windows int, fingerprint long, content long")
-    with temporary(found, "runs") as runs:
+    with temporary(_found_runs(texts, least_words), "runs") as runs:
         # Written, so that Spark can split the join where one fingerprint is everywhere.
-        shared = materialize(runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b")).where(
-            "a != b").select("fingerprint"), "shared_fingerprints")
+        shared = materialize(runs.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select(
+            "fingerprint"), "shared_fingerprints")
         met = materialize(runs.join(shared.hint("merge"), "fingerprint", "left_semi"), "met_runs")
     first = materialize(met.groupBy("fingerprint", "content").agg(
         F.min("place").alias("first"), F.first("windows").alias("n")), "first_runs")
@@ -171,8 +115,7 @@ def repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     edges = first.join(partly.select("fingerprint"), "fingerprint", "left_semi").groupBy(*(F.col(f"first.{k}") for k in KEY)).agg(
         F.collect_list(F.struct("first.at", "n", "fingerprint")).alias("edges"))
     # Rows that repeat both id and text are cut twice, which changes nothing.
-    windows = materialize(_mapped(texts.join(edges.hint("merge"), KEY).select("doc_id", *KEY, "text", "edges"), _single_windows, least_words,
-                                  "fingerprint long, content long"), "edge_windows")
+    windows = materialize(_single_windows(texts.join(edges.hint("merge"), KEY), least_words), "edge_windows")
     # Written, so that Spark can split the join where one window is everywhere.
     earliest = materialize(windows.groupBy("fingerprint", "content").agg(
         F.min("place").alias("first"), F.max("place").alias("last")).where("first != last"), "earliest_windows")

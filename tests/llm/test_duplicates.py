@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from texts import no_documents, odd_documents, sentence
 
+from equisift.llm import store
 from equisift.llm.components import connected_components
 from equisift.llm.exact import drop_exact_duplicates, exact_duplicates
 from equisift.llm.lines import drop_repeated_lines
@@ -195,3 +196,25 @@ def test_repeated_passages_inside_lines(spark):
     assert sorted(str((i, r.text)) for i, r in found.items()) == plain_dedup(docs.collect(), 50)
     assert found[1].text == f"  {sentence(93, 40)} \x01 {sentence(94, 9)}\n\nend"
     assert [found[i].lines_dropped for i in range(4)] == [0, 1, 3, 0]
+
+
+def test_repeated_passages_run_no_python(spark, monkeypatch):
+    plans, written = [], store._written
+
+    def recorded(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, path)
+
+    monkeypatch.setattr(store, "_written", recorded)
+    found = drop_repeated_lines(odd_documents(spark))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 1
+    assert not [p for p in plans if re.search("Python|Pandas|InArrow", p)]
+
+
+@pytest.mark.parametrize("least", [1, 3, 9, 20])
+def test_repeated_passages_of_any_length(spark, least):
+    texts = [sentence(200 + i % 3, 70 + i) + f" own{i} " * (i % 4) + sentence(210 + i % 2, 25) for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "go " * 60, "", "one"])), "doc_id long, text string")
+    found = drop_repeated_lines(docs, least_words=least)
+    assert sorted(str((r.doc_id, r.text)) for r in found.collect()) == plain_dedup(docs.collect(), least)
